@@ -35,34 +35,39 @@ def _round_whole(c: Column) -> Column:
 # Commune statistics derived from listings
 # --------------------------------------------------------------------------
 
-def commune_stats_build(listings: DataFrame, property_type: str | None = "apartment", as_of=None) -> DataFrame:
-    """Per commune: distinct active listings, median price per m², median days on market.
-
-    Medians are over active rows (repeated rows count each time); days on market
-    is the number of UTC calendar days from ``first_seen`` to ``as_of``.
-    """
-    rows = active_of_type(listings, property_type).where(F.col("commune_clean").isNotNull())
-    counts = rows.groupBy(F.col("commune_clean").alias("commune")).agg(
-        F.count_distinct(FP).alias("active_listings")
-    )
+def commune_statistics(active: DataFrame, keys: list[str], as_of=None) -> DataFrame:
+    """Commune statistics of already-filtered active rows, grouped by ``keys`` and commune."""
+    rows = active.where(F.col("commune_clean").isNotNull()).withColumnRenamed("commune_clean", "commune")
+    group = [*keys, "commune"]
+    counts = rows.groupBy(*group).agg(F.count_distinct(FP).alias("active_listings"))
     # One scan feeds both medians: each row becomes two (measure, value) rows.
     measures = rows.select(
-        F.col("commune_clean").alias("commune"),
+        *group,
         F.inline(F.array(
             F.struct(F.lit("ppsqm").alias("measure"), F.col("price_per_sqm").cast("double").alias("value")),
             F.struct(F.lit("days").alias("measure"),
                      (F.lit(utc_day_of(as_of)) - utc_day_number("first_seen")).cast("double").alias("value")),
         )),
     )
-    medians = exact_quantiles(measures, ["commune", "measure"], "value", {"median": 0.5}).groupBy("commune").agg(
+    medians = exact_quantiles(measures, [*group, "measure"], "value", {"median": 0.5}).groupBy(*group).agg(
         F.max(F.when(F.col("measure") == "ppsqm", F.col("median"))).alias("median_price_per_sqm"),
         F.max(F.when(F.col("measure") == "days", F.col("median"))).alias("median_days_on_market"),
     )
-    return counts.join(medians, "commune", "left").select(
-        "commune", "active_listings", "median_price_per_sqm", "median_days_on_market"
+    return counts.join(medians, group, "left").select(
+        *group, "active_listings", "median_price_per_sqm", "median_days_on_market"
     )
 
 
+def commune_stats_build(listings: DataFrame, property_type: str | None = "apartment", as_of=None) -> DataFrame:
+    """Per commune: distinct active listings, median price per m², median days on market.
+
+    Medians are over active rows (repeated rows count each time); days on market
+    is the number of UTC calendar days from ``first_seen`` to ``as_of``.  Stands
+    in for published statistics when they are missing.
+    """
+    return commune_statistics(active_of_type(listings, property_type), [], as_of)
+
+
 COMMUNE_STATS_BUILD_SQL = """
 SELECT commune_clean AS commune,
        count(DISTINCT listing_fingerprint)::BIGINT AS active_listings,
