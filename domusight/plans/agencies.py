@@ -104,13 +104,14 @@ def agency_trend_flags(rows: DataFrame, as_of, days: int, keys: Sequence[str] =
     )
 
 
-TREND_ORDER = [F.col("change").desc(), F.col("agency_name").asc_nulls_last()]
+def trend_order() -> list[Column]:
+    return [F.col("change").desc(), F.col("agency_name").asc_nulls_last()]
 
 
 def agency_trends(listings: DataFrame, property_type: str | None = "apartment", as_of=None, days: int = 30) -> DataFrame:
     """Distinct new listings per named agency: last ``days`` days against the ``days`` before."""
     flags = agency_trend_flags(select_property_type(listings, property_type), as_of, days)
-    return _trend_counts(flags, ["agency_name"]).orderBy(*TREND_ORDER)
+    return _trend_counts(flags, ["agency_name"]).orderBy(*trend_order())
 
 
 AGENCY_TRENDS_SQL = """
@@ -154,19 +155,20 @@ def agency_trends_daily_series(listings: DataFrame, property_type: str | None =
         "agency_name", FP, (-F.floor(-lag / F.lit(MICROS_PER_DAY))).cast("int").alias("c")
     ).distinct()
     last = days - 1
+
+    def days_between(lo, hi):
+        # sequence(lo, hi) counts down when lo > hi; an empty range must stay empty.
+        return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+    c = F.col("c")
     spread = by_day.select(
         "agency_name", FP,
         F.explode(F.array(
-            F.struct(F.lit(True).alias("_recent"),
-                     F.sequence(F.greatest(F.col("c") - period, F.lit(0)), F.lit(last)).alias("i")),
+            F.struct(F.lit(True).alias("_recent"), days_between(F.greatest(c - period, F.lit(0)), F.lit(last)).alias("i")),
             F.struct(F.lit(False).alias("_recent"),
-                     F.sequence(F.greatest(F.col("c") - 2 * period, F.lit(0)),
-                                F.least(F.col("c") - period - 1, F.lit(last)))
-                     .alias("i")),
+                     days_between(F.greatest(c - 2 * period, F.lit(0)), F.least(c - period - 1, F.lit(last))).alias("i")),
         )).alias("s"),
     ).select("agency_name", FP, F.col("s._recent").alias("_recent"), F.explode("s.i").alias("i"))
-    # sequence(a, b) with a > b counts down; keep only the ascending, in-range ranges.
-    spread = spread.where((F.col("i") >= 0) & (F.col("i") <= last))
     flags = spread.groupBy("i", "agency_name", FP).agg(
         F.max("_recent").alias("_recent"), F.max(~F.col("_recent")).alias("_previous")
     )
@@ -174,7 +176,7 @@ def agency_trends_daily_series(listings: DataFrame, property_type: str | None =
     return counts.select(
         F.timestamp_micros(F.lit(as_of_micros) - F.col("i").cast("bigint") * F.lit(MICROS_PER_DAY)).alias("as_of_time"),
         "agency_name", "recent", "previous", "change",
-    ).orderBy(F.col("as_of_time").desc(), *TREND_ORDER)
+    ).orderBy(F.col("as_of_time").desc(), *trend_order())
 
 
 def agency_trends_daily_series_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
@@ -338,3 +340,37 @@ GROUP BY agency_name, month ORDER BY agency_name, month
 def agency_monthly_inventory_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                                  as_of=None) -> DataFrame:
     return agency_monthly_inventory(tables.listing_ads(spark, tables_dir), property_type, as_of)
+
+
+AGENCY_TRENDS_DAILY_SERIES_SQL = """
+WITH d AS (SELECT TIMESTAMPTZ '2024-01-31 00:00:00+00' - i * INTERVAL 1 DAY AS as_of_time FROM range(30) t(i)),
+r AS (SELECT agency_name, listing_fingerprint, created_at FROM listing_ads
+      WHERE property_type = 'apartment' AND agency_name IS NOT NULL AND agency_name <> '')
+SELECT d.as_of_time AT TIME ZONE 'UTC' AS as_of_time, agency_name,
+       count(DISTINCT listing_fingerprint) FILTER (WHERE created_at >= as_of_time - INTERVAL 30 DAY)::BIGINT AS recent,
+       count(DISTINCT listing_fingerprint) FILTER (WHERE created_at < as_of_time - INTERVAL 30 DAY)::BIGINT AS previous,
+       (count(DISTINCT listing_fingerprint) FILTER (WHERE created_at >= as_of_time - INTERVAL 30 DAY)
+        - count(DISTINCT listing_fingerprint) FILTER (WHERE created_at < as_of_time - INTERVAL 30 DAY))::BIGINT AS change
+FROM d JOIN r ON r.created_at >= d.as_of_time - INTERVAL 60 DAY
+GROUP BY d.as_of_time, agency_name
+ORDER BY as_of_time DESC, change DESC, agency_name
+"""
+
+AGENCY_COMPARE_SQL = """
+WITH r AS (SELECT * FROM listing_ads
+           WHERE property_type = 'apartment' AND status = 'active' AND agency_name IS NOT NULL AND agency_name <> ''),
+s AS (SELECT agency_name, count(DISTINCT listing_fingerprint)::BIGINT AS listings,
+             count(DISTINCT commune_clean)::BIGINT AS communes_covered,
+             round(sum(price) / count(price))::BIGINT AS avg_price,
+             round(sum(price_per_sqm) / count(price_per_sqm))::BIGINT AS avg_price_per_sqm
+      FROM r GROUP BY agency_name),
+c AS (SELECT agency_name, commune_clean AS commune, count(DISTINCT listing_fingerprint)::BIGINT AS count,
+             row_number() OVER (PARTITION BY agency_name
+                                ORDER BY count(DISTINCT listing_fingerprint) DESC, commune_clean NULLS LAST) AS rn
+      FROM r GROUP BY agency_name, commune_clean),
+t AS (SELECT agency_name, list({'commune': commune, 'count': count} ORDER BY rn) AS top_communes
+      FROM c WHERE rn <= 5 GROUP BY agency_name)
+SELECT (row_number() OVER (ORDER BY s.agency_name))::INTEGER AS position, s.agency_name, listings, communes_covered,
+       avg_price, avg_price_per_sqm, top_communes
+FROM s JOIN t USING (agency_name) ORDER BY position
+"""

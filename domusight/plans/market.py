@@ -204,13 +204,14 @@ def _agency_counts(active: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-AGENCY_ORDER = [F.col("count").desc(), F.col("agency_name").asc_nulls_last()]
+def agency_order() -> list[Column]:
+    return [F.col("count").desc(), F.col("agency_name").asc_nulls_last()]
 
 
 def top_agencies(listings: DataFrame, property_type: str | None = "apartment", k: int = 10) -> DataFrame:
     """Agencies with most distinct active listings; the empty name is a group, NULL is not."""
     counts = _agency_counts(active_of_type(listings, property_type), [])
-    return top_k(counts, AGENCY_ORDER, k)
+    return top_k(counts, agency_order(), k)
 
 
 TOP_AGENCIES_SQL = """
@@ -225,13 +226,14 @@ def top_agencies_job(spark: SparkSession, tables_dir: str, property_type: str =
     return top_agencies(tables.listing_ads(spark, tables_dir), property_type, k)
 
 
-SITE_ORDER = [F.col("count").desc(), F.col("site").asc_nulls_last()]
+def site_order() -> list[Column]:
+    return [F.col("count").desc(), F.col("site").asc_nulls_last()]
 
 
 def portal_distribution(listings: DataFrame, property_type: str | None = "apartment") -> DataFrame:
     """Distinct active listings per portal; a listing on several portals counts in each."""
     counts = active_of_type(listings, property_type).groupBy("site").agg(F.count_distinct(FP).alias("count"))
-    return counts.orderBy(*SITE_ORDER)
+    return counts.orderBy(*site_order())
 
 
 PORTAL_DISTRIBUTION_SQL = """
@@ -372,8 +374,8 @@ def country_overview(listings: DataFrame, stats: DataFrame, as_of=None, k_agenci
         "property_type",
         F.struct("total_listings", "avg_price_per_sqm", "total_communes", "avg_days_on_market").alias("kpis"),
     )
-    agencies = top_k_per_group(_agency_counts(active, ["property_type"]), ["property_type"], AGENCY_ORDER, k_agencies, "_pos")
-    portals = _numbered(active.groupBy("property_type", "site").agg(F.count_distinct(FP).alias("count")), SITE_ORDER)
+    agencies = top_k_per_group(_agency_counts(active, ["property_type"]), ["property_type"], agency_order(), k_agencies, "_pos")
+    portals = _numbered(active.groupBy("property_type", "site").agg(F.count_distinct(FP).alias("count")), site_order())
     expensive = top_k_per_group(
         stats, ["property_type"],
         [F.col("median_price_per_sqm").desc_nulls_first(), F.col("commune").asc_nulls_last()], k_tiers, "_pos")
