@@ -106,10 +106,8 @@ def listing_quality_audit(listings: DataFrame, as_of=None) -> DataFrame:
         "inexact_status": (c("status") != "active") & (F.lower(strip("status")) == "active"),
     }
     counts = listings.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).cast("bigint").alias(n) for n, cond in rules.items()])
-    repeated = duplicate_ad_rows(listings).agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    # Both sides are single rows; the join key is a constant on each side.
-    wide = counts.withColumn("_one", F.lit(1)).join(repeated.withColumn("_one", F.lit(1)), "_one")
+    repeated = duplicate_ad_rows(listings).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint"))
+    wide = counts.withColumn("repeated_row", repeated.scalar())
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("rule"), F.col(name).alias("rows")) for name in QUALITY_RULES
     ])))
