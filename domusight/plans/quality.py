@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from domusight.functions.bands import ENERGY_AB, ENERGY_CD, ENERGY_EFG
 from domusight.functions.text import normalized_name, strip
 from domusight.functions.timeutil import as_instant
+from domusight.operators.sequence import with_previous
 from domusight.sources import tables
 
 ROW_KEY = ["ad_id", "ingested_at"]
@@ -44,17 +45,17 @@ def duplicate_ad_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_version_changes(listings: DataFrame) -> DataFrame:
-    """Status or price changes between successive delivered versions of each advertisement."""
+    """Status or price changes between successive delivered versions of each advertisement.
+
+    Copies count once; each version is paired with the one before it by
+    ``operators.sequence.with_previous``, which splits an advertisement with
+    very many versions across tasks.
+    """
     versions = listings.select(*ROW_KEY, "status", "price").distinct()
-    w = Window.partitionBy("ad_id").orderBy("ingested_at")
-    paired = versions.select(
-        *ROW_KEY,
-        F.lag("status").over(w).alias("old_status"), F.col("status").alias("new_status"),
-        F.lag("price").over(w).alias("old_price"), F.col("price").alias("new_price"),
-        F.lag("ingested_at").over(w).alias("_previous"),
-    )
-    changed = ~F.col("old_status").eqNullSafe(F.col("new_status")) | ~F.col("old_price").eqNullSafe(F.col("new_price"))
-    return paired.where(F.col("_previous").isNotNull() & changed).drop("_previous")
+    paired = with_previous(versions, ["ad_id"], "ingested_at", ["status", "price"], prefix="old_")
+    changed = ~F.col("old_status").eqNullSafe(F.col("status")) | ~F.col("old_price").eqNullSafe(F.col("price"))
+    return paired.where(F.col("old_ingested_at").isNotNull() & changed).select(
+        *ROW_KEY, "old_status", F.col("status").alias("new_status"), "old_price", F.col("price").alias("new_price"))
 
 
 LISTING_VERSION_CHANGES_SQL = """

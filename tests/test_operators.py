@@ -42,3 +42,16 @@ def test_top_k_per_group_keeps_k_best(spark):
     got = top_k_per_group(df, ["g"], [F.col("v").desc()], 2).collect()
     want = [(g, v) for g in range(4) for v in sorted(range(g * 3), reverse=True)[:2]]
     assert sorted((r.g, r.v) for r in got) == sorted(want)
+
+
+def test_previous_row_matches_window_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from domusight.operators.sequence import with_previous
+
+    rows = [(0, t, t % 3) for t in range(400)] + [(k, t, (k + t) % 2) for k in range(1, 40) for t in range(k % 4)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = sorted(tuple(r) for r in with_previous(df, ["k"], "t", ["v"], buckets=7).collect())
+    w = Window.partitionBy("k").orderBy("t")
+    want = sorted(tuple(r) for r in df.select("*", F.lag("t").over(w), F.lag("v").over(w)).collect())
+    assert got == want
