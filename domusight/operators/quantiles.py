@@ -1,20 +1,22 @@
-"""Exact continuous quantiles per group, without holding a group in memory.
+"""Exact continuous quantiles per group, without holding a group in one task.
 
 Spark's ``percentile``/``median`` aggregate keeps every distinct value of a group
-in a hash map, which fails for a group holding a large share of a 100 TB table.
-Here values are first counted per (group, value) with a partial aggregate; a
-sorted, spillable window then accumulates counts per group, and each quantile is
-read off the two ranks that surround it.  Only distinct values of one group
-meet in one task, streamed in sort order.
+in one hash map, which fails for a group holding a large share of a 100 TB
+table.  Here values are first counted per (group, value) with a partial
+aggregate; running counts per group are then computed over balanced range
+slices (``operators.sequence.running_sum``), and each quantile is read off the
+two ranks that surround it with one more partial aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domusight.operators.sequence import running_sum
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -35,11 +37,8 @@ def exact_quantiles(
         .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    by_group = Window.partitionBy(*group)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        counted.withColumn("_upto", F.sum("_cnt").over(running))
-        .withColumn("_n", F.sum("_cnt").over(by_group))
+        running_sum(counted, group, value, "_cnt", "_upto", total="_n")
         .withColumn("_from", F.col("_upto") - F.col("_cnt"))
         .withColumn("_v", F.col(value).cast("double"))
     )

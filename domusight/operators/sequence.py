@@ -55,3 +55,38 @@ def with_previous(df: DataFrame, key: Sequence[str], order: str, carry: Sequence
           for c in [order, *carry]],
     )
     return out
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return left.join(right, cond, "inner").select(left["*"], *[right[c] for c in right.columns if c not in keys])
+
+
+def running_sum(df: DataFrame, group: Sequence[str], order: str, value: str, name: str,
+                total: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same group up to this one in
+    ``order`` (and ``total``: the group's whole sum).
+
+    Rows are range-sliced on (group, order); sums run inside each slice and are
+    shifted by the totals of the group's earlier slices, taken from a table
+    with one row per (slice, group) piece.  ``(group, order)`` must be unique.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)).withColumn(
+        "_slice", F.spark_partition_id())
+    local = sliced.withColumn("_local", F.sum(value).over(
+        Window.partitionBy("_slice", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = sliced.groupBy("_slice", *group).agg(F.sum(value).alias("_piece"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(
+        "_slice", *group,
+        F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_piece").over(Window.partitionBy(*group)).alias("_total"),
+    )
+    out = _null_safe_join(local, pieces, ["_slice", *group]).withColumn(name, F.col("_offset") + F.col("_local"))
+    out = out.drop("_slice", "_local", "_offset")
+    return out.withColumnRenamed("_total", total) if total else out.drop("_total")

@@ -11,7 +11,7 @@ memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusight.functions.bands import ENERGY_AB, ENERGY_CD, ENERGY_EFG
@@ -47,38 +47,50 @@ def current_active_ads(listings: DataFrame) -> DataFrame:
     return latest.where(is_active())
 
 
-def fit_price_model(ads: DataFrame, min_support: int = 5) -> dict[str, DataFrame]:
-    """Median price per m² and support of every segment at every level, from ads with a positive price per m²."""
-    train = _bands(ads).where(F.col("price_per_sqm") > 0).withColumn("_ppsqm", F.col("price_per_sqm").cast("double"))
-    model = {}
-    for name, keys in LEVELS:
-        medians = exact_quantiles(train.select(*keys, "_ppsqm"), keys, "_ppsqm", {"_median": 0.5}, count_name="_n")
-        model[name] = medians.where(F.col("_n") >= min_support)
-    return model
+def _segments(ads: DataFrame) -> DataFrame:
+    """One row per (ad, level): the level's index and the ad's segment key at that level."""
+    return _bands(ads).select(
+        "*",
+        F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_level"), F.to_json(F.struct(*keys)).alias("_segment"))
+            for i, (_, keys) in enumerate(LEVELS)
+        ])),
+    )
+
+
+def fit_price_model(ads: DataFrame, min_support: int = 5) -> DataFrame:
+    """Median price per m² and support of every segment at every level, in one pass.
+
+    Trained on ads with a positive price per m²; segments with fewer than
+    ``min_support`` ads are dropped.  An unknown band (no area, bedrooms or
+    energy class) is a band of its own, so such ads are compared with each other.
+    """
+    train = _segments(ads.where(F.col("price_per_sqm") > 0)).select(
+        "_level", "_segment", F.col("price_per_sqm").cast("double").alias("_ppsqm"))
+    medians = exact_quantiles(train, ["_level", "_segment"], "_ppsqm", {"_median": 0.5}, count_name="_n")
+    return medians.where(F.col("_n") >= min_support)
 
 
-def apply_price_model(model: dict[str, DataFrame], ads: DataFrame) -> DataFrame:
+def apply_price_model(model: DataFrame, ads: DataFrame) -> DataFrame:
     """Each ad with the estimate of its most specific supported segment, and a verdict."""
-    scored = _bands(ads)
-    estimate: Column | None = None
-    level: Column | None = None
-    support: Column | None = None
-    for i, (name, keys) in enumerate(LEVELS):
-        m = model[name].select(*keys, F.col("_median").alias(f"_m{i}"), F.col("_n").alias(f"_n{i}"))
-        # A NULL band never matches, so the ad falls through to a coarser level.
-        scored = scored.join(m, keys, "left")
-        estimate = F.col(f"_m{i}") if estimate is None else F.coalesce(estimate, F.col(f"_m{i}"))
-        pick = F.when(F.col(f"_m{i}").isNotNull(), F.lit(name))
-        level = pick if level is None else F.coalesce(level, pick)
-        n = F.when(F.col(f"_m{i}").isNotNull(), F.col(f"_n{i}"))
-        support = n if support is None else F.coalesce(support, n)
-    stored = F.col("price_per_sqm").cast("double")
-    ratio = F.when(F.col("estimate_ppsqm") > 0, stored / F.col("estimate_ppsqm"))
-    out = scored.select(
-        "ad_id", "property_type", F.col("commune_clean").alias("commune"), "area", "bedrooms", "energy_class",
-        F.col("price_per_sqm").cast("double").alias("price_per_sqm"),
-        estimate.alias("estimate_ppsqm"), level.alias("segment"), support.alias("segment_ads"),
+    names = F.array(*[F.lit(name) for name, _ in LEVELS])
+    candidates = _segments(ads).join(model, ["_level", "_segment"], "left")
+    best = candidates.groupBy("ad_id").agg(
+        F.first("property_type").alias("property_type"),
+        F.first("commune_clean").alias("commune"),
+        F.first("area").alias("area"), F.first("bedrooms").alias("bedrooms"),
+        F.first("energy_class").alias("energy_class"),
+        F.first(F.col("price_per_sqm").cast("double")).alias("price_per_sqm"),
+        F.min(F.when(F.col("_median").isNotNull(), F.struct("_level", "_median", "_n"))).alias("_pick"),
+    )
+    stored = F.col("price_per_sqm")
+    out = best.select(
+        "ad_id", "property_type", "commune", "area", "bedrooms", "energy_class", "price_per_sqm",
+        F.col("_pick._median").alias("estimate_ppsqm"),
+        F.element_at(names, F.col("_pick._level") + 1).alias("segment"),
+        F.col("_pick._n").alias("segment_ads"),
     )
+    ratio = F.when(F.col("estimate_ppsqm") > 0, stored / F.col("estimate_ppsqm"))
     return out.withColumn("ratio", ratio).withColumn(
         "verdict",
         F.when(F.col("ratio").isNull(), F.lit(None).cast("string"))
