@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from domusight.functions.predicates import active_of_type, is_named, select_property_type
 from domusight.functions.timeutil import MICROS_PER_DAY, as_instant, days_before
+from domusight.operators.numbering import consecutive_index
 from domusight.operators.ranking import ordered_array, top_k_per_group
 from domusight.plans.market import FP, recent_rows
 from domusight.sources import tables
@@ -273,8 +274,9 @@ def agency_compare(listings: DataFrame, names: str | Sequence[str] | None = None
     )
     combined = stats.join(top, "agency_name", "left")
     if names is None:
-        positioned = combined.withColumn(
-            "position", F.row_number().over(Window.orderBy(F.col("agency_name").asc())).cast("int"))
+        # Positions over every agency come from range slices, not one global window.
+        positioned = consecutive_index(combined, [F.col("agency_name").asc()], "position").withColumn(
+            "position", F.col("position").cast("int"))
     else:
         # The request list is bounded by the caller's parameters, so it is broadcast.
         requested = spark.createDataFrame(list(enumerate(wanted, start=1)), "position int, agency_name string")

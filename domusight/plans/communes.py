@@ -339,3 +339,31 @@ FROM p FULL OUTER JOIN d ON p.property_type = d.property_type AND p.commune = d.
 
 def commune_stats_reconciliation_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return commune_stats_reconciliation(tables.commune_stats(spark, tables_dir), tables.listing_ads(spark, tables_dir), as_of)
+
+
+def commune_monthly_price(listings: DataFrame, property_type: str | None = "apartment", as_of=None,
+                          months: int = 12) -> DataFrame:
+    """Exact median asking price per m² of active ads per commune and month of publication.
+
+    Follows price levels through the last twelve months (same cutoff as the
+    monthly inventory); months without priced ads are omitted.
+    """
+    rows = recent_rows(_in_communes(listings, property_type, None), as_of, months).select(
+        F.col("commune_clean").alias("commune"), "month", F.col("price_per_sqm").cast("double").alias("ppsqm"))
+    return exact_quantiles(rows, ["commune", "month"], "ppsqm", {"median_price_per_sqm": 0.5}, count_name="n").orderBy(
+        "commune", "month")
+
+
+COMMUNE_MONTHLY_PRICE_SQL = """
+SELECT commune_clean AS commune, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*)::BIGINT AS n,
+       quantile_cont(price_per_sqm::DOUBLE, 0.5) AS median_price_per_sqm
+FROM listing_ads
+WHERE property_type = 'apartment' AND status = 'active' AND commune_clean IS NOT NULL
+  AND price_per_sqm IS NOT NULL AND created_at >= TIMESTAMPTZ '2023-01-31 00:00:00+00'
+GROUP BY commune_clean, month ORDER BY commune, month
+"""
+
+
+def commune_monthly_price_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
+                              as_of=None) -> DataFrame:
+    return commune_monthly_price(tables.listing_ads(spark, tables_dir), property_type, as_of)

@@ -18,6 +18,7 @@ from domusight.functions.bands import ENERGY_AB, ENERGY_CD, ENERGY_EFG
 from domusight.functions.predicates import PROPERTY_TYPES, is_active
 from domusight.operators.latest import latest_per_key
 from domusight.operators.quantiles import exact_quantiles
+from domusight.operators.sequence import with_previous
 from domusight.sources import tables
 
 # Segments from the most specific to the broadest.
@@ -108,3 +109,34 @@ def price_per_sqm_estimate(listings: DataFrame, min_support: int = 5) -> DataFra
 
 def price_per_sqm_estimate_job(spark: SparkSession, tables_dir: str, min_support: int = 5) -> DataFrame:
     return price_per_sqm_estimate(tables.listing_ads(spark, tables_dir), min_support)
+
+
+def listing_price_drops(listings: DataFrame) -> DataFrame:
+    """Asking-price cuts between successive delivered versions of each advertisement.
+
+    One row per version whose price is below the previous version's price;
+    copies count once.  A buyer alert and a sign of a slow market.
+    """
+    versions = listings.select("ad_id", "ingested_at", "property_type", "commune_clean", "price").distinct()
+    paired = with_previous(versions, ["ad_id"], "ingested_at", ["price"], prefix="old_")
+    cut = paired.where(F.col("old_price") > F.col("price"))
+    drop = F.col("old_price") - F.col("price")
+    return cut.select(
+        "ad_id", "ingested_at", "property_type", F.col("commune_clean").alias("commune"),
+        "old_price", F.col("price").alias("new_price"), drop.alias("drop_amount"),
+        (drop.cast("double") / F.col("old_price").cast("double")).alias("drop_ratio"),
+    )
+
+
+LISTING_PRICE_DROPS_SQL = """
+WITH v AS (SELECT DISTINCT ad_id, ingested_at, property_type, commune_clean, price FROM listing_ads),
+p AS (SELECT *, lag(price) OVER (PARTITION BY ad_id ORDER BY ingested_at) AS old_price FROM v)
+SELECT ad_id, ingested_at AT TIME ZONE 'UTC' AS ingested_at, property_type, commune_clean AS commune,
+       old_price, price AS new_price, old_price - price AS drop_amount,
+       (old_price - price)::DOUBLE / old_price::DOUBLE AS drop_ratio
+FROM p WHERE old_price > price
+"""
+
+
+def listing_price_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_price_drops(tables.listing_ads(spark, tables_dir))

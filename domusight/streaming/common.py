@@ -24,9 +24,23 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Exact distinct sets can outgrow executor memory: keep state in RocksDB unless a store was chosen.
+
+    A restarted query keeps the store recorded in its checkpoint.
+    """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", HEAP_STATE_STORE) == HEAP_STATE_STORE:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
           output_mode: str = "append", available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Run ``on_batch`` for each micro-batch, recovering progress from ``checkpoint``."""
+    use_disk_backed_state(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     if name:
         writer = writer.queryName(name)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from domusight.plans import agencies, communes, dedup, market, quality, runs, snapshot
+from domusight.plans import agencies, communes, dedup, market, pricing, quality, runs, snapshot
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -25,6 +25,7 @@ REPORTS = [
     (dedup, "canonical_listings"), (dedup, "cross_portal_overlap"), (dedup, "listing_portal_spread"),
     (runs, "run_log_ingest"), (runs, "recent_runs"), (runs, "run_durations"), (runs, "runs_per_hour"),
     (snapshot, "market_snapshot_refresh"), (snapshot, "listing_ads_upsert"),
+    (pricing, "listing_price_drops"), (communes, "commune_monthly_price"),
 ]
 
 
