@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reports are reproducible: they take an explicit reference instant.
+# Reports are reproducible: they take an explicit instant instead of the clock.
 DEFAULT_AS_OF = datetime(2024, 1, 31, 0, 0, 0, tzinfo=timezone.utc)
 
 MICROS_PER_DAY = 86_400_000_000

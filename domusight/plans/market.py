@@ -18,7 +18,7 @@ from domusight.functions.predicates import (
     is_active,
     select_property_type,
 )
-from domusight.functions.timeutil import as_instant, months_before, utc_day_number, utc_day_of, utc_month
+from domusight.functions.timeutil import months_before, utc_day_number, utc_day_of, utc_month
 from domusight.operators.quantiles import exact_quantiles
 from domusight.operators.ranking import ordered_array, top_k, top_k_per_group
 from domusight.sources import tables

@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals DuckDB on the same tables, including the odd set."""
+"""Every report with a DuckDB SQL twin equals it on the same tables, including the odd set."""
 
 import os
 
