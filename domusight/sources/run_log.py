@@ -60,3 +60,22 @@ def quarantined_lines(run_docs: DataFrame) -> DataFrame:
         F.when(v.isNull(), F.lit("not_json")).otherwise(F.lit("no_oid")).alias("reason"),
         document_id(v).alias("_id"),
     ).where(F.col("_id").isNull()).drop("_id")
+
+
+def read_run_log_export(spark, path: str) -> DataFrame:
+    """Run-log export files (one extended-JSON document per line) as run-document rows.
+
+    ``oid`` is the document's own id (NULL for unreadable lines) and
+    ``exported_at`` the export file's modification time.
+    """
+    raw = spark.read.text(path)
+    return raw.select(
+        document_id(F.try_parse_json("value")).alias("oid"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("value").alias("document"),
+    )
+
+
+def write_run_log_export(run_docs: DataFrame, path: str) -> None:
+    """Write documents as JSON-lines text at a new ``path``."""
+    run_docs.select("document").write.mode("errorifexists").text(path)
