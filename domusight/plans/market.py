@@ -382,13 +382,15 @@ def country_overview(listings: DataFrame, stats: DataFrame, as_of=None, k_agenci
     cheapest = top_k_per_group(
         stats, ["property_type"],
         [F.col("median_price_per_sqm").asc_nulls_last(), F.col("commune").asc_nulls_last()], k_tiers, "_pos")
-    energy = _band_flags(active, ["property_type"], _energy_band_columns()).select(
-        "property_type", F.struct("energy_ab", "energy_cd", "energy_efg", "energy_unknown").alias("energy"))
+    # Energy and bedroom bands share one pass: flags per fingerprint, then counts.
+    bands = _band_flags(active, ["property_type"], {**_energy_band_columns(), **bedroom_bands()}).select(
+        "property_type",
+        F.struct("energy_ab", "energy_cd", "energy_efg", "energy_unknown").alias("energy"),
+        F.struct("bed_1", "bed_2", "bed_3", "bed_4plus").alias("bedrooms"),
+    )
     months = _numbered(
         recent_rows(typed, as_of).groupBy("property_type", "month").agg(F.count_distinct(FP).alias("new_listings")),
         [F.col("month").asc()])
-    bedrooms = _band_flags(active, ["property_type"], bedroom_bands()).select(
-        "property_type", F.struct("bed_1", "bed_2", "bed_3", "bed_4plus").alias("bedrooms"))
 
     tier_fields = ["commune", "median_price_per_sqm", "active_listings"]
     sections = [
@@ -397,9 +399,8 @@ def country_overview(listings: DataFrame, stats: DataFrame, as_of=None, k_agenci
         _nest(portals, ["site", "count"], "portals"),
         _nest(expensive, tier_fields, "expensive"),
         _nest(cheapest, tier_fields, "cheapest"),
-        energy,
+        bands,
         _nest(months, ["month", "new_listings"], "monthly_inventory"),
-        bedrooms,
     ]
     out = types
     for section in sections:
