@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from domusight.operators.versioned import path_exists
 from domusight.session import use_utc
 
 
@@ -26,6 +27,10 @@ def run_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry lines; a registry that was never written is an empty one."""
+    if not path_exists(spark, f"{tables_dir.rstrip('/')}/registry_lines.parquet"):
+        use_utc(spark)
+        return spark.createDataFrame([], "line_no bigint, line string")
     return read_table(spark, tables_dir, "registry_lines")
 
 

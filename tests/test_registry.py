@@ -132,3 +132,16 @@ def test_changes_match_model(spark, tables):
         want.append((mid, "updated" if had else "added", len(mine), mine[0]["name"], mine[0]["public_key"], last))
     got = reg.registry_changes(reg.registry_entries(_lines(spark, d)), _requests(spark, d))
     assert _rows(got, ["machine_id", "change", "entries", "name", "public_key", "last_seq"]) == sorted(want)
+
+
+def test_missing_registry_table_is_an_empty_registry(spark, tiny_dir, scratch):
+    import shutil
+
+    tables_dir = os.path.join(scratch, "tables")
+    os.makedirs(tables_dir)
+    shutil.copy(os.path.join(tiny_dir, "registration_requests.parquet"), tables_dir)
+    assert reg.registry_ingest_job(spark, tables_dir, table_dir=os.path.join(scratch, "reg")).count() == 0
+    assert reg.registry_next_suffix_job(spark, tables_dir).first().next_suffix == 2
+    outcomes = reg.registry_upsert_job(spark, tables_dir, table_dir=os.path.join(scratch, "reg2"))
+    new = outcomes.where("is_new").orderBy("seq").collect()
+    assert [r.assigned_ip for r in new] == [f"10.0.0.{i}" for i in range(2, 2 + len(new))]
