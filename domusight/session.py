@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Jobs that store tables, stream checkpoints or cut lineage write under it,
-    so it must be on storage every executor sees (HDFS, S3, ...).
+    so on a cluster it must be on storage every executor sees (HDFS, S3, ...).
+    A local-mode session without one gets a fresh scratch folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
@@ -25,6 +27,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a scratch folder of its own is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="domusight-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
