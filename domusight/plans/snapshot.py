@@ -40,7 +40,7 @@ def refresh_market_snapshot(spark: SparkSession, listings: DataFrame, root: str,
     """Validate the feed and store listings and commune statistics as one new snapshot version.
 
     Listings are partitioned by property type and sorted by commune inside each
-    file, so per-type reports read one partition and commune filters skip row
+    file, so per-type reports read one folder and commune filters skip row
     groups.  The version is committed by a marker file written last.
     """
     check_listing_columns(listings)
@@ -49,7 +49,9 @@ def refresh_market_snapshot(spark: SparkSession, listings: DataFrame, root: str,
     latest = versioned.latest_version(spark, root, marker=COMMITTED)
     number = 1 if latest is None else int(latest.rsplit("/v=", 1)[1].split("-", 1)[0]) + 1
     path = versioned.new_version_path(root, number)
-    (valid.repartition("property_type", "commune_clean").sortWithinPartitions("commune_clean")
+    # Rebalance lets adaptive execution split the partition of a hot commune into
+    # several files of normal size; files stay clustered and sorted by commune.
+    (valid.hint("rebalance", "property_type", "commune_clean").sortWithinPartitions("commune_clean")
      .write.partitionBy("property_type").parquet(f"{path}/listings"))
     stored = read_snapshot_listings(spark, path)
     stats = commune_statistics(stored.where(is_active()), ["property_type"], as_of)
