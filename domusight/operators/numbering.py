@@ -13,14 +13,19 @@ def consecutive_index(df: DataFrame, order: Sequence[Column], name: str, start:
     """Add ``name`` = start, start+1, ... following ``order`` (which must be a total order).
 
     The rows are range-partitioned into ``buckets`` slices, numbered inside each
-    slice, and shifted by the running total of the slice sizes.  The slice-size
-    table has exactly ``buckets`` rows, which bounds what is broadcast; no step
-    sees more than one slice.
+    slice in sorted order, and shifted by the running total of the slice sizes.
+    The slice-size table has at most ``buckets`` rows, which bounds what is
+    broadcast; no task sees more than one slice and nothing is shuffled twice.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-    numbered = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    # Each range partition is one slice; once sorted inside the partition, the low
+    # 33 bits of monotonically_increasing_id are the row's position in the slice.
+    numbered = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("bigint"), 33) + 1)
+    )
     sizes = numbered.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
