@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domusight.functions.bands import ENERGY_AB, ENERGY_CD, ENERGY_EFG
 from domusight.functions.text import normalized_name, strip
 from domusight.functions.timeutil import as_instant
+from domusight.operators.latest import latest_per_key
 from domusight.operators.sequence import with_previous
 from domusight.sources import tables
 
@@ -186,3 +189,34 @@ def agency_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commune_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commune_name_variants(tables.listing_ads(spark, tables_dir))
+
+
+def stale_active_listings(listings: DataFrame, as_of=None, days: int = 30) -> DataFrame:
+    """Advertisements still active in their latest version but not delivered again for ``days`` days.
+
+    Portals drop ads without notice; an active ad that scraping stopped seeing
+    is probably gone and inflates the active counts.  The latest version per ad
+    is a partial aggregate (``operators.latest``).
+    """
+    t = as_instant(as_of)
+    current = latest_per_key(listings.select("ad_id", "ingested_at", "property_type", "commune_clean", "site", "url",
+                                             "status"), ["ad_id"], "ingested_at")
+    stale = current.where((F.col("status") == "active") & (F.col("ingested_at") < F.lit(t - timedelta(days=days))))
+    return stale.select(
+        "ad_id", "property_type", F.col("commune_clean").alias("commune"), "site", "url",
+        F.col("ingested_at").alias("last_delivered_at"),
+        ((F.lit(int(t.timestamp()) * 1_000_000 + t.microsecond) - F.unix_micros("ingested_at")) / F.lit(86_400_000_000.0))
+        .alias("days_since_delivery"),
+    )
+
+
+STALE_ACTIVE_LISTINGS_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY ingested_at DESC) AS rn FROM listing_ads)
+SELECT ad_id, property_type, commune_clean AS commune, site, url, ingested_at AT TIME ZONE 'UTC' AS last_delivered_at,
+       (epoch_us(TIMESTAMPTZ '2024-01-31 00:00:00+00') - epoch_us(ingested_at)) / 86400000000.0 AS days_since_delivery
+FROM c WHERE rn = 1 AND status = 'active' AND ingested_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+"""
+
+
+def stale_active_listings_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    return stale_active_listings(tables.listing_ads(spark, tables_dir), as_of, days)

@@ -180,3 +180,40 @@ SELECT _id, {_duck_iso('run_started_at')} AS run_started_at, {_duck_text('starte
        (count(*) OVER ())::BIGINT AS count
 FROM k ORDER BY k.run_started_at DESC, _id
 """
+
+
+def run_error_summary(runs: DataFrame) -> DataFrame:
+    """Recurring scraping errors per portal: how many runs hit each error pattern.
+
+    Error texts are grouped into patterns by replacing every digit run with
+    ``#`` (page numbers, card numbers, timeouts).  ``runs`` counts runs, while
+    ``occurrences`` counts every report of the error.
+    """
+    v = F.parse_json("document")
+    errors = runs.select(
+        "_id", "run_started_at",
+        F.try_variant_get(v, "$.source", "string").alias("source"),
+        F.explode(F.try_variant_get(v, "$.errors", "array<string>")).alias("error"),
+    )
+    per_run = errors.groupBy("source", F.regexp_replace("error", "[0-9]+", "#").alias("error_pattern"), "_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("run_started_at").alias("_started"))
+    return per_run.groupBy("source", "error_pattern").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.sum("_n").cast("bigint").alias("occurrences"),
+        F.max("_started").alias("last_seen"),
+    ).orderBy("source", F.col("runs").desc(), "error_pattern")
+
+
+def run_error_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_error_summary(run_log_ingest(tables.run_docs(spark, tables_dir)))
+
+
+RUN_ERROR_SUMMARY_SQL = f"""
+WITH r AS ({RUN_LOG_INGEST_SQL}),
+e AS (SELECT _id, run_started_at, json_extract_string(document, '$.source') AS source,
+             unnest(json_extract_string(document, '$.errors[*]')) AS error
+      FROM r WHERE json_type(document, '$.errors') = 'ARRAY')
+SELECT source, regexp_replace(error, '[0-9]+', '#', 'g') AS error_pattern, count(DISTINCT _id)::BIGINT AS runs,
+       count(*)::BIGINT AS occurrences, max(run_started_at) AS last_seen
+FROM e GROUP BY 1, 2 ORDER BY source, runs DESC, error_pattern
+"""

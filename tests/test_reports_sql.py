@@ -26,6 +26,7 @@ REPORTS = [
     (runs, "run_log_ingest"), (runs, "recent_runs"), (runs, "run_durations"), (runs, "runs_per_hour"),
     (snapshot, "market_snapshot_refresh"), (snapshot, "listing_ads_upsert"),
     (pricing, "listing_price_drops"), (communes, "commune_monthly_price"),
+    (runs, "run_error_summary"), (quality, "stale_active_listings"),
 ]
 
 
