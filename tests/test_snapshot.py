@@ -62,3 +62,14 @@ def test_upsert_ignores_batch_split_and_order(spark, tiny_dir):
         current = snapshot.upsert_ads(current, part)
     assert rows(current) == rows(whole)
     assert whole.count() == ads.select("ad_id").distinct().count()
+
+
+def test_type_selection_prunes_snapshot_partitions(spark, tiny_dir, scratch):
+    from domusight.functions.predicates import select_property_type
+
+    ads = spark.read.parquet(f"{tiny_dir}/listing_ads.parquet")
+    path = snapshot.refresh_market_snapshot(spark, ads, os.path.join(scratch, "snapshot"))
+    houses = select_property_type(snapshot.read_snapshot_listings(spark, path), "house")
+    plan = houses._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(property_type" in plan and "(property_type#" in plan
+    assert houses.count() == ads.where("property_type = 'house'").count()
