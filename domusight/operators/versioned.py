@@ -27,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, the commit point of a multi-table version."""
     fs, p, _ = _fs(spark, path)

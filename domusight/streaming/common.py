@@ -37,6 +37,15 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of a tables folder read as a stream, stored as one file or a folder of parts."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if versioned.is_directory(spark, path):
+        return file_stream(spark, path, schema, None, max_files_per_trigger)
+    return file_stream(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
           output_mode: str = "append", available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Run ``on_batch`` for each micro-batch, recovering progress from ``checkpoint``."""

@@ -13,12 +13,9 @@ from domusight.plans.market import FP, recent_rows
 from domusight.plans.snapshot import upsert_ads
 from domusight.session import job_dir
 from domusight.sources.listings import LISTING_SCHEMA
-from domusight.streaming.common import file_stream, run_to_end, start, version_writer
+from domusight.streaming.common import file_stream, run_to_end, start, table_stream, version_writer
 
-FEED_FILE = "listing_ads.parquet"
-
-
-def listing_feed(spark: SparkSession, folder: str, pattern: str | None = FEED_FILE,
+def listing_feed(spark: SparkSession, folder: str, pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered advertisements arriving as Parquet files in ``folder``."""
     return file_stream(spark, folder, LISTING_SCHEMA, pattern, max_files_per_trigger)
@@ -44,10 +41,15 @@ def read_current_ads(spark: SparkSession, table: str) -> DataFrame:
     return versioned.read_latest(spark, table, LISTING_SCHEMA)
 
 
+def feed_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``listing_ads`` table of a tables folder read as a stream."""
+    return table_stream(spark, tables_dir, "listing_ads", LISTING_SCHEMA)
+
+
 def listing_ads_stream_load_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed into the current-ads table until caught up; return the table."""
     base = state_dir or job_dir(spark, "ads_stream")
-    run_to_end(load_current_ads(spark, listing_feed(spark, tables_dir), f"{base}/ads", f"{base}/checkpoint"))
+    run_to_end(load_current_ads(spark, feed_of_tables(spark, tables_dir), f"{base}/ads", f"{base}/checkpoint"))
     return read_current_ads(spark, f"{base}/ads")
 
 
@@ -104,19 +106,19 @@ TREND_SCHEMA = T.StructType([T.StructField("property_type", T.StringType()),
 
 def monthly_inventory_stream_job(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
     base = state_dir or job_dir(spark, "monthly_inventory_stream")
-    out = run_aggregate(spark, monthly_inventory_counts(listing_feed(spark, tables_dir), as_of), base, MONTHLY_SCHEMA)
+    out = run_aggregate(spark, monthly_inventory_counts(feed_of_tables(spark, tables_dir), as_of), base, MONTHLY_SCHEMA)
     return out.orderBy("property_type", "month")
 
 
 def portal_distribution_stream_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     base = state_dir or job_dir(spark, "portal_distribution_stream")
-    out = run_aggregate(spark, portal_counts(listing_feed(spark, tables_dir)), base, PORTAL_SCHEMA)
+    out = run_aggregate(spark, portal_counts(feed_of_tables(spark, tables_dir)), base, PORTAL_SCHEMA)
     return out.orderBy("property_type", F.col("count").desc(), F.col("site").asc_nulls_last())
 
 
 def agency_trends_stream_job(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
     base = state_dir or job_dir(spark, "agency_trends_stream")
-    out = run_aggregate(spark, agency_trend_counts(listing_feed(spark, tables_dir), as_of), base, TREND_SCHEMA)
+    out = run_aggregate(spark, agency_trend_counts(feed_of_tables(spark, tables_dir), as_of), base, TREND_SCHEMA)
     return out.orderBy("property_type", F.col("change").desc(), F.col("agency_name").asc_nulls_last())
 
 

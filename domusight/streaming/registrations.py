@@ -18,7 +18,7 @@ from domusight.operators import versioned
 from domusight.plans.registry import ENTRY_SCHEMA, OUTCOME_SCHEMA, registry_entries, registry_upsert
 from domusight.session import job_dir
 from domusight.sources import tables
-from domusight.streaming.common import file_stream, run_to_end, start
+from domusight.streaming.common import file_stream, run_to_end, start, table_stream
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -55,17 +55,22 @@ def registration_sink(state_dir: str):
     return apply
 
 
-def start_registration_stream(spark: SparkSession, lines: DataFrame, folder: str, state_dir: str,
-                              pattern: str | None = "registration_requests.parquet",
-                              max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start applying request files in ``folder`` to the registry parsed from ``lines``."""
+def start_registration_stream(spark: SparkSession, lines: DataFrame, requests: DataFrame, state_dir: str,
+                              available_now: bool = True):
+    """Start applying the streaming ``requests`` to the registry parsed from ``lines``."""
     if versioned.latest_version(spark, f"{state_dir}/entries") is None:
         versioned.write_version(registry_entries(lines), f"{state_dir}/entries", 0)
-    source = file_stream(spark, folder, REQUEST_SCHEMA, pattern, max_files_per_trigger)
-    return start(source, f"{state_dir}/checkpoint", registration_sink(state_dir), available_now=available_now)
+    return start(requests, f"{state_dir}/checkpoint", registration_sink(state_dir), available_now=available_now)
+
+
+def request_stream(spark: SparkSession, folder: str, pattern: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Registration request files arriving in ``folder``."""
+    return file_stream(spark, folder, REQUEST_SCHEMA, pattern, max_files_per_trigger)
 
 
 def registration_stream_upsert_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     base = state_dir or job_dir(spark, "registration_stream")
-    run_to_end(start_registration_stream(spark, tables.registry_lines(spark, tables_dir), tables_dir, base))
+    requests = table_stream(spark, tables_dir, "registration_requests", REQUEST_SCHEMA)
+    run_to_end(start_registration_stream(spark, tables.registry_lines(spark, tables_dir), requests, base))
     return versioned.read_latest(spark, f"{base}/outcomes", OUTCOME_SCHEMA).orderBy("seq")

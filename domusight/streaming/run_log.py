@@ -9,7 +9,7 @@ from domusight.operators import versioned
 from domusight.plans.runs import RUNS_SCHEMA, latest_lines, typed_runs
 from domusight.session import job_dir
 from domusight.sources.run_log import parse_documents, quarantined_lines
-from domusight.streaming.common import file_stream, run_to_end, start
+from domusight.streaming.common import file_stream, run_to_end, start, table_stream
 
 RUN_DOCS_SCHEMA = T.StructType([
     T.StructField("oid", T.StringType()),
@@ -42,7 +42,7 @@ def run_log_sink(table_dir: str):
 
 
 def ingest_run_log_stream(spark: SparkSession, folder: str, table_dir: str, checkpoint: str,
-                          pattern: str | None = "run_docs.parquet", max_files_per_trigger: int | None = None,
+                          pattern: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
     source = file_stream(spark, folder, RUN_DOCS_SCHEMA, pattern, max_files_per_trigger)
     return start(source, checkpoint, run_log_sink(table_dir), available_now=available_now)
@@ -50,5 +50,6 @@ def ingest_run_log_stream(spark: SparkSession, folder: str, table_dir: str, chec
 
 def run_log_stream_ingest_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     base = state_dir or job_dir(spark, "run_log_stream")
-    run_to_end(ingest_run_log_stream(spark, tables_dir, base, f"{base}/checkpoint"))
+    source = table_stream(spark, tables_dir, "run_docs", RUN_DOCS_SCHEMA)
+    run_to_end(start(source, f"{base}/checkpoint", run_log_sink(base)))
     return versioned.read_latest(spark, f"{base}/runs", RUNS_SCHEMA)

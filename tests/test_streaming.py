@@ -116,8 +116,9 @@ def test_registration_stream_with_late_requests(spark, scratch, tables):
     state = os.path.join(scratch, "state")
 
     def run():
-        run_to_end(registrations.start_registration_stream(spark, lines, os.path.join(source, "*"), state,
-                                                           pattern="*.parquet", max_files_per_trigger=1))
+        requests_stream = registrations.request_stream(spark, os.path.join(source, "*"), pattern="*.parquet",
+                                                       max_files_per_trigger=1)
+        run_to_end(registrations.start_registration_stream(spark, lines, requests_stream, state))
 
     # In seq order first, then a restart, then the earliest requests arrive last.
     for i in (1, 2):
@@ -137,3 +138,11 @@ def test_registration_stream_with_late_requests(spark, scratch, tables):
     assert rows(got_outcomes, ocols) == rows(whole_outcomes, ocols)
     assert got_outcomes.count() == requests.count()
     assert rows(got_registry, registry.ENTRY_COLUMNS) == rows(whole_registry, registry.ENTRY_COLUMNS)
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, scratch, tiny_dir):
+    tables_dir = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{tiny_dir}/listing_ads.parquet").repartition(3).write.parquet(
+        os.path.join(tables_dir, "listing_ads.parquet"))
+    out = feeds.portal_distribution_stream_job(spark, tables_dir, state_dir=os.path.join(scratch, "state"))
+    assert_same(out, feeds.PORTAL_DISTRIBUTION_STREAM_SQL, tiny_dir)
