@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from domusight.functions.bands import age_bands, bedroom_bands, energy_bands, size_bands
 from domusight.functions.predicates import PROPERTY_TYPES, active_of_type, is_active, select_property_type
-from domusight.functions.timeutil import as_instant
+from domusight.functions.timeutil import as_instant, utc_day_number, utc_day_of
+from domusight.operators.latest import latest_per_key
 from domusight.operators.quantiles import exact_quantiles
 from domusight.operators.ranking import top_k_per_group
 from domusight.plans.market import FP, _band_flags, _energy_band_columns, commune_statistics, recent_rows
@@ -367,3 +368,35 @@ GROUP BY commune_clean, month ORDER BY commune, month
 def commune_monthly_price_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                               as_of=None) -> DataFrame:
     return commune_monthly_price(tables.listing_ads(spark, tables_dir), property_type, as_of)
+
+
+def days_on_market_by_commune(listings: DataFrame, as_of=None) -> DataFrame:
+    """How long current active ads have been on the market, per property type and commune.
+
+    Uses each ad's latest delivered version; days are UTC calendar days from
+    ``first_seen`` to ``as_of`` (negative for a future first sighting).  Exact
+    quartiles show market liquidity: slow communes have long-lived ads.
+    """
+    current = latest_per_key(listings.where(F.col("property_type").isin(*PROPERTY_TYPES)).select(
+        "ad_id", "ingested_at", "property_type", "status", "commune_clean", "first_seen"), ["ad_id"], "ingested_at")
+    rows = current.where(is_active() & F.col("commune_clean").isNotNull() & F.col("first_seen").isNotNull()).select(
+        "property_type", F.col("commune_clean").alias("commune"),
+        (F.lit(utc_day_of(as_of)) - utc_day_number("first_seen")).cast("double").alias("days"))
+    return exact_quantiles(rows, ["property_type", "commune"], "days", {"p25": 0.25, "p50": 0.5, "p75": 0.75},
+                           count_name="n")
+
+
+DAYS_ON_MARKET_BY_COMMUNE_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY ingested_at DESC) AS rn
+           FROM listing_ads WHERE property_type IN ('apartment', 'house')),
+d AS (SELECT property_type, commune_clean AS commune,
+             (DATE '2024-01-31' - CAST(first_seen AT TIME ZONE 'UTC' AS DATE))::DOUBLE AS days
+      FROM c WHERE rn = 1 AND status = 'active' AND commune_clean IS NOT NULL AND first_seen IS NOT NULL)
+SELECT property_type, commune, count(*)::BIGINT AS n, quantile_cont(days, 0.25) AS p25,
+       quantile_cont(days, 0.5) AS p50, quantile_cont(days, 0.75) AS p75
+FROM d GROUP BY property_type, commune
+"""
+
+
+def days_on_market_by_commune_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return days_on_market_by_commune(tables.listing_ads(spark, tables_dir), as_of)

@@ -55,3 +55,22 @@ def test_previous_row_matches_window_lag_with_a_hot_key(spark):
     w = Window.partitionBy("k").orderBy("t")
     want = sorted(tuple(r) for r in df.select("*", F.lag("t").over(w), F.lag("v").over(w)).collect())
     assert got == want
+
+
+def test_running_sum_splits_a_hot_group_correctly(spark):
+    from domusight.operators.sequence import running_sum
+
+    rows = [("hot", i, 1 + i % 3) for i in range(900)] + [(f"g{j}", i, 2) for j in range(30) for i in range(j % 5 + 1)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = {(r.g, r.o): (r.upto, r.total) for r in running_sum(df, ["g"], "o", "v", "upto", total="total", buckets=8).collect()}
+    want = {}
+    for g in {g for g, _, _ in rows}:
+        acc = 0
+        mine = sorted((o, v) for gg, o, v in rows if gg == g)
+        total = sum(v for _, v in mine)
+        for o, v in mine:
+            acc += v
+            want[(g, o)] = (acc, total)
+    assert got == want
+    sliced = df.repartitionByRange(8, "g", "o").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sliced) < 900

@@ -27,6 +27,7 @@ REPORTS = [
     (snapshot, "market_snapshot_refresh"), (snapshot, "listing_ads_upsert"),
     (pricing, "listing_price_drops"), (communes, "commune_monthly_price"),
     (runs, "run_error_summary"), (quality, "stale_active_listings"),
+    (communes, "days_on_market_by_commune"),
 ]
 
 
