@@ -54,10 +54,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         # Converged when the edges form stars: every node points at one centre,
-        # and no centre points anywhere.
-        chained = current.alias("e").join(current.alias("f"), F.col("e.b") == F.col("f.a"), "left_semi").select("a")
-        forked = current.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("a")
-        if chained.unionByName(forked).isEmpty():
+        # and no centre points anywhere.  One aggregate over edge ends checks both.
+        ends = current.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+            current.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn")))
+        degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("inn").alias("inn"))
+        if degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
