@@ -61,6 +61,7 @@ def test_recent_runs_on_hand_made_documents(spark):
 def test_latest_export_wins_and_bad_lines_are_quarantined(spark):
     rerun = {"_id": {"$oid": "a"}, "run_started_at": {"$date": "2024-01-30T00:00:00Z"},
              "started_at": {"$date": "2024-01-30T00:00:05Z"}, "finished_at": {"$date": "2024-01-30T00:10:05Z"}}
+    # Made up for the test: a re-export, a truncated line and a line without an object id.
     extra = [("a", datetime(2024, 2, 1), json.dumps(rerun)), ("x", datetime(2024, 2, 1), '{"_id": {"$oid": "x"'),
              ("y", datetime(2024, 2, 1), '{"_id": "y"}')]
     docs = _docs(spark, extra)

@@ -32,6 +32,7 @@ def test_rerun_gives_the_same_snapshot(spark, odd_dir, scratch):
 
 def test_invalid_rows_are_quarantined_with_a_reason(spark, tiny_dir, scratch):
     ads = spark.read.parquet(f"{tiny_dir}/listing_ads.parquet")
+    # Rows made invalid for the test: an unknown property type and a missing creation time.
     bad = ads.limit(2).withColumn("property_type", F.lit("studio")).unionByName(
         ads.limit(1).withColumn("created_at", F.lit(None).cast("timestamp")))
     root = os.path.join(scratch, "snapshot")
