@@ -67,3 +67,23 @@ def test_run_log_export_round_trip(spark, tiny_dir, scratch):
     again = read_run_log_export(spark, path)
     assert sorted(r.document for r in again.collect()) == sorted(r.document for r in docs.collect())
     assert rows(runs.run_log_ingest(again).select("_id")) == rows(runs.run_log_ingest(docs).select("_id"))
+
+
+def test_reports_accept_empty_input(spark, tiny_dir):
+    from domusight.plans import dedup, pricing, quality, registry
+
+    none = spark.read.parquet(f"{tiny_dir}/listing_ads.parquet").where("false")
+    stats = spark.read.parquet(f"{tiny_dir}/commune_stats.parquet").where("false")
+    for report in (market.commune_stats_build, communes.commune_price_quantiles, communes.commune_listings,
+                   agencies.agency_leaderboard, agencies.agency_trends_daily_series, quality.listing_version_changes,
+                   quality.duplicate_ad_rows, dedup.cross_portal_overlap, dedup.canonical_listings,
+                   pricing.price_per_sqm_estimate, pricing.listing_price_drops, communes.days_on_market_by_commune):
+        assert report(none).count() == 0, report.__name__
+    assert [tuple(r) for r in market.energy_distribution(none).collect()] == [(0, 0, 0, 0)]
+    assert [tuple(r) for r in agencies.agency_totals(none).collect()] == [(0, 0)]
+    assert [tuple(r) for r in market.country_kpis(stats).collect()] == [(None, None, 0, None)]
+    assert all(r.rows == 0 for r in quality.listing_quality_audit(none).collect())
+    lines = spark.createDataFrame([], "line_no bigint, line string")
+    requests = spark.read.parquet(f"{tiny_dir}/registration_requests.parquet").where("false")
+    new_registry, outcomes = registry.registry_upsert(registry.registry_entries(lines), requests)
+    assert new_registry.count() == 0 and outcomes.count() == 0
