@@ -38,6 +38,11 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def versions(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list[tuple[int, str]]:
+    """Complete versions as sorted (number, path) pairs; a number can repeat after a replay."""
+    return _versions(spark, table, marker)
+
+
 def _versions(spark: SparkSession, table: str, marker: str) -> list[tuple[int, str]]:
     fs, p, jvm = _fs(spark, table)
     if not fs.exists(p):

@@ -1,9 +1,14 @@
 """Stored listing tables: the market snapshot and the current-ads table.
 
-Both are replaced whole by writing a new version beside the old one (see
-``operators.versioned``); a version becomes visible only once complete, so a
-job stopped part-way leaves the previous table in place and a rerun writes a
-complete new one.
+The snapshot is replaced whole by writing a new version beside the old one
+(see ``operators.versioned``); a version becomes visible only once complete, so
+a job stopped part-way leaves the previous snapshot in place and a rerun writes
+a complete new one.
+
+The current-ads table takes upserts at the cost of the batch: each batch is
+committed as a numbered delta holding its latest version per ad, readers merge
+the last compacted base with the deltas after it, and every few batches the
+deltas are folded into a new base.
 """
 
 from __future__ import annotations
@@ -95,17 +100,62 @@ def upsert_ads(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(merged, ["ad_id"], "ingested_at")
 
 
-def store_ads_batch(spark: SparkSession, table: str, batch: DataFrame, version: int) -> str:
-    """Write version ``version`` of the current-ads table: the previous version merged with ``batch``."""
-    previous = versioned.read_latest(spark, table, LISTING_SCHEMA, below=version)
-    return versioned.write_version(upsert_ads(previous, batch), table, version)
+# Micro-batches between two compactions of the current-ads table.
+COMPACT_EVERY = 16
+
+
+def _base(spark: SparkSession, table: str, upto: int | None) -> tuple[int, str | None]:
+    found = [(n, p) for n, p in versioned.versions(spark, f"{table}/base") if upto is None or n <= upto]
+    return found[-1] if found else (0, None)
+
+
+def _deltas(spark: SparkSession, table: str, after: int, upto: int | None) -> list[str]:
+    picked: dict[int, str] = {}
+    for number, path in versioned.versions(spark, f"{table}/delta"):
+        if number > after and (upto is None or number <= upto):
+            picked[number] = path  # a replayed batch leaves equal copies; one is enough
+    return [picked[n] for n in sorted(picked)]
+
+
+def read_current_ads(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The current-ads table: latest version per ad over the last base and the batches after it.
+
+    ``upto`` reads the table as it stood after batch number ``upto``.
+    """
+    number, base = _base(spark, table, upto)
+    deltas = _deltas(spark, table, number, upto)
+    parts = ([base] if base else []) + deltas
+    if not parts:
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    rows = spark.read.schema(LISTING_SCHEMA).parquet(*parts).select(*LISTING_COLUMNS)
+    return rows if len(parts) == 1 else latest_per_key(rows, ["ad_id"], "ingested_at")
+
+
+def compact_current_ads(spark: SparkSession, table: str, number: int) -> str:
+    """Fold the batches up to ``number`` into a new base, so reads stop merging them."""
+    return versioned.write_version(read_current_ads(spark, table, upto=number), f"{table}/base", number)
+
+
+def append_ads_batch(spark: SparkSession, table: str, batch: DataFrame, number: int,
+                     compact_every: int = COMPACT_EVERY) -> None:
+    """Upsert batch ``number`` into the current-ads table at the cost of the batch, not the table.
+
+    The batch's latest version per ad is committed as delta ``number``; every
+    ``compact_every`` batches the deltas are folded into a new base.  Writing the
+    same batch number again (a replay after a restart) adds an equal copy that
+    readers ignore, so it changes nothing.
+    """
+    latest = latest_per_key(batch.select(*LISTING_COLUMNS), ["ad_id"], "ingested_at")
+    versioned.write_version(latest, f"{table}/delta", number)
+    if compact_every and number % compact_every == 0:
+        compact_current_ads(spark, table, number)
 
 
 def listing_ads_upsert_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the delivered ads into a current-ads table and read it back."""
     target = table or f"{job_dir(spark, 'current_ads')}/ads"
-    path = store_ads_batch(spark, target, tables.listing_ads(spark, tables_dir), 1)
-    return spark.read.schema(LISTING_SCHEMA).parquet(path)
+    append_ads_batch(spark, target, tables.listing_ads(spark, tables_dir), 1)
+    return read_current_ads(spark, target)
 
 
 LISTING_ADS_UPSERT_SQL = """

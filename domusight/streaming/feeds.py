@@ -10,7 +10,7 @@ from domusight.functions.predicates import PROPERTY_TYPES, is_active, is_named
 from domusight.functions.timeutil import days_before
 from domusight.operators import versioned
 from domusight.plans.market import FP, recent_rows
-from domusight.plans.snapshot import upsert_ads
+from domusight.plans.snapshot import COMPACT_EVERY, append_ads_batch, read_current_ads
 from domusight.session import job_dir
 from domusight.sources.listings import LISTING_SCHEMA
 from domusight.streaming.common import file_stream, run_to_end, start, table_stream, version_writer
@@ -21,24 +21,19 @@ def listing_feed(spark: SparkSession, folder: str, pattern: str | None = None,
     return file_stream(spark, folder, LISTING_SCHEMA, pattern, max_files_per_trigger)
 
 
-def current_ads_sink(table: str):
-    """foreachBatch sink upserting each micro-batch into the versioned current-ads table."""
+def current_ads_sink(table: str, compact_every: int = COMPACT_EVERY):
+    """foreachBatch sink upserting each micro-batch into the current-ads table (cost of the batch)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        previous = versioned.read_latest(batch.sparkSession, table, LISTING_SCHEMA, below=version)
-        versioned.write_version(upsert_ads(previous, batch), table, version)
+        append_ads_batch(batch.sparkSession, table, batch, batch_id + 1, compact_every)
 
     return upsert
 
 
-def load_current_ads(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def load_current_ads(spark: SparkSession, feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                     compact_every: int = COMPACT_EVERY):
     """Start the stream keeping ``table`` equal to the latest version of every ad delivered."""
-    return start(feed, checkpoint, current_ads_sink(table), available_now=available_now, name=None)
-
-
-def read_current_ads(spark: SparkSession, table: str) -> DataFrame:
-    return versioned.read_latest(spark, table, LISTING_SCHEMA)
+    return start(feed, checkpoint, current_ads_sink(table, compact_every), available_now=available_now)
 
 
 def feed_of_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from domusight.operators import versioned
 from domusight.plans import registry, runs
 from domusight.plans.snapshot import LISTING_ADS_UPSERT_SQL
-from domusight.sources.listings import LISTING_SCHEMA
 from domusight.streaming import feeds, registrations, run_log
 from domusight.streaming.common import run_to_end
 from tests.conftest import data_root
@@ -60,16 +59,21 @@ def test_feed_streams_survive_restart(spark, scratch, tables):
         assert_same(versioned.read_latest(spark, f"{state[name]}/result", schema), sql, d)
 
 
-def test_replayed_upsert_batch_is_harmless(spark, scratch, tiny_dir):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_replayed_upsert_batch_is_harmless(spark, scratch, tiny_dir, compact_every):
     ads = spark.read.parquet(f"{tiny_dir}/listing_ads.parquet")
     table = os.path.join(scratch, "ads")
-    sink = feeds.current_ads_sink(table)
-    halves = ads.randomSplit([0.5, 0.5], seed=7)
-    sink(halves[0], 0)
-    sink(halves[1], 1)
-    sink(halves[1], 1)  # the same micro-batch again, as after a restart
-    sink(halves[0], 2)  # an old batch delivered again, later
-    assert_same(versioned.read_latest(spark, table, LISTING_SCHEMA), LISTING_ADS_UPSERT_SQL, tiny_dir)
+    sink = feeds.current_ads_sink(table, compact_every)
+    parts = ads.randomSplit([0.25, 0.25, 0.25, 0.25], seed=7)
+    sink(parts[0], 0)
+    sink(parts[1], 1)
+    sink(parts[1], 1)  # the same micro-batch again, as after a restart
+    sink(parts[2], 2)
+    sink(parts[0], 3)  # an old batch delivered again, later
+    sink(parts[3], 4)
+    assert_same(feeds.read_current_ads(spark, table), LISTING_ADS_UPSERT_SQL, tiny_dir)
+    bases = versioned.versions(spark, os.path.join(table, "base"))
+    assert [n for n, _ in bases] == ([] if compact_every == 0 else [2, 2, 4])
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
