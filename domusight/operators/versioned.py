@@ -77,6 +77,22 @@ def write_version(df: DataFrame, table: str, number: int, partition_by: list[str
     return path
 
 
+def layered_parts(spark: SparkSession, table: str, upto: int | None = None) -> list[str]:
+    """Paths of a table kept as a base plus deltas: the last base and the deltas after it.
+
+    ``<table>/delta/v=<n>`` holds what batch ``n`` changed; ``<table>/base/v=<n>``
+    holds everything up to batch ``n``.  Replays leave equal copies of a number,
+    of which one is read.  ``upto`` reads the table as of batch ``upto``.
+    """
+    bases = [(n, p) for n, p in versions(spark, f"{table}/base") if upto is None or n <= upto]
+    start, parts = (bases[-1][0], [bases[-1][1]]) if bases else (0, [])
+    picked: dict[int, str] = {}
+    for number, path in versions(spark, f"{table}/delta"):
+        if number > start and (upto is None or number <= upto):
+            picked[number] = path
+    return parts + [picked[n] for n in sorted(picked)]
+
+
 def read_latest(spark: SparkSession, table: str, schema: StructType, below: int | None = None) -> DataFrame:
     """The highest complete version, or an empty table of ``schema``."""
     path = latest_version(spark, table, below)

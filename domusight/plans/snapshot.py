@@ -104,27 +104,12 @@ def upsert_ads(current: DataFrame, batch: DataFrame) -> DataFrame:
 COMPACT_EVERY = 16
 
 
-def _base(spark: SparkSession, table: str, upto: int | None) -> tuple[int, str | None]:
-    found = [(n, p) for n, p in versioned.versions(spark, f"{table}/base") if upto is None or n <= upto]
-    return found[-1] if found else (0, None)
-
-
-def _deltas(spark: SparkSession, table: str, after: int, upto: int | None) -> list[str]:
-    picked: dict[int, str] = {}
-    for number, path in versioned.versions(spark, f"{table}/delta"):
-        if number > after and (upto is None or number <= upto):
-            picked[number] = path  # a replayed batch leaves equal copies; one is enough
-    return [picked[n] for n in sorted(picked)]
-
-
 def read_current_ads(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
     """The current-ads table: latest version per ad over the last base and the batches after it.
 
     ``upto`` reads the table as it stood after batch number ``upto``.
     """
-    number, base = _base(spark, table, upto)
-    deltas = _deltas(spark, table, number, upto)
-    parts = ([base] if base else []) + deltas
+    parts = versioned.layered_parts(spark, table, upto)
     if not parts:
         return spark.createDataFrame([], LISTING_SCHEMA)
     rows = spark.read.schema(LISTING_SCHEMA).parquet(*parts).select(*LISTING_COLUMNS)

@@ -19,37 +19,57 @@ RUN_DOCS_SCHEMA = T.StructType([
 QUARANTINE_SCHEMA = T.StructType([*RUN_DOCS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
-def run_log_sink(table_dir: str):
-    """foreachBatch sink: merge readable lines into the runs table, append the rest to the quarantine.
+COMPACT_EVERY = 16
 
-    A later export replaces an earlier one, never the reverse; both tables are
-    rewritten as version ``batch_id + 1`` from version ``<= batch_id``, so a
-    replayed batch cannot apply twice.
+
+def read_runs(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The typed runs table: the latest export of each run over the base and the batches after it."""
+    parts = versioned.layered_parts(spark, f"{table_dir}/runs", upto)
+    if not parts:
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    lines = spark.read.schema(RUNS_SCHEMA).parquet(*parts).select("_id", "exported_at", "document")
+    return typed_runs(latest_lines(lines))
+
+
+def read_quarantine(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """Every unreadable line received, once per delivery."""
+    parts = versioned.layered_parts(spark, f"{table_dir}/quarantine", upto)
+    if not parts:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(*parts)
+
+
+def run_log_sink(table_dir: str, compact_every: int = COMPACT_EVERY):
+    """foreachBatch sink: each micro-batch adds its readable runs and its unreadable lines.
+
+    A batch is committed as delta ``batch_id + 1`` of the runs table and of the
+    quarantine; a later export of a run wins when the table is read, never an
+    earlier one.  A replayed batch adds an equal copy that readers ignore.
+    Every ``compact_every`` batches both tables are folded into a new base.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        runs_table, quarantine_table = f"{table_dir}/runs", f"{table_dir}/quarantine"
-        previous = versioned.read_latest(spark, runs_table, RUNS_SCHEMA, below=version)
-        arrived = latest_lines(parse_documents(batch)).select("_id", "exported_at", "document")
-        merged = latest_lines(previous.select("_id", "exported_at", "document").unionByName(arrived))
-        versioned.write_version(typed_runs(merged), runs_table, version)
-        held = versioned.read_latest(spark, quarantine_table, QUARANTINE_SCHEMA, below=version)
-        versioned.write_version(held.unionByName(quarantined_lines(batch)), quarantine_table, version)
+        number = batch_id + 1
+        versioned.write_version(typed_runs(latest_lines(parse_documents(batch))), f"{table_dir}/runs/delta", number)
+        versioned.write_version(quarantined_lines(batch), f"{table_dir}/quarantine/delta", number)
+        if compact_every and number % compact_every == 0:
+            versioned.write_version(read_runs(spark, table_dir, number), f"{table_dir}/runs/base", number)
+            versioned.write_version(read_quarantine(spark, table_dir, number), f"{table_dir}/quarantine/base",
+                                    number)
 
     return merge
 
 
 def ingest_run_log_stream(spark: SparkSession, folder: str, table_dir: str, checkpoint: str,
                           pattern: str | None = None, max_files_per_trigger: int | None = None,
-                          available_now: bool = True):
+                          available_now: bool = True, compact_every: int = COMPACT_EVERY):
     source = file_stream(spark, folder, RUN_DOCS_SCHEMA, pattern, max_files_per_trigger)
-    return start(source, checkpoint, run_log_sink(table_dir), available_now=available_now)
+    return start(source, checkpoint, run_log_sink(table_dir, compact_every), available_now=available_now)
 
 
 def run_log_stream_ingest_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     base = state_dir or job_dir(spark, "run_log_stream")
     source = table_stream(spark, tables_dir, "run_docs", RUN_DOCS_SCHEMA)
     run_to_end(start(source, f"{base}/checkpoint", run_log_sink(base)))
-    return versioned.read_latest(spark, f"{base}/runs", RUNS_SCHEMA)
+    return read_runs(spark, base)

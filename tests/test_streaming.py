@@ -85,7 +85,7 @@ def test_run_log_stream_survives_restart(spark, scratch, tables):
 
     def run():
         run_to_end(run_log.ingest_run_log_stream(spark, os.path.join(source, "*"), target, f"{target}/checkpoint",
-                                                 pattern="*.parquet", max_files_per_trigger=1))
+                                                 pattern="*.parquet", max_files_per_trigger=1, compact_every=2))
 
     for i in (4, 0, 2):
         deliver(i)
@@ -93,8 +93,8 @@ def test_run_log_stream_survives_restart(spark, scratch, tables):
     for i in (1, 3, 5):
         deliver(i)
     run()
-    assert_same(versioned.read_latest(spark, f"{target}/runs", runs.RUNS_SCHEMA), runs.RUN_LOG_INGEST_SQL, d)
-    held = versioned.read_latest(spark, f"{target}/quarantine", run_log.QUARANTINE_SCHEMA)
+    assert_same(run_log.read_runs(spark, target), runs.RUN_LOG_INGEST_SQL, d)
+    held = run_log.read_quarantine(spark, target)
     want = runs.quarantined_lines(docs)
     cols = ["oid", "exported_at", "document"]
     assert sorted(tuple(r) for r in held.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
