@@ -29,28 +29,51 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
+def _layered(spark: SparkSession, table: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    parts = versioned.layered_parts(spark, table, upto)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
+
+
+def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One outcome per request applied so far."""
+    return _layered(spark, f"{state_dir}/outcomes", OUTCOME_SCHEMA)
+
+
+def read_registry(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The registry as left by the last applied micro-batch."""
+    return versioned.read_latest(spark, f"{state_dir}/entries", ENTRY_SCHEMA)
+
+
 def registration_sink(state_dir: str):
+    """foreachBatch sink applying each micro-batch of requests.
+
+    The registry is stored whole per batch (the next batch's addresses depend
+    on it); the request log and the outcomes grow by one delta per batch, and a
+    late request replaces the outcomes by a new base.
+    """
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
         entries_t, outcomes_t, log_t = (f"{state_dir}/{n}" for n in ("entries", "outcomes", "requests"))
-        registry = versioned.read_latest(spark, entries_t, ENTRY_SCHEMA, below=version)
-        outcomes = versioned.read_latest(spark, outcomes_t, OUTCOME_SCHEMA, below=version)
-        log = versioned.read_latest(spark, log_t, REQUEST_SCHEMA, below=version)
         batch = batch.select(*REQUEST_SCHEMA.fieldNames())
-        applied_up_to = log.agg(F.max("seq")).first()[0]
         first_new = batch.agg(F.min("seq")).first()[0]
         if first_new is None:
             return
+        log = _layered(spark, log_t, REQUEST_SCHEMA, upto=version - 1)
+        applied_up_to = log.agg(F.max("seq")).first()[0]
         if applied_up_to is None or first_new > applied_up_to:
+            registry = versioned.read_latest(spark, entries_t, ENTRY_SCHEMA, below=version)
             registry, fresh = registry_upsert(registry, batch)
-            outcomes = outcomes.unionByName(fresh)
+            versioned.write_version(fresh, f"{outcomes_t}/delta", version)
         else:
             initial = versioned.read_latest(spark, entries_t, ENTRY_SCHEMA, below=1)
             registry, outcomes = registry_upsert(initial, log.unionByName(batch))
+            versioned.write_version(outcomes, f"{outcomes_t}/base", version)
         versioned.write_version(registry, entries_t, version)
-        versioned.write_version(outcomes, outcomes_t, version)
-        versioned.write_version(log.unionByName(batch), log_t, version)
+        versioned.write_version(batch, f"{log_t}/delta", version)
 
     return apply
 
@@ -73,4 +96,4 @@ def registration_stream_upsert_job(spark: SparkSession, tables_dir: str, state_d
     base = state_dir or job_dir(spark, "registration_stream")
     requests = table_stream(spark, tables_dir, "registration_requests", REQUEST_SCHEMA)
     run_to_end(start_registration_stream(spark, tables.registry_lines(spark, tables_dir), requests, base))
-    return versioned.read_latest(spark, f"{base}/outcomes", OUTCOME_SCHEMA).orderBy("seq")
+    return read_outcomes(spark, base).orderBy("seq")

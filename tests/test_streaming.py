@@ -132,8 +132,8 @@ def test_registration_stream_with_late_requests(spark, scratch, tables):
         deliver(i)
     run()
     whole_registry, whole_outcomes = registry.registry_upsert(registry.registry_entries(lines), requests)
-    got_outcomes = versioned.read_latest(spark, f"{state}/outcomes", registry.OUTCOME_SCHEMA)
-    got_registry = versioned.read_latest(spark, f"{state}/entries", registry.ENTRY_SCHEMA)
+    got_outcomes = registrations.read_outcomes(spark, state)
+    got_registry = registrations.read_registry(spark, state)
 
     def rows(df, cols):
         return sorted(tuple(r) for r in df.select(cols).collect())
