@@ -24,6 +24,7 @@ AGE_BANDS = ("age_fresh", "age_recent", "age_stale", "age_very_stale")
 
 
 def energy_bands(column: str = "energy_class") -> dict[str, Column]:
+    """Energy classes A-B, C-D and E-G, either case; anything else is in no band."""
     c = F.col(column)
     return {
         "energy_ab": c.isin(ENERGY_AB),
@@ -33,16 +34,19 @@ def energy_bands(column: str = "energy_class") -> dict[str, Column]:
 
 
 def energy_unknown(column: str = "energy_class") -> Column:
+    """No energy class given: NULL or empty."""
     c = F.col(column)
     return c.isNull() | (c == F.lit(""))
 
 
 def bedroom_bands(column: str = "bedrooms") -> dict[str, Column]:
+    """1, 2, 3 and 4 or more bedrooms; 0 and NULL are in no band."""
     c = F.col(column)
     return {"bed_1": c == 1, "bed_2": c == 2, "bed_3": c == 3, "bed_4plus": c >= 4}
 
 
 def size_bands(column: str = "area") -> dict[str, Column]:
+    """Living area under 50, 50-80, 80-120 and 120 m² or more (lower bounds included)."""
     c = F.col(column)
     return {
         "size_under_50": c < 50,

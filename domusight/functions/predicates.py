@@ -30,4 +30,5 @@ def is_named(column: str = "agency_name") -> Column:
 
 
 def active_of_type(listings: DataFrame, property_type: str | None) -> DataFrame:
+    """Active advertisements of one property type."""
     return select_property_type(listings, property_type).where(is_active())

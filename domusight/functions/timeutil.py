@@ -36,6 +36,7 @@ def months_before(value, months: int) -> datetime:
 
 
 def days_before(value, days: float) -> datetime:
+    """The instant ``days`` days before ``value``."""
     return as_instant(value) - timedelta(days=days)
 
 
@@ -50,6 +51,7 @@ def utc_day_number(column: str | Column) -> Column:
 
 
 def utc_day_of(value) -> int:
+    """Days since 1970-01-01 of the UTC calendar date of an instant given in Python."""
     t = as_instant(value)
     return (t.date() - datetime(1970, 1, 1).date()).days
 

@@ -23,11 +23,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system Spark uses for it."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
@@ -65,10 +67,12 @@ def latest_version(spark: SparkSession, table: str, below: int | None = None, ma
 
 
 def new_version_path(table: str, number: int) -> str:
+    """A fresh folder for version ``number`` of ``table``."""
     return f"{table.rstrip('/')}/v={number:020d}-{uuid.uuid4().hex}"
 
 
 def write_version(df: DataFrame, table: str, number: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as version ``number`` of ``table`` and return its folder."""
     path = new_version_path(table, number)
     writer = df.write.mode("errorifexists")
     if partition_by:

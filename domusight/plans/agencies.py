@@ -59,6 +59,10 @@ GROUP BY agency_name ORDER BY listings DESC, agency_name
 
 
 def agency_leaderboard_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Every named agency: distinct active listings, communes covered, rounded mean price.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_leaderboard(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -78,6 +82,10 @@ SELECT count(*)::BIGINT AS total_agencies, coalesce(sum(listings), 0)::BIGINT AS
 
 
 def agency_totals_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Number of leaderboard agencies and the sum of their listing counts (0 when none).
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_totals(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -106,6 +114,7 @@ def agency_trend_flags(rows: DataFrame, as_of, days: int, keys: Sequence[str] =
 
 
 def trend_order() -> list[Column]:
+    """Largest gain first, then agency name in binary order."""
     return [F.col("change").desc(), F.col("agency_name").asc_nulls_last()]
 
 
@@ -132,6 +141,10 @@ FROM r GROUP BY agency_name ORDER BY change DESC, agency_name
 
 
 def agency_trends_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", as_of=None) -> DataFrame:
+    """Distinct new listings per named agency: last ``days`` days against the ``days`` before.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_trends(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
@@ -182,6 +195,10 @@ def agency_trends_daily_series(listings: DataFrame, property_type: str | None =
 
 def agency_trends_daily_series_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                                    as_of=None, days: int = 30) -> DataFrame:
+    """``agency_trends`` as of each of the last ``days`` days, in one job.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_trends_daily_series(tables.listing_ads(spark, tables_dir), property_type, as_of, days)
 
 
@@ -216,6 +233,10 @@ WHERE rn <= 5 ORDER BY agency_name, count DESC, commune NULLS LAST
 
 def agency_top_communes_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                             agencies: Sequence[str] | None = None, k: int = 5) -> DataFrame:
+    """Per named agency, its ``k`` communes with most distinct active listings (NULL commune included).
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_top_communes(tables.listing_ads(spark, tables_dir), property_type, agencies, k)
 
 
@@ -232,6 +253,10 @@ AGENCY_COMMUNES_SQL = AGENCY_TOP_COMMUNES_SQL.replace("rn <= 5", "rn <= 10")
 
 def agency_communes_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                         agency: str | None = None, k: int = 10) -> DataFrame:
+    """An agency's footprint: its ``k`` communes with most distinct active listings; every agency when None.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_communes(tables.listing_ads(spark, tables_dir), property_type, agency, k)
 
 
@@ -289,6 +314,10 @@ def agency_compare(listings: DataFrame, names: str | Sequence[str] | None = None
 
 def agency_compare_job(spark: SparkSession, tables_dir: str, names: str | Sequence[str] | None = None,
                        property_type: str = "apartment") -> DataFrame:
+    """Statistics of requested agencies side by side, in request order, with their top communes.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_compare(tables.listing_ads(spark, tables_dir), names, property_type)
 
 
@@ -318,6 +347,10 @@ FROM a JOIN t USING (commune_clean)
 
 
 def agency_commune_share_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Each named agency's share of the distinct active listings of a commune.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_commune_share(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -341,6 +374,10 @@ GROUP BY agency_name, month ORDER BY agency_name, month
 
 def agency_monthly_inventory_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                                  as_of=None) -> DataFrame:
+    """Distinct new listings per named agency and calendar month of the last twelve months.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_monthly_inventory(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 

@@ -28,15 +28,18 @@ def _estimate(column: str) -> F.Column:
 
 
 def approx_portal_distribution(listings: DataFrame, property_type: str | None = "apartment") -> DataFrame:
+    """Estimated distinct active listings per portal (exact set of portals, NULL included)."""
     counts = active_of_type(listings, property_type).groupBy("site").agg(_estimate(FP).alias("count_estimate"))
     return counts.orderBy(F.col("count_estimate").desc(), F.col("site").asc_nulls_last())
 
 
 def approx_portal_distribution_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Estimated distinct active listings per portal; reads ``listing_ads`` from ``tables_dir``."""
     return approx_portal_distribution(tables.listing_ads(spark, tables_dir), property_type)
 
 
 def approx_top_agencies(listings: DataFrame, property_type: str | None = "apartment", k: int = 10) -> DataFrame:
+    """The ``k`` agencies with the highest estimated distinct active listings (the empty name is an agency)."""
     counts = (
         active_of_type(listings, property_type).where(F.col("agency_name").isNotNull())
         .groupBy("agency_name").agg(_estimate(FP).alias("count_estimate"))
@@ -45,10 +48,12 @@ def approx_top_agencies(listings: DataFrame, property_type: str | None = "apartm
 
 
 def approx_top_agencies_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", k: int = 10) -> DataFrame:
+    """Estimated top agencies; reads ``listing_ads`` from ``tables_dir``."""
     return approx_top_agencies(tables.listing_ads(spark, tables_dir), property_type, k)
 
 
 def approx_commune_median_price(listings: DataFrame, property_type: str | None = "apartment") -> DataFrame:
+    """Per commune: exact number of priced active ads and an approximate median price per m² (a real value)."""
     rows = active_of_type(listings, property_type).where(
         F.col("commune_clean").isNotNull() & F.col("price_per_sqm").isNotNull())
     return rows.groupBy(F.col("commune_clean").alias("commune")).agg(
@@ -58,15 +63,18 @@ def approx_commune_median_price(listings: DataFrame, property_type: str | None =
 
 
 def approx_commune_median_price_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Approximate commune medians; reads ``listing_ads`` from ``tables_dir``."""
     return approx_commune_median_price(tables.listing_ads(spark, tables_dir), property_type)
 
 
 def approx_monthly_inventory(listings: DataFrame, property_type: str | None = "apartment", as_of=None,
                              months: int = 12) -> DataFrame:
+    """Estimated distinct new listings per calendar month of the last twelve months (exact set of months)."""
     rows = recent_rows(select_property_type(listings, property_type), as_of, months)
     return rows.groupBy("month").agg(_estimate(FP).alias("new_listings_estimate")).orderBy("month")
 
 
 def approx_monthly_inventory_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                                  as_of=None) -> DataFrame:
+    """Estimated monthly inventory; reads ``listing_ads`` from ``tables_dir``."""
     return approx_monthly_inventory(tables.listing_ads(spark, tables_dir), property_type, as_of)

@@ -64,6 +64,10 @@ GROUP BY commune_clean
 
 def commune_profile_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                         commune: str | None = None, as_of=None) -> DataFrame:
+    """Active advertisements (rows, not listings) per bedroom, size, age and energy band.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_profile(tables.listing_ads(spark, tables_dir), property_type, commune, as_of)
 
 
@@ -91,6 +95,10 @@ ORDER BY commune, count DESC, agency_name NULLS LAST
 
 def commune_top_agencies_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                              commune: str | None = None, k: int = 5) -> DataFrame:
+    """Per commune, the agencies with most active advertisements; NULL and '' are agencies too.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_top_agencies(tables.listing_ads(spark, tables_dir), property_type, commune, k)
 
 
@@ -113,6 +121,10 @@ ORDER BY commune, count DESC, site NULLS LAST
 
 def commune_portals_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                         commune: str | None = None) -> DataFrame:
+    """Distinct active listings per portal within each commune.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_portals(tables.listing_ads(spark, tables_dir), property_type, commune)
 
 
@@ -167,6 +179,10 @@ ORDER BY commune, coalesce(price, 0), listing_fingerprint NULLS LAST
 
 def commune_listings_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                          commune: str | None = None, site: str | None = None, k: int = 100) -> DataFrame:
+    """Cheapest active advertisement of each listing, then the ``k`` cheapest listings per commune.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_listings(tables.listing_ads(spark, tables_dir), property_type, commune, site, k)
 
 
@@ -194,6 +210,10 @@ GROUP BY commune_clean, month ORDER BY commune, month
 
 def commune_monthly_inventory_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                                   as_of=None) -> DataFrame:
+    """Distinct new listings per commune and calendar month of the last twelve months.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_monthly_inventory(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
@@ -222,6 +242,10 @@ GROUP BY commune_clean
 
 
 def energy_distribution_by_commune_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Distinct active listings per energy band within each commune.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return energy_distribution_by_commune(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -246,6 +270,10 @@ GROUP BY commune_clean
 
 
 def commune_price_quantiles_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Exact quartiles of stored price per m² over active advertisements per commune.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_price_quantiles(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -286,6 +314,10 @@ GROUP BY commune_clean
 
 
 def house_apartment_commune_compare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apartments and houses side by side per commune: distinct listings and median price per m².
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return house_apartment_commune_compare(tables.listing_ads(spark, tables_dir))
 
 
@@ -339,6 +371,10 @@ FROM p FULL OUTER JOIN d ON p.property_type = d.property_type AND p.commune = d.
 
 
 def commune_stats_reconciliation_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Published against listing-derived statistics per (property type, commune).
+
+    Reads ``listing_ads`` and ``commune_stats`` from ``tables_dir``.
+    """
     return commune_stats_reconciliation(tables.commune_stats(spark, tables_dir), tables.listing_ads(spark, tables_dir), as_of)
 
 
@@ -367,6 +403,10 @@ GROUP BY commune_clean, month ORDER BY commune, month
 
 def commune_monthly_price_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment",
                               as_of=None) -> DataFrame:
+    """Exact median asking price per m² of active ads per commune and month of publication.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_monthly_price(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
@@ -399,4 +439,8 @@ FROM d GROUP BY property_type, commune
 
 
 def days_on_market_by_commune_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """How long current active ads have been on the market, per property type and commune.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return days_on_market_by_commune(tables.listing_ads(spark, tables_dir), as_of)

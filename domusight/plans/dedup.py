@@ -47,6 +47,10 @@ FROM b JOIN n USING (property_type, listing_fingerprint) WHERE rn = 1
 
 
 def canonical_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One canonical active advertisement per (property type, fingerprint).
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return canonical_listings(tables.listing_ads(spark, tables_dir))
 
 
@@ -93,6 +97,10 @@ ORDER BY site_a, site_b
 
 
 def cross_portal_overlap_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Distinct active listings carried by both portals of each pair of portals.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return cross_portal_overlap(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -113,6 +121,10 @@ GROUP BY n_portals ORDER BY n_portals
 
 
 def listing_portal_spread_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """How many active listings are carried by 0, 1, 2, ... portals.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return listing_portal_spread(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -135,6 +147,10 @@ def listing_identity_clusters(listings: DataFrame) -> DataFrame:
 
 
 def listing_identity_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advertisements that are one property through chains of shared fingerprints or urls.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return listing_identity_clusters(tables.listing_ads(spark, tables_dir))
 
 
@@ -149,4 +165,8 @@ def agency_network_components(listings: DataFrame) -> DataFrame:
 
 
 def agency_network_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agencies connected by co-listing the same properties, directly or through others.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return agency_network_components(tables.listing_ads(spark, tables_dir))

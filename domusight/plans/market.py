@@ -81,6 +81,10 @@ GROUP BY commune_clean
 
 
 def commune_stats_build_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", as_of=None) -> DataFrame:
+    """Per commune: distinct active listings, median price per m², median days on market.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return commune_stats_build(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
@@ -105,6 +109,10 @@ ORDER BY commune NULLS LAST
 
 
 def communes_overview_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Every statistics row of one type, by commune in binary order.
+
+    Reads ``commune_stats`` from ``tables_dir``.
+    """
     return communes_overview(tables.commune_stats(spark, tables_dir), property_type)
 
 
@@ -132,6 +140,10 @@ FROM commune_stats WHERE property_type = 'apartment'
 
 
 def country_kpis_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """One row: summed listings, commune count and unweighted means of the commune medians.
+
+    Reads ``commune_stats`` from ``tables_dir``.
+    """
     return country_kpis(tables.commune_stats(spark, tables_dir), property_type)
 
 
@@ -151,6 +163,10 @@ FROM s
 
 
 def country_kpis_from_listings_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", as_of=None) -> DataFrame:
+    """The headline figures over listing-derived commune statistics.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return country_kpis_from_listings(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
@@ -170,6 +186,10 @@ ORDER BY median_price_per_sqm DESC NULLS FIRST, commune NULLS LAST LIMIT 5
 
 
 def most_expensive_communes_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", k: int = 5) -> DataFrame:
+    """Highest medians first; a NULL median counts as the largest.
+
+    Reads ``commune_stats`` from ``tables_dir``.
+    """
     return most_expensive_communes(tables.commune_stats(spark, tables_dir), property_type, k)
 
 
@@ -189,6 +209,10 @@ ORDER BY median_price_per_sqm ASC NULLS LAST, commune NULLS LAST LIMIT 5
 
 
 def cheapest_communes_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", k: int = 5) -> DataFrame:
+    """Lowest medians first; NULL medians only fill up the list.
+
+    Reads ``commune_stats`` from ``tables_dir``.
+    """
     return cheapest_communes(tables.commune_stats(spark, tables_dir), property_type, k)
 
 
@@ -205,6 +229,7 @@ def _agency_counts(active: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def agency_order() -> list[Column]:
+    """Most listings first, then agency name in binary order, NULL last."""
     return [F.col("count").desc(), F.col("agency_name").asc_nulls_last()]
 
 
@@ -223,10 +248,15 @@ GROUP BY agency_name ORDER BY count DESC, agency_name NULLS LAST LIMIT 10
 
 
 def top_agencies_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", k: int = 10) -> DataFrame:
+    """Agencies with most distinct active listings; the empty name is a group, NULL is not.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return top_agencies(tables.listing_ads(spark, tables_dir), property_type, k)
 
 
 def site_order() -> list[Column]:
+    """Most listings first, then portal name in binary order, NULL last."""
     return [F.col("count").desc(), F.col("site").asc_nulls_last()]
 
 
@@ -244,6 +274,10 @@ GROUP BY site ORDER BY count DESC, site NULLS LAST
 
 
 def portal_distribution_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """Distinct active listings per portal; a listing on several portals counts in each.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return portal_distribution(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -285,6 +319,10 @@ FROM f
 
 
 def energy_distribution_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """One row: distinct active listings in energy bands A-B, C-D, E-G and unknown.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return energy_distribution(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -308,6 +346,10 @@ FROM f
 
 
 def bedroom_distribution_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment") -> DataFrame:
+    """One row: distinct active listings with 1, 2, 3 and 4+ bedrooms.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return bedroom_distribution(tables.listing_ads(spark, tables_dir), property_type)
 
 
@@ -333,6 +375,10 @@ GROUP BY month ORDER BY month
 
 
 def monthly_inventory_job(spark: SparkSession, tables_dir: str, property_type: str = "apartment", as_of=None) -> DataFrame:
+    """Distinct new listings per calendar month of ``created_at``; empty months are omitted.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return monthly_inventory(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
@@ -428,6 +474,11 @@ def country_overview(listings: DataFrame, stats: DataFrame, as_of=None, k_agenci
 
 
 def country_overview_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The whole dashboard per property type; reads ``listing_ads`` and ``commune_stats`` from ``tables_dir``."""
+    """Each dashboard section for both property types, nested in one row per type.
+
+    Reads ``listing_ads`` and ``commune_stats`` from ``tables_dir``.
+    """
     return country_overview(tables.listing_ads(spark, tables_dir), tables.commune_stats(spark, tables_dir), as_of)
 
 

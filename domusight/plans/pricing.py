@@ -108,6 +108,10 @@ def price_per_sqm_estimate(listings: DataFrame, min_support: int = 5) -> DataFra
 
 
 def price_per_sqm_estimate_job(spark: SparkSession, tables_dir: str, min_support: int = 5) -> DataFrame:
+    """Fair price per m² of every current active ad, fitted on the same ads.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return price_per_sqm_estimate(tables.listing_ads(spark, tables_dir), min_support)
 
 
@@ -139,4 +143,8 @@ FROM p WHERE old_price > price
 
 
 def listing_price_drops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asking-price cuts between successive delivered versions of each advertisement.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return listing_price_drops(tables.listing_ads(spark, tables_dir))

@@ -44,6 +44,10 @@ GROUP BY ALL_COLUMNS HAVING count(*) >= 2
 
 
 def duplicate_ad_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered more than once, identical in every column, with their number of copies.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return duplicate_ad_rows(tables.listing_ads(spark, tables_dir))
 
 
@@ -74,6 +78,10 @@ WHERE rn > 1 AND (old_status IS DISTINCT FROM new_status OR old_price IS DISTINC
 
 
 def listing_version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status or price changes between successive delivered versions of each advertisement.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return listing_version_changes(tables.listing_ads(spark, tables_dir))
 
 
@@ -146,6 +154,10 @@ SELECT rule, rows::BIGINT AS rows FROM (
 
 
 def listing_quality_audit_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Rows breaking each rule the reports depend on; every rule is reported, 0 included.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return listing_quality_audit(tables.listing_ads(spark, tables_dir), as_of)
 
 
@@ -163,10 +175,12 @@ def name_variants(listings: DataFrame, column: str) -> DataFrame:
 
 
 def agency_name_variants(listings: DataFrame) -> DataFrame:
+    """Agency names written several ways, for review or merging."""
     return name_variants(listings, "agency_name")
 
 
 def commune_name_variants(listings: DataFrame) -> DataFrame:
+    """Commune names written several ways, for review or merging."""
     return name_variants(listings, "commune_clean")
 
 
@@ -184,10 +198,12 @@ COMMUNE_NAME_VARIANTS_SQL = _NAME_VARIANTS_SQL.replace("COLUMN", "commune_clean"
 
 
 def agency_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agency spelling variants; reads ``listing_ads`` from ``tables_dir``."""
     return agency_name_variants(tables.listing_ads(spark, tables_dir))
 
 
 def commune_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commune spelling variants; reads ``listing_ads`` from ``tables_dir``."""
     return commune_name_variants(tables.listing_ads(spark, tables_dir))
 
 
@@ -219,4 +235,8 @@ FROM c WHERE rn = 1 AND status = 'active' AND ingested_at < TIMESTAMPTZ '2024-01
 
 
 def stale_active_listings_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Advertisements still active in their latest version but not delivered again for ``days`` days.
+
+    Reads ``listing_ads`` from ``tables_dir``.
+    """
     return stale_active_listings(tables.listing_ads(spark, tables_dir), as_of, days)

@@ -160,6 +160,10 @@ FROM s
 
 
 def validate_registrations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strip ids and keys, resolve default names, and flag the first problem of each request.
+
+    Reads ``registration_requests`` from ``tables_dir``.
+    """
     return validate_registrations(tables.registration_requests(spark, tables_dir))
 
 
@@ -182,6 +186,10 @@ SELECT (greatest(coalesce(max(ip_suffix), 1), 1) + 1)::BIGINT AS next_suffix FRO
 
 
 def registry_next_suffix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the next free address suffix; gaps below the maximum are not reused.
+
+    Reads ``registry_lines`` from ``tables_dir``.
+    """
     return registry_next_suffix(registry_entries(tables.registry_lines(spark, tables_dir)))
 
 
@@ -275,6 +283,10 @@ def registry_changes(entries: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def registry_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machines a batch added or updated, with their final values.
+
+    Reads ``registry_lines`` and ``registration_requests`` from ``tables_dir``.
+    """
     entries = registry_entries(tables.registry_lines(spark, tables_dir))
     return registry_changes(entries, tables.registration_requests(spark, tables_dir))
 
@@ -316,6 +328,10 @@ def registry_text_export(spark: SparkSession, lines: DataFrame, path: str) -> Da
 
 
 def registry_text_export_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the entries of ``lines`` as text at ``path`` (a new location) and return the lines.
+
+    Reads ``registry_lines`` from ``tables_dir``.
+    """
     target = path or f"{job_dir(spark, 'registry_text')}/clients"
     registry_text_export(spark, tables.registry_lines(spark, tables_dir), target)
     from domusight.sources.registry_text import read_registry_text
@@ -352,6 +368,10 @@ FROM e WHERE NOT is_legacy GROUP BY machine_id HAVING count(*) >= 2
 
 
 def registry_duplicate_machines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine ids on several current-layout entries, with their suffixes in line order.
+
+    Reads ``registry_lines`` from ``tables_dir``.
+    """
     return registry_duplicate_machines(registry_entries(tables.registry_lines(spark, tables_dir)))
 
 
@@ -375,4 +395,8 @@ FROM e WHERE ip_suffix IS NOT NULL GROUP BY ip_suffix HAVING count(*) >= 2
 
 
 def registry_suffix_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integer suffixes held by several entries (either layout): two clients, one address.
+
+    Reads ``registry_lines`` from ``tables_dir``.
+    """
     return registry_suffix_conflicts(registry_entries(tables.registry_lines(spark, tables_dir)))

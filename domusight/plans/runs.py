@@ -116,6 +116,10 @@ def recent_runs(runs: DataFrame, as_of=None, hours: float = 24.0, limit: int = 1
 
 
 def recent_runs_job(spark: SparkSession, tables_dir: str, as_of=None, hours: float = 24.0, limit: int = 100) -> DataFrame:
+    """The latest ``limit`` runs started within ``hours`` before ``as_of``, newest first, times as ISO text.
+
+    Reads ``run_docs`` from ``tables_dir``.
+    """
     return recent_runs(run_log_ingest(tables.run_docs(spark, tables_dir)), as_of, hours, limit)
 
 
@@ -128,6 +132,10 @@ def run_durations(runs: DataFrame) -> DataFrame:
 
 
 def run_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from start to finish of each run that has both (negative values kept).
+
+    Reads ``run_docs`` from ``tables_dir``.
+    """
     return run_durations(run_log_ingest(tables.run_docs(spark, tables_dir)))
 
 
@@ -142,6 +150,10 @@ def runs_per_hour(runs: DataFrame) -> DataFrame:
 
 
 def runs_per_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of runs started in each UTC clock hour that has any.
+
+    Reads ``run_docs`` from ``tables_dir``.
+    """
     return runs_per_hour(run_log_ingest(tables.run_docs(spark, tables_dir)))
 
 
@@ -205,6 +217,10 @@ def run_error_summary(runs: DataFrame) -> DataFrame:
 
 
 def run_error_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurring scraping errors per portal: how many runs hit each error pattern.
+
+    Reads ``run_docs`` from ``tables_dir``.
+    """
     return run_error_summary(run_log_ingest(tables.run_docs(spark, tables_dir)))
 
 

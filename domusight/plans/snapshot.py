@@ -67,6 +67,7 @@ def refresh_market_snapshot(spark: SparkSession, listings: DataFrame, root: str,
 
 
 def read_snapshot_listings(spark: SparkSession, version_path: str) -> DataFrame:
+    """The listings of one stored snapshot version, with the listing schema."""
     return spark.read.schema(LISTING_SCHEMA).parquet(f"{version_path}/listings").select(*LISTING_COLUMNS)
 
 

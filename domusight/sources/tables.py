@@ -15,14 +15,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def listing_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered advertisements, one row per delivery."""
     return read_table(spark, tables_dir, "listing_ads")
 
 
 def commune_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published commune statistics per property type."""
     return read_table(spark, tables_dir, "commune_stats")
 
 
 def run_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported run-log lines."""
     return read_table(spark, tables_dir, "run_docs")
 
 
@@ -35,4 +38,5 @@ def registry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registration_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration requests in arrival order."""
     return read_table(spark, tables_dir, "registration_requests")

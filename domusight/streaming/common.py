@@ -68,6 +68,7 @@ def version_writer(table: str, partition_by: list[str] | None = None) -> Callabl
 
 
 def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query to finish (for ``availableNow`` triggers) and raise its failure."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:

@@ -100,18 +100,21 @@ TREND_SCHEMA = T.StructType([T.StructField("property_type", T.StringType()),
 
 
 def monthly_inventory_stream_job(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Stream ``listing_ads`` of ``tables_dir`` into live monthly inventory per type; return the final counts."""
     base = state_dir or job_dir(spark, "monthly_inventory_stream")
     out = run_aggregate(spark, monthly_inventory_counts(feed_of_tables(spark, tables_dir), as_of), base, MONTHLY_SCHEMA)
     return out.orderBy("property_type", "month")
 
 
 def portal_distribution_stream_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream ``listing_ads`` of ``tables_dir`` into live portal counts per type; return the final counts."""
     base = state_dir or job_dir(spark, "portal_distribution_stream")
     out = run_aggregate(spark, portal_counts(feed_of_tables(spark, tables_dir)), base, PORTAL_SCHEMA)
     return out.orderBy("property_type", F.col("count").desc(), F.col("site").asc_nulls_last())
 
 
 def agency_trends_stream_job(spark: SparkSession, tables_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Stream ``listing_ads`` of ``tables_dir`` into the live agency trend per type; return the final trend."""
     base = state_dir or job_dir(spark, "agency_trends_stream")
     out = run_aggregate(spark, agency_trend_counts(feed_of_tables(spark, tables_dir), as_of), base, TREND_SCHEMA)
     return out.orderBy("property_type", F.col("change").desc(), F.col("agency_name").asc_nulls_last())

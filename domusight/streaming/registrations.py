@@ -93,6 +93,8 @@ def request_stream(spark: SparkSession, folder: str, pattern: str | None = None,
 
 
 def registration_stream_upsert_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream ``registration_requests`` of ``tables_dir`` into the registry parsed from ``registry_lines``;
+    return one outcome per request."""
     base = state_dir or job_dir(spark, "registration_stream")
     requests = table_stream(spark, tables_dir, "registration_requests", REQUEST_SCHEMA)
     run_to_end(start_registration_stream(spark, tables.registry_lines(spark, tables_dir), requests, base))

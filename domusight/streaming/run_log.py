@@ -64,11 +64,13 @@ def run_log_sink(table_dir: str, compact_every: int = COMPACT_EVERY):
 def ingest_run_log_stream(spark: SparkSession, folder: str, table_dir: str, checkpoint: str,
                           pattern: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True, compact_every: int = COMPACT_EVERY):
+    """Start streaming run-log files in ``folder`` into the runs table and quarantine under ``table_dir``."""
     source = file_stream(spark, folder, RUN_DOCS_SCHEMA, pattern, max_files_per_trigger)
     return start(source, checkpoint, run_log_sink(table_dir, compact_every), available_now=available_now)
 
 
 def run_log_stream_ingest_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream ``run_docs`` of ``tables_dir`` into the typed runs table until caught up; return the table."""
     base = state_dir or job_dir(spark, "run_log_stream")
     source = table_stream(spark, tables_dir, "run_docs", RUN_DOCS_SCHEMA)
     run_to_end(start(source, f"{base}/checkpoint", run_log_sink(base)))
