@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from domusight.session import materialize
+
 
 def consecutive_index(df: DataFrame, order: Sequence[Column], name: str, start: Column | int = 1,
                       buckets: int | None = None) -> DataFrame:
@@ -21,7 +23,8 @@ def consecutive_index(df: DataFrame, order: Sequence[Column], name: str, start:
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Each range partition is one slice; once sorted inside the partition, the low
     # 33 bits of monotonically_increasing_id are the row's position in the slice.
-    numbered = (
+    # Materialized once: the positions and the slice sizes must see the same slices.
+    numbered = materialize(
         df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_slice").cast("bigint"), 33) + 1)

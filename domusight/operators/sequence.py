@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from domusight.session import materialize
+
 
 def _same_key(left: Sequence[Column], right: Sequence[Column]) -> Column:
     cond = F.lit(True)
@@ -33,7 +35,8 @@ def with_previous(df: DataFrame, key: Sequence[str], order: str, carry: Sequence
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k) for k in key] + [F.col(order)]
-    sliced = df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id())
+    # Materialized once: the lag and the slice tails must see the same slices.
+    sliced = materialize(df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id()))
     within = Window.partitionBy("_slice").orderBy(*sort)
     moved = [*key, order, *carry]
     local = sliced.select(
@@ -76,8 +79,9 @@ def running_sum(df: DataFrame, group: Sequence[str], order: str, value: str, nam
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)).withColumn(
-        "_slice", F.spark_partition_id())
+    # Materialized once: the local sums and the slice totals must see the same slices.
+    sliced = materialize(df.repartitionByRange(n, *[F.col(g) for g in group], F.col(order)).withColumn(
+        "_slice", F.spark_partition_id()))
     local = sliced.withColumn("_local", F.sum(value).over(
         Window.partitionBy("_slice", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     pieces = sliced.groupBy("_slice", *group).agg(F.sum(value).alias("_piece"))

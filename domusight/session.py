@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -42,3 +42,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/domusight/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    For intermediates that a plan reads twice and that must be the very same
+    rows both times: range slices are cut from a sample, and a recomputation
+    (another branch of the plan, or a retry after a lost executor) could fetch
+    shuffle blocks in another order and cut them differently.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
