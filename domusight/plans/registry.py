@@ -298,7 +298,7 @@ def apply_registrations(spark: SparkSession, entries: DataFrame, requests: DataF
     registry_path = versioned.write_version(registry, f"{table_dir}/entries", version)
     stored = spark.read.schema(ENTRY_SCHEMA).parquet(registry_path)
     text_path = versioned.new_version_path(f"{table_dir}/text", version)
-    write_registry_text(registry_text_lines(stored), text_path)
+    write_registry(stored, text_path)
     outcomes_path = versioned.write_version(outcomes, f"{table_dir}/outcomes", version)
     return registry_path, text_path, outcomes_path
 
@@ -320,6 +320,11 @@ def registry_text_lines(entries: DataFrame) -> DataFrame:
                              [F.col("_order")], "line_no").select("line_no", "line")
 
 
+def write_registry(entries: DataFrame, path: str) -> None:
+    """Write registry entries as registry text at a new ``path`` (comments and short lines are not kept)."""
+    write_registry_text(registry_text_lines(entries), path)
+
+
 def registry_text_export(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write the entries of ``lines`` as text at ``path`` (a new location) and return the lines."""
     out = registry_text_lines(registry_entries(lines))

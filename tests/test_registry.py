@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from domusight.plans import registry as reg
-from domusight.sources.registry_text import read_registry_text, write_registry_text
+from domusight.sources.registry_text import read_registry_text
 from tests import registry_model as model
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -102,7 +102,7 @@ def test_text_export_round_trip(spark, tables, scratch):
     d = os.path.join(data_root(), tables)
     entries = reg.registry_entries(_lines(spark, d))
     path = os.path.join(scratch, "clients")
-    write_registry_text(reg.registry_text_lines(entries), path)
+    reg.write_registry(entries, path)
     again = reg.registry_entries(read_registry_text(spark, path))
     cols = [c for c in reg.ENTRY_COLUMNS if c != "line_no"]
     def ordered(df):
