@@ -21,6 +21,7 @@ from domusight.functions.predicates import (
 from domusight.functions.timeutil import months_before, utc_day_number, utc_day_of, utc_month
 from domusight.operators.quantiles import exact_quantiles
 from domusight.operators.ranking import ordered_array, top_k, top_k_per_group
+from domusight.session import materialize
 from domusight.sources import tables
 
 FP = "listing_fingerprint"
@@ -403,40 +404,79 @@ def _nest(df: DataFrame, fields: list[str], name: str) -> DataFrame:
     return ordered_array(df, ["property_type"], ["_pos"], fields, name)
 
 
+def _section_counts(typed: DataFrame, as_of) -> DataFrame:
+    """Distinct fingerprints per (property type, section, key) for the dashboard sections.
+
+    Each row is tagged with the (section, key) pairs it counts in: its agency
+    and portal when active, its creation month when recent, and each band it
+    touches when active.  A band's count is the number of fingerprints with a
+    row in it, which is what the band reports count.  At most five tags per row.
+    """
+    active = is_active()
+    recent = F.col("created_at") >= F.lit(months_before(as_of, 12))
+    tags = [
+        F.when(active & F.col("agency_name").isNotNull(),
+               F.struct(F.lit("agency").alias("s"), F.col("agency_name").alias("k"))),
+        F.when(active, F.struct(F.lit("portal").alias("s"), F.col("site").alias("k"))),
+        F.when(recent, F.struct(F.lit("month").alias("s"), utc_month("created_at").alias("k"))),
+        *[F.when(active & F.coalesce(cond, F.lit(False)), F.struct(F.lit("band").alias("s"), F.lit(name).alias("k")))
+          for name, cond in {**_energy_band_columns(), **bedroom_bands()}.items()],
+    ]
+    tagged = typed.select(
+        "property_type", FP,
+        F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_t"),
+    )
+    return tagged.groupBy("property_type", F.col("_t.s").alias("_section"), F.col("_t.k").alias("_key")).agg(
+        F.count_distinct(FP).alias("_n"))
+
+
 def country_overview(listings: DataFrame, stats: DataFrame, as_of=None, k_agencies: int = 10, k_tiers: int = 5) -> DataFrame:
     """Each dashboard section for both property types, nested in one row per type.
 
-    Every section is computed once for both types, grouped by ``property_type``,
-    so the listings are scanned once per section rather than once per type.  The
-    nested arrays hold bounded or aggregated rows only.
+    Both types are computed together, and the listing sections share one scan
+    and one distinct count (``_section_counts``).  The nested arrays hold
+    bounded or aggregated rows only.
     """
     spark = listings.sparkSession
     types = spark.createDataFrame([(t,) for t in PROPERTY_TYPES], "property_type string")
     typed = listings.where(F.col("property_type").isin(*PROPERTY_TYPES))
-    active = typed.where(is_active())
     stats = stats.where(F.col("property_type").isin(*PROPERTY_TYPES))
 
     kpis = stats.groupBy("property_type").agg(*_kpi_aggregates()).select(
         "property_type",
         F.struct("total_listings", "avg_price_per_sqm", "total_communes", "avg_days_on_market").alias("kpis"),
     )
-    agencies = top_k_per_group(_agency_counts(active, ["property_type"]), ["property_type"], agency_order(), k_agencies, "_pos")
-    portals = _numbered(active.groupBy("property_type", "site").agg(F.count_distinct(FP).alias("count")), site_order())
     expensive = top_k_per_group(
         stats, ["property_type"],
         [F.col("median_price_per_sqm").desc_nulls_first(), F.col("commune").asc_nulls_last()], k_tiers, "_pos")
     cheapest = top_k_per_group(
         stats, ["property_type"],
         [F.col("median_price_per_sqm").asc_nulls_last(), F.col("commune").asc_nulls_last()], k_tiers, "_pos")
-    # Energy and bedroom bands share one pass: flags per fingerprint, then counts.
-    bands = _band_flags(active, ["property_type"], {**_energy_band_columns(), **bedroom_bands()}).select(
+
+    # Agencies, portals, months and bands are all "distinct fingerprints per
+    # (type, section, key)", so one scan and one distinct count serve them all.
+    # The counts are small (agencies, portals, months, bands) and read four
+    # times, so they are computed once.
+    counts = materialize(_section_counts(typed, as_of))
+
+    def section(name: str, key: str, value: str) -> DataFrame:
+        return counts.where(F.col("_section") == name).select(
+            "property_type", F.col("_key").alias(key), F.col("_n").alias(value))
+
+    agencies = top_k_per_group(section("agency", "agency_name", "count"), ["property_type"], agency_order(),
+                               k_agencies, "_pos")
+    portals = _numbered(section("portal", "site", "count"), site_order())
+    months = _numbered(section("month", "month", "new_listings"), [F.col("month").asc()])
+    band_names = [*_energy_band_columns(), *bedroom_bands()]
+    bands = section("band", "_band", "_n").groupBy("property_type").agg(
+        *[F.max(F.when(F.col("_band") == b, F.col("_n"))).alias(b) for b in band_names]
+    ).select(
         "property_type",
-        F.struct("energy_ab", "energy_cd", "energy_efg", "energy_unknown").alias("energy"),
-        F.struct("bed_1", "bed_2", "bed_3", "bed_4plus").alias("bedrooms"),
+        F.struct(*[F.coalesce(F.col(b), F.lit(0)).cast("bigint").alias(b)
+                   for b in ("energy_ab", "energy_cd", "energy_efg", "energy_unknown")]).alias("energy"),
+        F.struct(*[F.coalesce(F.col(b), F.lit(0)).cast("bigint").alias(b)
+                   for b in ("bed_1", "bed_2", "bed_3", "bed_4plus")]).alias("bedrooms"),
     )
-    months = _numbered(
-        recent_rows(typed, as_of).groupBy("property_type", "month").agg(F.count_distinct(FP).alias("new_listings")),
-        [F.col("month").asc()])
 
     tier_fields = ["commune", "median_price_per_sqm", "active_listings"]
     sections = [
