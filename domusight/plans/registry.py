@@ -405,3 +405,41 @@ def registry_suffix_conflicts_job(spark: SparkSession, tables_dir: str) -> DataF
     Reads ``registry_lines`` from ``tables_dir``.
     """
     return registry_suffix_conflicts(registry_entries(tables.registry_lines(spark, tables_dir)))
+
+
+# Largest host number of the 10.0.0.0/24 client network.
+LAST_HOST_SUFFIX = 254
+
+
+def registry_address_capacity(entries: DataFrame) -> DataFrame:
+    """One row: how much of the client network the registry uses, and entries beyond it.
+
+    Suffixes are allocated without a cap, so an entry above the last host
+    number has an address that does not exist; ``free_suffixes`` counts the
+    host numbers above the highest used one that allocation can still hand out.
+    """
+    suffix = F.col("ip_suffix")
+    return entries.agg(
+        F.count(F.lit(1)).cast("bigint").alias("entries"),
+        F.count_if(suffix.isNotNull()).cast("bigint").alias("integer_suffixes"),
+        F.max(suffix).alias("highest_suffix"),
+        F.count_if(suffix > LAST_HOST_SUFFIX).cast("bigint").alias("beyond_network"),
+        F.count_if(suffix < 1).cast("bigint").alias("below_network"),
+        F.greatest(F.lit(LAST_HOST_SUFFIX) - F.greatest(F.coalesce(F.max(suffix), F.lit(1)), F.lit(1)), F.lit(0))
+        .cast("bigint").alias("free_suffixes"),
+    )
+
+
+REGISTRY_ADDRESS_CAPACITY_SQL = f"""
+WITH e AS ({REGISTRY_INGEST_SQL})
+SELECT count(*)::BIGINT AS entries, count(ip_suffix)::BIGINT AS integer_suffixes, max(ip_suffix) AS highest_suffix,
+       count(*) FILTER (WHERE ip_suffix > 254)::BIGINT AS beyond_network,
+       count(*) FILTER (WHERE ip_suffix < 1)::BIGINT AS below_network,
+       greatest(254 - greatest(coalesce(max(ip_suffix), 1), 1), 0)::BIGINT AS free_suffixes
+FROM e
+"""
+
+
+def registry_address_capacity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address use of the registry parsed from ``registry_lines`` of ``tables_dir``."""
+    return registry_address_capacity(registry_entries(tables.registry_lines(spark, tables_dir)))

@@ -15,6 +15,7 @@ SQL_REPORTS = [
     ("registry_next_suffix", reg.REGISTRY_NEXT_SUFFIX_SQL),
     ("registry_duplicate_machines", reg.REGISTRY_DUPLICATE_MACHINES_SQL),
     ("registry_suffix_conflicts", reg.REGISTRY_SUFFIX_CONFLICTS_SQL),
+    ("registry_address_capacity", reg.REGISTRY_ADDRESS_CAPACITY_SQL),
 ]
 
 
