@@ -21,7 +21,7 @@ from domusight.functions.predicates import (
 from domusight.functions.timeutil import months_before, utc_day_number, utc_day_of, utc_month
 from domusight.operators.quantiles import exact_quantiles
 from domusight.operators.ranking import ordered_array, top_k, top_k_per_group
-from domusight.session import materialize
+from domusight.session import materialize, use_utc
 from domusight.sources import tables
 
 FP = "listing_fingerprint"
@@ -356,6 +356,7 @@ def bedroom_distribution_job(spark: SparkSession, tables_dir: str, property_type
 
 def recent_rows(listings: DataFrame, as_of=None, months: int = 12) -> DataFrame:
     """Rows of any status created at or after the same instant ``months`` earlier, with no upper bound."""
+    use_utc(listings.sparkSession)
     cutoff = months_before(as_of, months)
     return listings.where(F.col("created_at") >= F.lit(cutoff)).withColumn("month", utc_month("created_at"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from domusight.functions.timeutil import as_instant, iso_text
 from domusight.operators import versioned
-from domusight.session import job_dir
+from domusight.session import job_dir, use_utc
 from domusight.sources import tables
 from domusight.sources.run_log import TIME_FIELDS, date_field, field_text, parse_documents, quarantined_lines
 
@@ -26,6 +26,7 @@ RUNS_SCHEMA = T.StructType([
 
 def typed_runs(latest: DataFrame) -> DataFrame:
     """Type the time fields of one chosen line per run."""
+    use_utc(latest.sparkSession)
     v = F.parse_json("document")
     return latest.select("_id", *[date_field(v, f).alias(f) for f in TIME_FIELDS], "exported_at", "document")
 
@@ -97,6 +98,7 @@ def recent_runs(runs: DataFrame, as_of=None, hours: float = 24.0, limit: int = 1
     """The latest ``limit`` runs started within ``hours`` before ``as_of``, newest first, times as ISO text."""
     if limit < 1:
         raise ValueError("limit must be at least 1")
+    use_utc(runs.sparkSession)
     cutoff = as_instant(as_of) - timedelta(hours=hours)
     order = [F.col("run_started_at").desc(), F.col("_id").asc_nulls_last()]
     latest = runs.where(F.col("run_started_at") >= F.lit(cutoff)).orderBy(*order).limit(limit)
@@ -141,6 +143,7 @@ def run_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def runs_per_hour(runs: DataFrame) -> DataFrame:
     """Number of runs started in each UTC clock hour that has any."""
+    use_utc(runs.sparkSession)
     return (
         runs.where(F.col("run_started_at").isNotNull())
         .groupBy(F.date_trunc("hour", "run_started_at").alias("hour"))

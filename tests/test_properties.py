@@ -87,3 +87,14 @@ def test_reports_accept_empty_input(spark, tiny_dir):
     requests = spark.read.parquet(f"{tiny_dir}/registration_requests.parquet").where("false")
     new_registry, outcomes = registry.registry_upsert(registry.registry_entries(lines), requests)
     assert new_registry.count() == 0 and outcomes.count() == 0
+
+
+def test_calendar_reports_ignore_the_session_time_zone(spark, tiny_dir):
+    from tests.oracle import assert_same
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    ads = spark.read.parquet(f"{tiny_dir}/listing_ads.parquet")
+    docs = spark.read.parquet(f"{tiny_dir}/run_docs.parquet")
+    assert_same(market.monthly_inventory(ads), market.MONTHLY_INVENTORY_SQL, tiny_dir, ordered=True)
+    assert_same(runs.runs_per_hour(runs.run_log_ingest(docs)), runs.RUNS_PER_HOUR_SQL, tiny_dir, ordered=True)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
