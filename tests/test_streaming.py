@@ -41,7 +41,8 @@ def test_feed_streams_survive_restart(spark, scratch, tables):
 
     def run_all():
         feed = feeds.listing_feed(spark, glob, pattern="*.parquet", max_files_per_trigger=1)
-        run_to_end(feeds.load_current_ads(spark, feed, f"{state['ads']}/table", f"{state['ads']}/checkpoint"))
+        run_to_end(feeds.load_current_ads(spark, feed, f"{state['ads']}/table", f"{state['ads']}/checkpoint",
+                                          compact_every=2))
         feeds.run_aggregate(spark, feeds.monthly_inventory_counts(feed), state["months"], feeds.MONTHLY_SCHEMA)
         feeds.run_aggregate(spark, feeds.portal_counts(feed), state["portals"], feeds.PORTAL_SCHEMA)
         feeds.run_aggregate(spark, feeds.agency_trend_counts(feed), state["trends"], feeds.TREND_SCHEMA)
