@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusight.functions.predicates import active_of_type, is_named, select_property_type
@@ -211,12 +211,17 @@ def agency_top_communes(listings: DataFrame, property_type: str | None = "apartm
     return _communes_per_agency(rows, k)
 
 
-def _communes_per_agency(rows: DataFrame, k: int) -> DataFrame:
+def _commune_ranks(rows: DataFrame, k: int) -> DataFrame:
+    """Each agency's ``k`` communes with most distinct listings, with their rank ``_pos``."""
     counts = rows.groupBy("agency_name", F.col("commune_clean").alias("commune")).agg(
         F.count_distinct(FP).alias("count")
     )
     order = [F.col("count").desc(), F.col("commune").asc_nulls_last()]
-    return top_k_per_group(counts, ["agency_name"], order, k).orderBy("agency_name", *order)
+    return top_k_per_group(counts, ["agency_name"], order, k, rank="_pos")
+
+
+def _communes_per_agency(rows: DataFrame, k: int) -> DataFrame:
+    return _commune_ranks(rows, k).orderBy("agency_name", "_pos").drop("_pos")
 
 
 AGENCY_TOP_COMMUNES_SQL = """
@@ -291,12 +296,7 @@ def agency_compare(listings: DataFrame, names: str | Sequence[str] | None = None
         _mean_whole("price").alias("avg_price"),
         _mean_whole("price_per_sqm").alias("avg_price_per_sqm"),
     )
-    top = ordered_array(
-        _communes_per_agency(rows, k).withColumn(
-            "_pos", F.row_number().over(Window.partitionBy("agency_name").orderBy(
-                F.col("count").desc(), F.col("commune").asc_nulls_last()))),
-        ["agency_name"], ["_pos"], ["commune", "count"], "top_communes",
-    )
+    top = ordered_array(_commune_ranks(rows, k), ["agency_name"], ["_pos"], ["commune", "count"], "top_communes")
     combined = stats.join(top, "agency_name", "left")
     if names is None:
         # Positions over every agency come from range slices, not one global window.
