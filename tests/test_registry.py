@@ -146,3 +146,11 @@ def test_missing_registry_table_is_an_empty_registry(spark, tiny_dir, scratch):
     outcomes = reg.registry_upsert_job(spark, tables_dir, table_dir=os.path.join(scratch, "reg2"))
     new = outcomes.where("is_new").orderBy("seq").collect()
     assert [r.assigned_ip for r in new] == [f"10.0.0.{i}" for i in range(2, 2 + len(new))]
+
+
+def test_address_capacity_flags_suffixes_outside_the_network(spark):
+    # Made-up registry lines for the test.
+    text = ["a|one|k1|2", "b|two|k2|255", "c|three|k3|0", "legacy|k4|7", "d|four|k5|x"]
+    lines = spark.createDataFrame(list(enumerate(text, start=1)), "line_no bigint, line string")
+    row = reg.registry_address_capacity(reg.registry_entries(lines)).first()
+    assert tuple(row) == (5, 4, 255, 1, 1, 0)
