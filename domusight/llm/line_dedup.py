@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, by winnowing over line hashes.
 
 Lines are hashed, long ones sentence by sentence, so that a passage pasted into a
-paragraph is found too.  A window is the shortest run of lines with ``min_words`` words.
+paragraph is found too.  A window is the shortest run of lines with ``min_words`` words, counted by spaces.
 Each window selects its smallest line hash (winnowing): two texts that share a
 window select the same line there, so a repeated passage always shares a selected
 line.  Selected lines that occur once end the search for their windows; the others are
@@ -49,7 +49,8 @@ class _Lines:
 
     def __init__(self, text: str | None, min_words: int) -> None:
         self.texts = split_lines(text or "")
-        words = np.array([len(line.split()) for line in self.texts], np.int64)
+        self.bare = [line.strip() for line in self.texts]
+        words = np.array([line.count(" ") + 1 if line else 0 for line in self.bare], np.int64)
         self.at = np.flatnonzero(words)
         total = np.concatenate([[0], np.cumsum(words[self.at])])
         ends = np.searchsorted(total, total[:-1] + min_words)
@@ -81,7 +82,7 @@ def _winnow(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             for row, text in enumerate(batch.column(2)):
                 lines = _Lines(text.as_py(), min_words)
                 if lines.ends.size:
-                    hashes = np.fromiter((xxhash.xxh64_intdigest(lines.texts[i].strip()) for i in lines.at), np.uint64, lines.at.size)
+                    hashes = np.fromiter((xxhash.xxh64_intdigest(lines.bare[i]) for i in lines.at), np.uint64, lines.at.size)
                     selected = lines.selected(hashes)
                     borders = np.flatnonzero(np.diff(selected, prepend=-1))
                     rows.append(np.full(borders.size, row))

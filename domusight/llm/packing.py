@@ -14,7 +14,6 @@ import os
 from collections.abc import Callable
 
 import numpy as np
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,25 +39,46 @@ def default_vocabulary() -> str:
 
 
 class _Counts(dict):
-    """Token counts of the parts of a text; parts seen before are looked up."""
+    """Token counts of text parts that follow ``before``; parts seen before are looked up."""
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, encoding: tiktoken.Encoding, before: str = "") -> None:
         super().__init__()
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding, self.before = encoding, before
 
     def __missing__(self, part: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        self[part] = count = len(self.encoding.encode_ordinary(part))
+        self[part] = count = len(self.encoding.encode_ordinary(self.before + part))
         return count
 
 
+def load_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file."""
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _counter(vocabulary: str) -> Callable[[], Callable[[bytes | None], int]]:
     def make() -> Callable[[bytes | None], int]:
-        counts, split = _Counts(vocabulary), regex.compile(SPLIT_PATTERN).findall
-        return lambda text: sum(map(counts.__getitem__, split((text or b"").decode("utf-8", "replace"))))
+        encoding = load_encoding(vocabulary)
+        parts, spaced = _Counts(encoding), _Counts(encoding, " ")
+
+        def count(data: bytes | None) -> int:
+            text = (data or b"").decode("utf-8", "replace")
+            # Words split by single spaces and line breaks are tokenized one by one; in
+            # other white space, tokens can reach across it.
+            breaks = text.count("\n")
+            runs = any(pair in text for pair in ("  ", " \n", "\n ", "\n\n"))
+            if runs or len(text.split()) != text.count(" ") + breaks + 1:
+                return len(encoding.encode_ordinary(text))
+            total = breaks * parts["\n"]
+            for line in text.split("\n"):
+                first, *rest = line.split(" ")
+                total += parts[first] + sum(map(spaced.__getitem__, rest))
+            return total
+
+        return count
 
     return make
 

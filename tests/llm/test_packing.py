@@ -1,7 +1,7 @@
+import random
 from itertools import combinations
 
 import pytest
-import tiktoken
 
 from domusight.llm import packing
 from tests.llm.rows import documents, odd_documents, prose
@@ -41,11 +41,13 @@ def test_every_token_has_one_place(spark):
 
 
 def test_token_counts_match_the_tokenizer(spark):
-    counter = packing._Counts(packing.default_vocabulary())
-    texts = {1: prose(1), 2: "it's  a   test\n\n of 12,5% \t", 3: None, 4: "", 5: "é漢字 \U0001f600", 6: " " * 40}
+    encoding = packing.load_encoding(packing.default_vocabulary())
+    pick = random.Random(3)
+    pieces = ["it's", "we'll.", "12,5%", "é漢", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "word", "Next", "!!", "\U0001f600"]
+    texts = {k: "".join(pick.choice(pieces) + pick.choice(["", " ", "\n"]) for _ in range(k % 12)) for k in range(400)}
+    texts |= {1000: prose(1), 1001: None, 1002: " " * 40, 1003: "one two\nthree"}
     found = {r.doc_id: r.n_tokens for r in packing.count_tokens(documents(spark, texts)).collect()}
-    assert isinstance(counter.encoding, tiktoken.Encoding)
-    assert found == {k: len(counter.encoding.encode_ordinary(t or "")) for k, t in texts.items()}
+    assert found == {k: len(encoding.encode_ordinary(t or "")) for k, t in texts.items()}
 
 
 def test_odd_rows(spark):
