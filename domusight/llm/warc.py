@@ -9,6 +9,7 @@ page already has are stored as revisits without it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -96,7 +97,7 @@ def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``page_id``, ``url`` and ``html`` as WARC files in the new folder ``path``.
+    """Write ``page_id``, ``url`` and ``html`` as compressed WARC files in the new folder ``path``.
 
     Of equal payloads the one with the smallest id is stored; null counts as empty.
     Repeated rows with that id, and payloads that only rows without an id have, are all stored.
@@ -106,9 +107,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     first = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copy = F.col("first").isNotNull() & (F.col("page_id").isNull() | (F.col("page_id") > F.col("first")))
     records = pages.join(first, "digest", "left").select("page_id", "url", "payload", F.when(copy, F.col("first")).alias("refers_to"))
-    # The line separator is the end mark of a record, so the text files are plain WARC files.
+    # The line separator is the end mark of a record, so the text files are WARC files.
     (records.mapInArrow(_write, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", _END.decode()).option("maxRecordsPerFile", FILE_RECORDS).text(path))
+     .write.option("compression", "gzip").option("lineSep", _END.decode()).option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
 _PARSED = pa.schema([
@@ -137,7 +138,10 @@ def parse_records(archive: bytes) -> Iterator[dict]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive in batch.column(0):
-            yield pa.RecordBatch.from_pylist(list(parse_records(archive.as_py())), _PARSED)
+            data = archive.as_py()
+            if data[:2] == b"\x1f\x8b":
+                data = gzip.decompress(data)
+            yield pa.RecordBatch.from_pylist(list(parse_records(data)), _PARSED)
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +162,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The pages of all WARC files in a folder, segments joined and chunks decoded.
+    """The pages of all WARC files in a folder, plain or in gzip; segments are joined and chunks decoded.
 
     Returns ``type`` (response or revisit), ``source_id``, ``url``, ``digest``, ``refers_to``,
     ``payload`` (null for revisits) and ``payload_bytes``.  A missing segment, a wrong length
