@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
-    Written as ``max_by`` over a struct of the row, a hash aggregate with a
+    Written as ``max_by`` over a struct of the row: a sort aggregate with a
     map-side partial step, so a hot key is reduced before the shuffle instead of
     landing whole in one window partition.  Rows sharing key and version must be
     equal for the choice to be well defined.

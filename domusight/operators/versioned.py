@@ -45,25 +45,35 @@ def versions(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> list[
     return _versions(spark, table, marker)
 
 
-def _versions(spark: SparkSession, table: str, marker: str) -> list[tuple[int, str]]:
-    fs, p, jvm = _fs(spark, table)
+def _folders(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """All version folders, complete or not, from one listing."""
+    fs, p, _ = _fs(spark, table)
     if not fs.exists(p):
         return []
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("v="):
-            continue
         number = name[2:].split("-", 1)[0]
-        if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+        if status.isDirectory() and name.startswith("v=") and number.isdigit():
             found.append((int(number), status.getPath().toString()))
     return sorted(found)
 
 
+def _versions(spark: SparkSession, table: str, marker: str, after: int = -1) -> list[tuple[int, str]]:
+    return [(n, path) for n, path in _folders(spark, table) if n > after and path_exists(spark, f"{path}/{marker}")]
+
+
+def next_number(spark: SparkSession, *tables: str) -> int:
+    """The first version number above all that the tables have used, so new data never hides behind old."""
+    return 1 + max((n for table in tables for n, _ in _folders(spark, table)), default=0)
+
+
 def latest_version(spark: SparkSession, table: str, below: int | None = None, marker: str = "_SUCCESS") -> str | None:
     """Path of the highest complete version (optionally below a version number)."""
-    found = [path for number, path in _versions(spark, table, marker) if below is None or number < below]
-    return found[-1] if found else None
+    for number, path in reversed(_folders(spark, table)):
+        if (below is None or number < below) and path_exists(spark, f"{path}/{marker}"):
+            return path
+    return None
 
 
 def new_version_path(table: str, number: int) -> str:
@@ -88,11 +98,11 @@ def layered_parts(spark: SparkSession, table: str, upto: int | None = None) -> l
     holds everything up to batch ``n``.  Replays leave equal copies of a number,
     of which one is read.  ``upto`` reads the table as of batch ``upto``.
     """
-    bases = [(n, p) for n, p in versions(spark, f"{table}/base") if upto is None or n <= upto]
-    start, parts = (bases[-1][0], [bases[-1][1]]) if bases else (0, [])
+    base = latest_version(spark, f"{table}/base", None if upto is None else upto + 1)
+    start, parts = (int(base.rsplit("/v=", 1)[1].split("-", 1)[0]), [base]) if base else (0, [])
     picked: dict[int, str] = {}
-    for number, path in versions(spark, f"{table}/delta"):
-        if number > start and (upto is None or number <= upto):
+    for number, path in _versions(spark, f"{table}/delta", "_SUCCESS", start):
+        if upto is None or number <= upto:
             picked[number] = path
     return parts + [picked[n] for n in sorted(picked)]
 

@@ -417,9 +417,9 @@ def days_on_market_by_commune(listings: DataFrame, as_of=None) -> DataFrame:
     ``first_seen`` to ``as_of`` (negative for a future first sighting).  Exact
     quartiles show market liquidity: slow communes have long-lived ads.
     """
-    current = latest_per_key(listings.where(F.col("property_type").isin(*PROPERTY_TYPES)).select(
+    current = latest_per_key(listings.select(
         "ad_id", "ingested_at", "property_type", "status", "commune_clean", "first_seen"), ["ad_id"], "ingested_at")
-    rows = current.where(is_active() & F.col("commune_clean").isNotNull() & F.col("first_seen").isNotNull()).select(
+    rows = current.where(is_active() & F.col("property_type").isin(*PROPERTY_TYPES) & F.col("commune_clean").isNotNull() & F.col("first_seen").isNotNull()).select(
         "property_type", F.col("commune_clean").alias("commune"),
         (F.lit(utc_day_of(as_of)) - utc_day_number("first_seen")).cast("double").alias("days"))
     return exact_quantiles(rows, ["property_type", "commune"], "days", {"p25": 0.25, "p50": 0.5, "p75": 0.75},
@@ -428,10 +428,11 @@ def days_on_market_by_commune(listings: DataFrame, as_of=None) -> DataFrame:
 
 DAYS_ON_MARKET_BY_COMMUNE_SQL = """
 WITH c AS (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY ingested_at DESC) AS rn
-           FROM listing_ads WHERE property_type IN ('apartment', 'house')),
+           FROM listing_ads),
 d AS (SELECT property_type, commune_clean AS commune,
              (DATE '2024-01-31' - CAST(first_seen AT TIME ZONE 'UTC' AS DATE))::DOUBLE AS days
-      FROM c WHERE rn = 1 AND status = 'active' AND commune_clean IS NOT NULL AND first_seen IS NOT NULL)
+      FROM c WHERE rn = 1 AND status = 'active' AND property_type IN ('apartment', 'house')
+        AND commune_clean IS NOT NULL AND first_seen IS NOT NULL)
 SELECT property_type, commune, count(*)::BIGINT AS n, quantile_cont(days, 0.25) AS p25,
        quantile_cont(days, 0.5) AS p50, quantile_cont(days, 0.75) AS p75
 FROM d GROUP BY property_type, commune

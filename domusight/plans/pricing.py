@@ -44,8 +44,8 @@ def _bands(df: DataFrame) -> DataFrame:
 
 def current_active_ads(listings: DataFrame) -> DataFrame:
     """The latest delivered version of every ad, kept when it is active."""
-    latest = latest_per_key(listings.where(F.col("property_type").isin(*PROPERTY_TYPES)), ["ad_id"], "ingested_at")
-    return latest.where(is_active())
+    latest = latest_per_key(listings, ["ad_id"], "ingested_at")
+    return latest.where(is_active() & F.col("property_type").isin(*PROPERTY_TYPES))
 
 
 def _segments(ads: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ ROW_KEY = ["ad_id", "ingested_at"]
 
 def _row_digest(df: DataFrame) -> F.Column:
     """A 64-bit digest of every column, NULLs included, to tell rows apart cheaply."""
-    return F.xxhash64(*[F.col(c) for c in df.columns], F.lit(len(df.columns)))
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
 
 
 def duplicate_ad_rows(listings: DataFrame) -> DataFrame:

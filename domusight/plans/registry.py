@@ -112,7 +112,8 @@ FROM e
 def registry_ingest_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Parse the registry lines, store the entries as a table and read them back."""
     target = table_dir or job_dir(spark, "registry")
-    path = versioned.write_version(registry_entries(tables.registry_lines(spark, tables_dir)), f"{target}/entries", 0)
+    path = versioned.write_version(registry_entries(tables.registry_lines(spark, tables_dir)), f"{target}/entries",
+                                   versioned.next_number(spark, f"{target}/entries"))
     entries = spark.read.schema(ENTRY_SCHEMA).parquet(path)
     return entries.withColumn("total", entries.agg(F.count(F.lit(1))).scalar())
 
@@ -292,8 +293,10 @@ def registry_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_registrations(spark: SparkSession, entries: DataFrame, requests: DataFrame, table_dir: str,
-                        version: int = 1) -> tuple[str, str, str]:
-    """Store the new registry (the old one untouched), its text export and the outcomes."""
+                        version: int | None = None) -> tuple[str, str, str]:
+    """Store the new registry (the old one untouched), its text export and the outcomes as the latest versions."""
+    if version is None:
+        version = versioned.next_number(spark, *(f"{table_dir}/{name}" for name in ("entries", "text", "outcomes")))
     registry, outcomes = registry_upsert(entries, requests)
     registry_path = versioned.write_version(registry, f"{table_dir}/entries", version)
     stored = spark.read.schema(ENTRY_SCHEMA).parquet(registry_path)

@@ -80,8 +80,10 @@ for _f in TIME_FIELDS:
     RUN_LOG_INGEST_SQL = RUN_LOG_INGEST_SQL.replace(f"DATE_OF({_f})", _duck_date(_f))
 
 
-def store_run_log(run_docs: DataFrame, table_dir: str, version: int = 0) -> tuple[str, str]:
-    """Write the typed runs table and the quarantine of unreadable lines as a new version each."""
+def store_run_log(run_docs: DataFrame, table_dir: str, version: int | None = None) -> tuple[str, str]:
+    """Write the typed runs table and the quarantine of unreadable lines as a new latest version each."""
+    if version is None:
+        version = versioned.next_number(run_docs.sparkSession, f"{table_dir}/runs", f"{table_dir}/quarantine")
     runs_path = versioned.write_version(run_log_ingest(run_docs), f"{table_dir}/runs", version)
     quarantine_path = versioned.write_version(quarantined_lines(run_docs), f"{table_dir}/quarantine", version)
     return runs_path, quarantine_path

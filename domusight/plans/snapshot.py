@@ -122,15 +122,17 @@ def compact_current_ads(spark: SparkSession, table: str, number: int) -> str:
     return versioned.write_version(read_current_ads(spark, table, upto=number), f"{table}/base", number)
 
 
-def append_ads_batch(spark: SparkSession, table: str, batch: DataFrame, number: int,
+def append_ads_batch(spark: SparkSession, table: str, batch: DataFrame, number: int | None = None,
                      compact_every: int = COMPACT_EVERY) -> None:
-    """Upsert batch ``number`` into the current-ads table at the cost of the batch, not the table.
+    """Upsert a batch into the current-ads table at the cost of the batch, not the table.
 
-    The batch's latest version per ad is committed as delta ``number``; every
-    ``compact_every`` batches the deltas are folded into a new base.  Writing the
-    same batch number again (a replay after a restart) adds an equal copy that
-    readers ignore, so it changes nothing.
+    The batch's latest version per ad is committed as the next delta (or as delta
+    ``number``); every ``compact_every`` deltas are folded into a new base.  A batch
+    written again after a restart changes nothing, since readers keep the latest
+    version of each ad.  One writer at a time may append to a table.
     """
+    if number is None:
+        number = versioned.next_number(spark, f"{table}/delta", f"{table}/base")
     latest = latest_per_key(batch.select(*LISTING_COLUMNS), ["ad_id"], "ingested_at")
     versioned.write_version(latest, f"{table}/delta", number)
     if compact_every and number % compact_every == 0:
@@ -140,7 +142,7 @@ def append_ads_batch(spark: SparkSession, table: str, batch: DataFrame, number:
 def listing_ads_upsert_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the delivered ads into a current-ads table and read it back."""
     target = table or f"{job_dir(spark, 'current_ads')}/ads"
-    append_ads_batch(spark, target, tables.listing_ads(spark, tables_dir), 1)
+    append_ads_batch(spark, target, tables.listing_ads(spark, tables_dir))
     return read_current_ads(spark, target)
 
 

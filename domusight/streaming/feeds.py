@@ -25,7 +25,7 @@ def current_ads_sink(table: str, compact_every: int = COMPACT_EVERY):
     """foreachBatch sink upserting each micro-batch into the current-ads table (cost of the batch)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_ads_batch(batch.sparkSession, table, batch, batch_id + 1, compact_every)
+        append_ads_batch(batch.sparkSession, table, batch, compact_every=compact_every)
 
     return upsert
 

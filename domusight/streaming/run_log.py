@@ -32,25 +32,26 @@ def read_runs(spark: SparkSession, table_dir: str, upto: int | None = None) -> D
 
 
 def read_quarantine(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """Every unreadable line received, once per delivery."""
+    """Every unreadable line received, each once however often it was delivered."""
     parts = versioned.layered_parts(spark, f"{table_dir}/quarantine", upto)
     if not parts:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(*parts)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(*parts).distinct()
 
 
 def run_log_sink(table_dir: str, compact_every: int = COMPACT_EVERY):
     """foreachBatch sink: each micro-batch adds its readable runs and its unreadable lines.
 
-    A batch is committed as delta ``batch_id + 1`` of the runs table and of the
+    A batch is committed as the next delta of the runs table and of the
     quarantine; a later export of a run wins when the table is read, never an
-    earlier one.  A replayed batch adds an equal copy that readers ignore.
+    earlier one.  A replayed batch adds equal rows, which readers merge.
     Every ``compact_every`` batches both tables are folded into a new base.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        number = batch_id + 1
+        tables = (f"{table_dir}/{name}/{part}" for name in ("runs", "quarantine") for part in ("delta", "base"))
+        number = versioned.next_number(spark, *tables)
         versioned.write_version(typed_runs(latest_lines(parse_documents(batch))), f"{table_dir}/runs/delta", number)
         versioned.write_version(quarantined_lines(batch), f"{table_dir}/quarantine/delta", number)
         if compact_every and number % compact_every == 0:

@@ -74,7 +74,7 @@ def test_replayed_upsert_batch_is_harmless(spark, scratch, tiny_dir, compact_eve
     sink(parts[3], 4)
     assert_same(feeds.read_current_ads(spark, table), LISTING_ADS_UPSERT_SQL, tiny_dir)
     bases = versioned.versions(spark, os.path.join(table, "base"))
-    assert [n for n, _ in bases] == ([] if compact_every == 0 else [2, 2, 4])
+    assert [n for n, _ in bases] == ([] if compact_every == 0 else [2, 4, 6])
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
