@@ -8,11 +8,12 @@ n-grams, the longest first: shorter ones are used only if no longer one is known
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
@@ -38,11 +39,11 @@ class LanguageModel(NamedTuple):
     grams: dict[str, np.ndarray]
 
 
-def _log_frequencies(counts: list, languages: list[str]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: list[tuple[str, str, int]], languages: list[str]) -> dict[str, np.ndarray]:
     at = {lang: k for k, lang in enumerate(languages)}
     table: dict[str, np.ndarray] = {}
-    for r in counts:
-        table.setdefault(r["part"], np.zeros(len(languages)))[at[r["lang"]]] = r["n"]
+    for lang, part, n in counts:
+        table.setdefault(part, np.zeros(len(languages)))[at[lang]] = n
     total = sum(table.values(), np.zeros(len(languages)))
     return {part: np.log((n + 0.5) / (total + 0.5 * len(table))) for part, n in table.items()}
 
@@ -65,25 +66,21 @@ def train_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
         picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("part")).where("part != ''")
         .groupBy("lang", "part").agg(F.count("*").alias("n"))
     )
-    padded = F.concat(F.lit("<"), "part", F.lit(">"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "part")
+    known = words.withColumn("place", F.row_number().over(order)).where(F.col("place") <= KNOWN_WORDS).collect()
+    return LanguageModel(languages, _log_frequencies([(r["lang"], r["part"], r["n"]) for r in known], languages),
+                         _log_frequencies(_frequent_grams(known), languages))
 
-    def cut(size: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.char_length(padded) - (size - 1), F.lit(1)))
-        return F.transform(starts, lambda start: F.substring(padded, start, F.lit(size)))
 
-    cuts = F.array(*map(cut, GRAM_LENGTHS))
-    grams = (
-        words.select("lang", "n", F.explode(F.flatten(cuts)).alias("part"))
-        .groupBy("lang", "part").agg(F.sum("n").alias("n"))
-    )
-
-    def most_frequent(counts: DataFrame, keep: int, *by) -> list:
-        order = Window.partitionBy("lang", *by).orderBy(F.desc("n"), "part")
-        return counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).collect()
-
-    return LanguageModel(
-        languages, _log_frequencies(most_frequent(words, KNOWN_WORDS), languages),
-        _log_frequencies(most_frequent(grams, KNOWN_GRAMS, F.char_length("part")), languages))
+def _frequent_grams(words: list) -> list[tuple[str, str, int]]:
+    """The most frequent n-grams of the known words, for each language and length."""
+    counts: dict[tuple[str, int], Counter] = defaultdict(Counter)
+    for r in words:
+        padded = f"<{r['part']}>"
+        for size in GRAM_LENGTHS:
+            for k in range(len(padded) - size + 1):
+                counts[r["lang"], size][padded[k:k + size]] += r["n"]
+    return [(lang, gram, n) for (lang, _), grams in counts.items() for gram, n in sorted(grams.items(), key=lambda g: (-g[1], g[0]))[:KNOWN_GRAMS]]
 
 
 class _Scores(dict):
