@@ -98,7 +98,7 @@ class _Scores(dict):
         for size in GRAM_LENGTHS:
             found = [self.grams[g] for g in (padded[k:k + size] for k in range(len(padded) - size + 1)) if g in self.grams]
             if found:
-                score = np.mean(found, axis=0)
+                score = sum(found) / len(found)
                 break
         self.rows[row] = score
         self[word] = row
