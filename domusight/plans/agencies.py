@@ -148,6 +148,17 @@ def agency_trends_job(spark: SparkSession, tables_dir: str, property_type: str =
     return agency_trends(tables.listing_ads(spark, tables_dir), property_type, as_of)
 
 
+_MASK_DAYS = 62  # days whose bits one integer holds
+
+
+def _day_bits(low: Column, high: Column, first: int, last: int) -> Column:
+    """An integer with the bits of the days from ``low`` to ``high`` that lie in ``first`` to ``last``."""
+    low, high = F.greatest(low, F.lit(first)) - first, F.least(high, F.lit(last)) - first
+    one = F.lit(1).cast("bigint")
+    run = F.call_function("shiftleft", one, high - low + 1) - one
+    return F.when(low <= high, F.call_function("shiftleft", run, low)).otherwise(F.lit(0).cast("bigint"))
+
+
 def agency_trends_daily_series(listings: DataFrame, property_type: str | None = "apartment", as_of=None,
                                days: int = 30, period: int = 30) -> DataFrame:
     """``agency_trends`` as of each of the last ``days`` days, in one job.
@@ -155,9 +166,9 @@ def agency_trends_daily_series(listings: DataFrame, property_type: str | None =
     For the trend as of D = as_of - i days, a row is recent when created at or
     after D - period and previous when created in [D - 2 period, D - period).
     Both depend only on c = ceil((as_of - created_at) / 1 day): recent for
-    i >= c - period, previous for c - 2 period <= i <= c - period - 1.  Rows are
-    reduced to distinct (agency, fingerprint, c) first, and only then spread over
-    the at most ``days`` values of i they belong to.
+    i >= c - period, previous for c - 2 period <= i <= c - period - 1.  Each row
+    holds its days as bits of a few integers, so a listing is one row in the shuffle
+    however many days it counts in.
     """
     t = as_instant(as_of)
     as_of_micros = int(t.timestamp()) * 1_000_000 + t.microsecond
@@ -165,31 +176,30 @@ def agency_trends_daily_series(listings: DataFrame, property_type: str | None =
         is_named() & (F.col("created_at") >= F.lit(days_before(t, days - 1 + 2 * period)))
     )
     lag = F.lit(as_of_micros) - F.unix_micros("created_at")
-    by_day = rows.select(
-        "agency_name", FP, (-F.floor(-lag / F.lit(MICROS_PER_DAY))).cast("int").alias("c")
-    ).distinct()
-    last = days - 1
-
-    def days_between(lo, hi):
-        # sequence(lo, hi) counts down when lo > hi; an empty range must stay empty.
-        return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-
-    c = F.col("c")
-    spread = by_day.select(
-        "agency_name", FP,
-        F.explode(F.array(
-            F.struct(F.lit(True).alias("_recent"), days_between(F.greatest(c - period, F.lit(0)), F.lit(last)).alias("i")),
-            F.struct(F.lit(False).alias("_recent"),
-                     days_between(F.greatest(c - 2 * period, F.lit(0)), F.least(c - period - 1, F.lit(last))).alias("i")),
-        )).alias("s"),
-    ).select("agency_name", FP, F.col("s._recent").alias("_recent"), F.explode("s.i").alias("i"))
-    flags = spread.groupBy("i", "agency_name", FP).agg(
-        F.max("_recent").alias("_recent"), F.max(~F.col("_recent")).alias("_previous")
-    )
-    counts = _trend_counts(flags, ["i", "agency_name"])
+    c = F.col("_c")
+    marked = rows.select("agency_name", FP, (-F.floor(-lag / F.lit(MICROS_PER_DAY))).cast("int").alias("_c"))
+    masks = {}
+    for k, first in enumerate(range(0, days, _MASK_DAYS)):
+        last = min(first + _MASK_DAYS, days) - 1
+        masks[f"_recent{k}"] = _day_bits(c - period, F.lit(last), first, last)
+        masks[f"_previous{k}"] = _day_bits(c - 2 * period, c - period - 1, first, last)
+    per_listing = marked.groupBy("agency_name", FP).agg(*[F.bit_or(bits).alias(name) for name, bits in masks.items()])
+
+    def on(kind: str, i: int) -> Column:
+        return F.getbit(F.col(f"_{kind}{i // _MASK_DAYS}"), F.lit(i % _MASK_DAYS)) == 1
+
+    has_fp = F.col(FP).isNotNull()
+    per_agency = per_listing.groupBy("agency_name").agg(F.array(*[
+        F.struct(
+            F.count_if(has_fp & on("recent", i)).alias("recent"),
+            F.count_if(has_fp & on("previous", i)).alias("previous"),
+            F.max(on("recent", i) | on("previous", i)).alias("seen"),
+        ) for i in range(days)
+    ]).alias("_days"))
+    counts = per_agency.select("agency_name", F.posexplode("_days").alias("i", "_day")).where("_day.seen")
     return counts.select(
         F.timestamp_micros(F.lit(as_of_micros) - F.col("i").cast("bigint") * F.lit(MICROS_PER_DAY)).alias("as_of_time"),
-        "agency_name", "recent", "previous", "change",
+        "agency_name", "_day.recent", "_day.previous", (F.col("_day.recent") - F.col("_day.previous")).alias("change"),
     ).orderBy(F.col("as_of_time").desc(), *trend_order())
 
 

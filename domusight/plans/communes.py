@@ -220,13 +220,7 @@ def commune_monthly_inventory_job(spark: SparkSession, tables_dir: str, property
 def energy_distribution_by_commune(listings: DataFrame, property_type: str | None = "apartment") -> DataFrame:
     """Distinct active listings per energy band within each commune."""
     rows = _in_communes(listings, property_type, None).withColumnRenamed("commune_clean", "commune")
-    counts = _band_flags(rows, ["commune"], _energy_band_columns())
-    # Communes whose active rows all lack a fingerprint still get a row of zeros.
-    communes = rows.select("commune").distinct()
-    zero = F.lit(0).cast("bigint")
-    return communes.join(counts, "commune", "left").select(
-        "commune", *[F.coalesce(F.col(c), zero).alias(c) for c in ("energy_ab", "energy_cd", "energy_efg", "energy_unknown")]
-    )
+    return _band_flags(rows, ["commune"], _energy_band_columns())
 
 
 ENERGY_DISTRIBUTION_BY_COMMUNE_SQL = """

@@ -28,7 +28,8 @@ def canonical_listings(listings: DataFrame) -> DataFrame:
             F.col("price").isNull().alias("_no_price"), "price", "url", "ad_id", "site"
         )).alias("_best"),
         F.count_distinct("ad_id").alias("n_ads"),
-        F.count_distinct("site").alias("n_portals"),
+        # There are few portals, so their set is small; a second distinct count would copy every row.
+        F.size(F.collect_set("site")).cast("bigint").alias("n_portals"),
     )
     return best.select("property_type", FP, "_best.ad_id", "_best.url", "_best.site", "_best.price", "n_ads", "n_portals")
 

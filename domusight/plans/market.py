@@ -286,10 +286,11 @@ def _band_flags(active: DataFrame, keys: list[str], bands: dict[str, Column]) ->
     """Distinct fingerprints touching each band, as flags per fingerprint then counts.
 
     One shuffle on the fingerprint replaces one distinct count (and one Expand of
-    every row) per band.
+    every row) per band.  Rows without a fingerprint count in no band, but keep
+    their keys with zeros.
     """
-    flags = active.where(F.col(FP).isNotNull()).groupBy(*keys, FP).agg(
-        *[F.max(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in bands.items()]
+    flags = active.groupBy(*keys, FP).agg(
+        *[F.max(F.col(FP).isNotNull() & F.coalesce(cond, F.lit(False))).alias(name) for name, cond in bands.items()]
     )
     return flags.groupBy(*keys).agg(*[F.count_if(F.col(name)).cast("bigint").alias(name) for name in bands])
 
