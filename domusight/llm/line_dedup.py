@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domusight.llm.common import free_name, row_key
+from domusight.llm.common import free_name, row_key, spread_join
 from domusight.session import materialize
 from domusight.sources.tables import read_table
 
@@ -110,12 +110,14 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     runs = materialize(docs.select("doc_id", row_key().alias("key"), "text").mapInArrow(
         _winnow(min_words), "doc_id long, key long, selected long, first int, windows array<long>"))
-    shared = runs.groupBy("selected").count().where("count > 1").select("selected")
-    seen = runs.join(shared, "selected", "left_semi").select("doc_id", "key", "first", F.posexplode("windows").alias("step", "hash"))
+    shared = materialize(runs.groupBy("selected").agg(F.count("*").alias("n")).where("n > 1"))
+    # Few runs are left; stored, they are not joined anew for each use below.
+    common = materialize(spread_join(runs, shared, "selected", ["key", "first"], "left_semi").select("doc_id", "key", "first", "windows"))
+    seen = common.select("doc_id", "key", "first", F.posexplode("windows").alias("step", "hash"))
     seen = seen.select("hash", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", (F.col("first") + F.col("step")).alias("window")).alias("at"))
-    earliest = seen.groupBy("hash").agg(F.min("at").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    earliest = materialize(seen.groupBy("hash").agg(F.min("at").alias("earliest"), F.count("*").alias("n")).where("n > 1"))
     return (
-        seen.join(earliest, "hash").where(F.col("at") > F.col("earliest"))
+        spread_join(seen, earliest, "hash", ["at"]).where(F.col("at") > F.col("earliest"))
         .groupBy("at.key").agg(F.array_sort(F.collect_set("at.window")).alias("repeated"))
     )
 
