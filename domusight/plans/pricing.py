@@ -1,34 +1,31 @@
 """A fair price per m² for each active advertisement, to spot over- and under-priced ads.
 
-The estimate is the median stored price per m² of comparable active ads:
-same property type and commune, then size band, bedroom band and energy band.
-Segments are tried from the most specific down to the property type alone, and
-the first with at least ``min_support`` ads gives the estimate.  Medians are
-exact and distributed (``operators.quantiles``); a commune holding a third of
-all ads costs one sorted window over its distinct prices, never a group in
-memory.
+The estimate starts from the median stored price per m² of the property type and is
+refined segment by segment: commune, then size band, bedroom band and energy band.
+At each step the segment's median counts with the number of its ads, and the estimate so
+far with ``PRIOR_ADS``, so that a few odd ads move an estimate little.  Medians are
+approximate (off by at most 1/10,000 of a segment's ads in rank), which lets every task
+reduce its ads to small summaries before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusight.functions.bands import ENERGY_AB, ENERGY_CD, ENERGY_EFG
 from domusight.functions.predicates import PROPERTY_TYPES, is_active
 from domusight.operators.latest import latest_per_key
-from domusight.operators.quantiles import exact_quantiles
 from domusight.operators.sequence import with_previous
+from domusight.session import materialize
 from domusight.sources import tables
 
-# Segments from the most specific to the broadest.
-LEVELS = [
-    ("commune_size_bedrooms_energy", ["property_type", "commune_clean", "_size", "_beds", "_energy"]),
-    ("commune_size_bedrooms", ["property_type", "commune_clean", "_size", "_beds"]),
-    ("commune_size", ["property_type", "commune_clean", "_size"]),
-    ("commune", ["property_type", "commune_clean"]),
-    ("property_type", ["property_type"]),
-]
+# Segments from the broadest to the most specific; each adds a column to the one before.
+SEGMENT_COLUMNS = ["property_type", "commune_clean", "_size", "_beds", "_energy"]
+SEGMENTS = ["property_type", "commune", "commune_size", "commune_size_bedrooms", "commune_size_bedrooms_energy"]
+PRIOR_ADS = 5
 OVER, UNDER = 1.25, 0.8
 
 
@@ -48,50 +45,61 @@ def current_active_ads(listings: DataFrame) -> DataFrame:
     return latest.where(is_active() & F.col("property_type").isin(*PROPERTY_TYPES))
 
 
-def _segments(ads: DataFrame) -> DataFrame:
-    """One row per (ad, level): the level's index and the ad's segment key at that level."""
-    return _bands(ads).select(
-        "*",
-        F.inline(F.array(*[
-            F.struct(F.lit(i).alias("_level"), F.to_json(F.struct(*keys)).alias("_segment"))
-            for i, (_, keys) in enumerate(LEVELS)
-        ])),
+def fit_price_model(ads: DataFrame) -> DataFrame:
+    """Median price per m² and number of ads of every segment at every level, in one pass.
+
+    Fitted on ads with a positive price per m².  An unknown band (no area, bedrooms or
+    energy class) is a band of its own, so such ads are compared with each other.
+    """
+    levels = [SEGMENT_COLUMNS[:n] for n in range(1, len(SEGMENT_COLUMNS) + 1)]
+    train = _bands(ads.where(F.col("price_per_sqm") > 0))
+    medians = train.groupingSets(levels, *SEGMENT_COLUMNS).agg(
+        F.grouping_id().alias("_left_out"),
+        F.percentile_approx(F.col("price_per_sqm").cast("double"), 0.5, 10_000).alias("_median"),
+        F.count(F.lit(1)).alias("_n"),
     )
+    return materialize(medians)
 
 
-def fit_price_model(ads: DataFrame, min_support: int = 5) -> DataFrame:
-    """Median price per m² and support of every segment at every level, in one pass.
+def _same_segment(columns: list[str]) -> Column:
+    return reduce(Column.__and__, [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in columns])
 
-    Trained on ads with a positive price per m²; segments with fewer than
-    ``min_support`` ads are dropped.  An unknown band (no area, bedrooms or
-    energy class) is a band of its own, so such ads are compared with each other.
+
+def segment_estimates(model: DataFrame, segments: DataFrame) -> DataFrame:
+    """The estimate of each of the most specific ``segments``, refined from the broadest level on.
+
+    Adds ``estimate_ppsqm``, the name of the narrowest ``segment`` with fitted ads and their
+    number ``segment_ads``; all are NULL if not even the property type has any.
     """
-    train = _segments(ads.where(F.col("price_per_sqm") > 0)).select(
-        "_level", "_segment", F.col("price_per_sqm").cast("double").alias("_ppsqm"))
-    medians = exact_quantiles(train, ["_level", "_segment"], "_ppsqm", {"_median": 0.5}, count_name="_n")
-    return medians.where(F.col("_n") >= min_support)
+    found = segments.withColumns({
+        "estimate_ppsqm": F.lit(None).cast("double"), "segment": F.lit(None).cast("string"), "segment_ads": F.lit(None).cast("bigint")})
+    for level, name in enumerate(SEGMENTS):
+        left_out = 2 ** (len(SEGMENTS) - 1 - level) - 1  # one bit for each column that the level lacks
+        medians = model.where(F.col("_left_out") == left_out)
+        n, median, broader = F.col("_n"), F.col("_median"), F.col("estimate_ppsqm")
+        refined = F.when(broader.isNull(), median).otherwise((n * median + PRIOR_ADS * broader) / (n + PRIOR_ADS))
+        found = found.alias("s").join(medians.alias("m"), _same_segment(SEGMENT_COLUMNS[:level + 1]), "left").select(
+            *[f"s.{c}" for c in SEGMENT_COLUMNS],
+            F.coalesce(refined, broader).alias("estimate_ppsqm"),
+            F.when(n.isNotNull(), F.lit(name)).otherwise(F.col("segment")).alias("segment"),
+            F.coalesce(n, "segment_ads").alias("segment_ads"),
+        )
+    return found
 
 
 def apply_price_model(model: DataFrame, ads: DataFrame) -> DataFrame:
-    """Each ad with the estimate of its most specific supported segment, and a verdict."""
-    names = F.array(*[F.lit(name) for name, _ in LEVELS])
-    candidates = _segments(ads).join(model, ["_level", "_segment"], "left")
-    best = candidates.groupBy("ad_id").agg(
-        F.first("property_type").alias("property_type"),
-        F.first("commune_clean").alias("commune"),
-        F.first("area").alias("area"), F.first("bedrooms").alias("bedrooms"),
-        F.first("energy_class").alias("energy_class"),
-        F.first(F.col("price_per_sqm").cast("double")).alias("price_per_sqm"),
-        F.min(F.when(F.col("_median").isNotNull(), F.struct("_level", "_median", "_n"))).alias("_pick"),
-    )
-    stored = F.col("price_per_sqm")
-    out = best.select(
-        "ad_id", "property_type", "commune", "area", "bedrooms", "energy_class", "price_per_sqm",
-        F.col("_pick._median").alias("estimate_ppsqm"),
-        F.element_at(names, F.col("_pick._level") + 1).alias("segment"),
-        F.col("_pick._n").alias("segment_ads"),
+    """Each ad with the estimate of its segment and a verdict.
+
+    Estimates are worked out once per segment; ads are joined once, by all segment columns.
+    """
+    ads = _bands(ads)
+    estimates = segment_estimates(model, ads.select(*SEGMENT_COLUMNS).distinct())
+    stored = F.col("s.price_per_sqm").cast("double")
+    out = ads.alias("s").join(estimates.alias("m"), _same_segment(SEGMENT_COLUMNS), "left").select(
+        "s.ad_id", "s.property_type", F.col("s.commune_clean").alias("commune"), "s.area", "s.bedrooms", "s.energy_class",
+        stored.alias("price_per_sqm"), "m.estimate_ppsqm", "m.segment", "m.segment_ads",
     )
-    ratio = F.when(F.col("estimate_ppsqm") > 0, stored / F.col("estimate_ppsqm"))
+    ratio = F.when(F.col("estimate_ppsqm") > 0, F.col("price_per_sqm") / F.col("estimate_ppsqm"))
     return out.withColumn("ratio", ratio).withColumn(
         "verdict",
         F.when(F.col("ratio").isNull(), F.lit(None).cast("string"))
@@ -101,18 +109,19 @@ def apply_price_model(model: DataFrame, ads: DataFrame) -> DataFrame:
     )
 
 
-def price_per_sqm_estimate(listings: DataFrame, min_support: int = 5) -> DataFrame:
+def price_per_sqm_estimate(listings: DataFrame) -> DataFrame:
     """Fair price per m² of every current active ad, fitted on the same ads."""
-    ads = current_active_ads(listings)
-    return apply_price_model(fit_price_model(ads, min_support), ads)
+    columns = ["ad_id", "ingested_at", "status", "property_type", "commune_clean", "area", "bedrooms", "energy_class", "price_per_sqm"]
+    ads = materialize(current_active_ads(listings.select(*columns)))
+    return apply_price_model(fit_price_model(ads), ads)
 
 
-def price_per_sqm_estimate_job(spark: SparkSession, tables_dir: str, min_support: int = 5) -> DataFrame:
+def price_per_sqm_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fair price per m² of every current active ad, fitted on the same ads.
 
     Reads ``listing_ads`` from ``tables_dir``.
     """
-    return price_per_sqm_estimate(tables.listing_ads(spark, tables_dir), min_support)
+    return price_per_sqm_estimate(tables.listing_ads(spark, tables_dir))
 
 
 def listing_price_drops(listings: DataFrame) -> DataFrame:

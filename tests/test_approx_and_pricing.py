@@ -74,3 +74,21 @@ def test_price_estimate_covers_every_current_active_ad(ads):
     out = pricing.price_per_sqm_estimate(ads)
     assert out.count() == pricing.current_active_ads(ads).count()
     assert out.where(F.col("estimate_ppsqm").isNull()).count() == 0
+
+
+def test_price_estimate_by_hand(spark):
+    # Five ads in commune A, one without a commune, and two ads without a price.
+    rows = [(k, "apartment", "A", float(price)) for k, price in enumerate((100, 200, 300, 400, 500))]
+    rows += [(5, "apartment", None, 900.0), (6, "apartment", "C", None), (7, "house", "A", None)]
+    ads = spark.createDataFrame(
+        [(i, t, c, None, None, None, p) for i, t, c, p in rows],
+        "ad_id long, property_type string, commune_clean string, area double, bedrooms int, energy_class string, price_per_sqm double")
+    found = {r.ad_id: r for r in pricing.apply_price_model(pricing.fit_price_model(ads), ads).collect()}
+    assert len(found) == 8
+    assert found[6].estimate_ppsqm == 300 and (found[6].segment, found[6].segment_ads) == ("property_type", 6)
+    assert found[0].estimate_ppsqm == 300 and found[0].verdict == "under" and found[2].verdict == "fair"
+    estimate = 300.0
+    for _ in range(4):  # one ad of 900 against the weight of five, at each narrower level
+        estimate = (900 + 5 * estimate) / 6
+    assert abs(found[5].estimate_ppsqm - estimate) < 1e-9 and found[5].segment == "commune_size_bedrooms_energy"
+    assert found[7].estimate_ppsqm is None and found[7].segment is None and found[7].verdict is None
