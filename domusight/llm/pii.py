@@ -8,7 +8,8 @@ labelled texts decides which spans are added.  Spans of the strict formats need
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -26,7 +27,7 @@ MIN_PRECISION = 0.95
 
 STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -37,7 +38,7 @@ BROAD = {
     "ip": re.compile(r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b|\b(?:[0-9a-fA-F]{1,4}:){3,7}:?[0-9a-fA-F]{1,4}\b"),
     "card": re.compile(r"\b[0-9]{4}(?:[ .-]?[0-9]{3,6}){2,4}\b"),
     "phone": re.compile(r"(?:\+|\b|\()[0-9]{1,5}\)?(?:[ ./-]?\(?[0-9]{2,5}\)?){2,5}\b"),
-    "secret": re.compile(r"\b(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,128}\b"),
+    "secret": re.compile(r"\b(?=[A-Za-z_-]{0,127}[0-9])[A-Za-z0-9_-]{20,128}\b"),
 }
 
 #: Words before a span that speak for one kind, or (last) for a plain number.
@@ -69,10 +70,26 @@ def _is_strict(kind: str, found: str) -> bool:
     return 14 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
 
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+
+
+def _strict_matches(kind: str, text: str) -> Iterator[re.Match]:
+    """Leftmost matches of a strict format; addresses are looked for at @ signs only, as long words would take quadratic time."""
+    if kind != "email":
+        yield from STRICT[kind].finditer(text)
+        return
+    low = 0
+    while (at := text.find("@", low)) >= 0:
+        found = STRICT[kind].match(text, low + len(text[low:at].rstrip(_MAILBOX)))
+        low = found.end() if found else at + 1
+        if found:
+            yield found
+
+
 def strict_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all spans in a strict format, in text order."""
-    found = [(m.start(), KINDS.index(kind), m.end()) for kind, pattern in STRICT.items() if kind != "email" or "@" in text
-             for m in pattern.finditer(text) if _is_strict(kind, m[0])]
+    found = [(m.start(), KINDS.index(kind), m.end()) for kind in STRICT
+             for m in _strict_matches(kind, text) if _is_strict(kind, m[0])]
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 

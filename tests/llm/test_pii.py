@@ -1,3 +1,6 @@
+import random
+import re
+
 import pytest
 
 from domusight.llm import pii
@@ -42,3 +45,19 @@ def test_odd_rows(spark, model):
     assert pii.find_personal_data(docs, model).count() == docs.count()
     assert pii.find_personal_data(docs.limit(0), model).count() == 0
 
+
+
+def test_strict_matches_equal_plain_search():
+    pick = random.Random(3)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    for _ in range(20_000):
+        text = "".join(pick.choice("a1.@-_ é") for _ in range(pick.randint(0, 30)))
+        for kind, pattern in plain.items():
+            found = [m.span() for m in pii._strict_matches(kind, text)]
+            assert found == [m.span() for m in re.finditer(pattern, text)], text
+
+
+def test_very_long_words():
+    text = "a" * 400_000 + " " + "1" * 400_000 + " a-" * 50_000 + " me@example.com"
+    assert [text[start:end] for start, end, _ in pii.strict_spans(text)] == ["me@example.com"]
+    assert any(kind == "email" for _, _, kind, _ in pii.propose(text))
