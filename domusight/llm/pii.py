@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -65,7 +67,7 @@ def _is_strict(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 14 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
@@ -109,17 +111,47 @@ def propose(text: str) -> list[tuple[int, int, str, list[float]]]:
     return [(m.start(), m.end(), kind, _features(text, m.start(), m.end(), kind)) for kind, pattern in BROAD.items() for m in pattern.finditer(text)]
 
 
+class _Taken:
+    """Stretches of a text that don't overlap, in text order."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def is_free(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end) - 1
+        return before < 0 or self.ends[before] <= start
+
+    def add(self, start: int, end: int) -> None:
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
+def _beside(strict: list[tuple[int, int, str]], proposed: list[tuple]) -> list[tuple]:
+    """The proposed spans that overlap no strict one."""
+    taken, covered = _Taken(), 0
+    for start, end, _ in strict:  # spans of two kinds can overlap; only what is new counts
+        if end > covered:
+            taken.add(max(start, covered), end)
+            covered = end
+    return [span for span in proposed if taken.is_free(span[0], span[1])]
+
+
 _POSSIBLE = re.compile(r"[0-9@]|[\[(]at[\])]")
 
 
-def _searcher() -> Callable[[bytes | None], dict]:
+def _searcher(beside_strict: bool) -> Callable[[bytes | None], dict]:
     def search(text: bytes | None) -> dict:
         text = (text or b"").decode("utf-8", "replace")
         if not _POSSIBLE.search(text):
             return {"base": [], "candidates": []}
+        strict, proposed = strict_spans(text), propose(text)
+        if beside_strict:
+            proposed = _beside(strict, proposed)
         return {
-            "base": [{"kind": k, "start": s, "end": e} for s, e, k in strict_spans(text)],
-            "candidates": [{"kind": k, "start": s, "end": e, "features": f} for s, e, k, f in propose(text)]}
+            "base": [{"kind": k, "start": s, "end": e} for s, e, k in strict],
+            "candidates": [{"kind": k, "start": s, "end": e, "features": f} for s, e, k, f in proposed]}
 
     return search
 
@@ -143,7 +175,7 @@ def train_privacy_model(labelled: DataFrame, max_spans: int = TRAINING_SPANS, mi
     quarters of the candidates, ``max_spans`` at most, grow the trees; on the rest each kind gets
     the lowest threshold that reaches ``min_precision``, or none (an impossible score).
     """
-    found = add_from_text(labelled.select("text", "private"), lambda: _searcher(), StructField("found", _SPANS), keep_text=False)
+    found = add_from_text(labelled.select("text", "private"), lambda: _searcher(beside_strict=False), StructField("found", _SPANS), keep_text=False)
     c = F.col("c")
     same = F.exists("private", lambda p: (p["kind"] == c["kind"]) & (5 * (F.least(p["end"], c["end"]) - F.greatest(p["start"], c["start"]))
                     >= 4 * (F.greatest(p["end"], c["end"]) - F.least(p["start"], c["start"]))))
@@ -164,39 +196,66 @@ def train_privacy_model(labelled: DataFrame, max_spans: int = TRAINING_SPANS, mi
     return PrivacyModel(trees, thresholds)
 
 
+_SPAN_LIST = "array<struct<kind:string,start:bigint,end:bigint>>"
+_ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+
+
+def best_apart(spans: list[dict]) -> list[dict]:
+    """Spans taken by falling score, leaving out those that overlap one taken before."""
+    taken, best = _Taken(), []
+    for span in sorted(spans, key=lambda s: (-s["score"], s["start"], s["end"], s["kind"])):
+        if taken.is_free(span["start"], span["end"]):
+            taken.add(span["start"], span["end"])
+            best.append({k: span[k] for k in ("kind", "start", "end")})
+    return best
+
+
 def find_personal_data(docs: DataFrame, model: PrivacyModel) -> DataFrame:
     """Spans of personal data in each whole text.
 
-    Returns ``doc_id``, ``base`` (strict formats) and ``spans`` (these and the added ones), arrays of
-    ``kind, start, end`` in code points, sorted by start.  An added span never overlaps a
-    strict one or a better one.  Null and empty texts have none.  Rows repeated whole get equal results.
+    Returns ``doc_id``, ``key`` (see ``row_key``), ``base`` (strict formats) and ``spans`` (these and
+    the added ones), arrays of ``kind, start, end`` in code points, sorted by start.  An added span never
+    overlaps a strict one or another added one; the better score wins.  Null and empty texts have none.
+    Rows repeated whole get equal results.
     """
-    found = materialize(add_from_text(docs.select("doc_id", row_key().alias("key"), "text"), lambda: _searcher(), StructField("found", _SPANS), keep_text=False))
-    new = F.filter("found.candidates", lambda c: ~F.exists("found.base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    candidates = found.select("key", F.explode(new).alias("c")).select("key", "c.*").distinct()
+    @F.arrow_udf(_SPAN_LIST)
+    def choose(spans: pa.Array) -> pa.Array:
+        return pa.array(map(best_apart, spans.to_pylist()), _ARROW_SPANS)
+
+    rows = docs.select("doc_id", row_key().alias("key"), "text")
+    found = materialize(add_from_text(rows, lambda: _searcher(beside_strict=True), StructField("found", _SPANS), keep_text=False))
+    candidates = found.select("key", F.explode("found.candidates").alias("c")).select("key", "c.*").distinct()
     limit = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
     added = _scored(model.trees, candidates).where(F.col("score") >= limit[F.col("kind")])
-    added = added.groupBy("key").agg(F.collect_list(F.struct("score", "kind", "start", "end")).alias("all"))
-    best = F.filter("all", lambda a: ~F.exists("all", lambda b: (b > a) & (b["start"] < a["end"]) & (a["start"] < b["end"])))
-    added = added.select("key", F.transform(best, lambda a: F.struct(a["kind"].alias("kind"), a["start"].alias("start"), a["end"].alias("end"))).alias("added"))
-    spans = F.concat("found.base", F.coalesce("added", F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")))
+    added = added.groupBy("key").agg(F.collect_list(F.struct("score", "kind", "start", "end")).alias("all")).select("key", choose("all").alias("added"))
+    spans = F.concat("found.base", F.coalesce("added", F.array().cast(_SPAN_LIST)))
     place = F.array(*map(F.lit, KINDS))
     ordered = F.transform(F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(place, s["kind"]).alias("place"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return found.join(added, "key", "left").select("doc_id", F.col("found.base").alias("base"), ordered.alias("spans"))
+    return found.join(added, "key", "left").select("doc_id", "key", F.col("found.base").alias("base"), ordered.alias("spans"))
+
+
+def masked(text: str, spans: list[dict]) -> str:
+    """The text with each span, sorted by start, replaced by its kind in brackets; of overlapping ones the first names both."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], f"[{span['kind']}]"]
+        at = max(at, span["end"])
+    return "".join([*parts, text[at:]])
 
 
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents with each span of ``find_personal_data`` replaced by its kind in brackets, joined by ``doc_id``."""
-    name = free_name(docs, "spans")
-    mask = F.aggregate(name, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")), lambda done, s: F.struct(
-        F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(
-            done["text"], F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit("["), s["kind"], F.lit("]"))).alias("text"),
-        F.greatest(done["at"], s["end"]).alias("at")), lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.char_length("text"))))
-    found = docs.join(spans.select("doc_id", F.col("spans").alias(name)), "doc_id", "left")
-    text = F.when(F.size(name) > 0, mask).otherwise(F.col("text"))
-    return found.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    """The documents with the spans that ``find_personal_data`` found in them masked; all other rows and columns stay."""
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([t if t is None or not f else masked(t, f) for t, f in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+
+    key, name = free_name(docs, "key"), free_name(docs, "spans")
+    hits = spans.where(F.size("spans") > 0).dropDuplicates(["key"]).select(F.col("key").alias(key), F.col("spans").alias(name))
+    found = docs.withColumn(key, row_key()).join(hits, key, "left")
+    return found.select(*(mask("text", name).alias(c) if c == "text" else F.col(c) for c in docs.columns))
 
 
 def _listed(spans: str):

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from domusight.llm import pii
 from tests.llm.rows import documents, odd_documents
@@ -46,6 +47,33 @@ def test_odd_rows(spark, model):
     assert pii.find_personal_data(docs.limit(0), model).count() == 0
 
 
+def test_redaction_keeps_rows_that_share_an_id(spark, model):
+    # Made-up addresses for the test.
+    docs = documents(spark, [(1, "to a@b.org"), (1, "to a@b.org"), (1, "plain"), (None, "x@y.org!")])
+    left = pii.redact(docs, pii.find_personal_data(docs, model))
+    assert sorted(r.text for r in left.collect()) == ["[email]!", "plain", "to [email]", "to [email]"]
+    odd = odd_documents(spark)
+    assert pii.redact(odd, pii.find_personal_data(odd, model)).columns == odd.columns
+
+
+def test_overlapping_spans():
+    def span(score, start, end):
+        return {"score": score, "kind": "phone", "start": start, "end": end}
+
+    best = pii.best_apart([span(0.7, 0, 5), span(0.8, 4, 9), span(0.9, 8, 12), span(0.9, 12, 13)])
+    assert sorted(s["start"] for s in best) == [0, 8, 12]
+    strict = [(0, 10, "card"), (2, 4, "phone"), (8, 12, "phone"), (20, 22, "ip")]
+    proposed = [(10, 11), (12, 20), (19, 21), (22, 30), (3, 5)]
+    assert pii._beside(strict, proposed) == [(12, 20), (22, 30)]
+
+
+def test_many_spans_in_one_text(spark, model):
+    # Made-up addresses for the test.
+    text = " ".join(f"u{k}@mail.org (017) {k % 900 + 100}-7713" for k in range(30_000))
+    found = pii.find_personal_data(documents(spark, {1: text}), model).select(F.size("base"), F.size("spans")).first()
+    assert found[0] == 30_000 <= found[1]
+    assert pii.strict_spans("0" * 5000 + "1.0.0.1")[0][2] == "ip"
+
 
 def test_strict_matches_equal_plain_search():
     pick = random.Random(3)
