@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from domusight.operators import versioned
-from domusight.plans import snapshot
+from domusight.plans import market, snapshot
 from domusight.sources.listings import LISTING_COLUMNS
 
 
@@ -74,3 +74,12 @@ def test_type_selection_prunes_snapshot_partitions(spark, tiny_dir, scratch):
     plan = houses._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(property_type" in plan and "(property_type#" in plan
     assert houses.count() == ads.where("property_type = 'house'").count()
+
+
+def test_stored_statistics_equal_the_report(spark, tiny_dir, scratch):
+    ads = spark.read.parquet(f"{tiny_dir}/listing_ads.parquet")
+    stats = spark.read.parquet(snapshot.refresh_market_snapshot(spark, ads, os.path.join(scratch, "snapshot")) + "/commune_stats")
+    for kind in ("apartment", "house"):
+        report = market.commune_stats_build(ads, property_type=kind)
+        stored = stats.where(F.col("property_type") == kind).select(*report.columns)
+        assert sorted(map(tuple, stored.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr) != []
