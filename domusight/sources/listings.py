@@ -45,6 +45,13 @@ def check_listing_columns(df: DataFrame) -> None:
         raise ValueError("listing feed does not match the listing schema: " + "; ".join(problems))
 
 
+def range_options(column: str, low: int | None, high: int | None, partitions: int) -> dict[str, str]:
+    """Reader options that split a relation into ranges of ``column``; none for an empty relation."""
+    if low is None or high is None:
+        return {}
+    return {"partitionColumn": column, "lowerBound": str(int(low)), "upperBound": str(int(high)), "numPartitions": str(partitions)}
+
+
 def read_listings_jdbc(
     spark: SparkSession,
     url: str,
@@ -58,22 +65,21 @@ def read_listings_jdbc(
 
     ``relations`` maps a property type to its relation (default: ``apartments``
     and ``houses``).  Each relation is split on ``partition_column`` into
-    ``num_partitions`` ranges read by separate tasks; ``bounds`` only shapes the
-    ranges (rows outside them are still read by the first and last range).
+    ``num_partitions`` ranges read by separate tasks.  ``bounds`` only shapes the
+    ranges (rows outside them are still read by the first and last range); by default
+    they are the relation's smallest and largest key.
     The union is cast to the listing schema with ``property_type`` set from the
     relation.
     """
     relations = relations or {"apartment": "apartments", "house": "houses"}
     parts = []
     for property_type, table in relations.items():
-        reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-        for key, value in (properties or {}).items():
-            reader = reader.option(key, value)
-        if bounds is not None:
-            reader = (reader.option("partitionColumn", partition_column)
-                      .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1]))
-                      .option("numPartitions", str(num_partitions)))
-        df = reader.load().withColumn("property_type", F.lit(property_type))
+        source = {"url": url, **(properties or {})}
+        ends = f"(select min({partition_column}) as low_key, max({partition_column}) as high_key from {table}) ends"
+        low, high = bounds or spark.read.format("jdbc").options(**{**source, "dbtable": ends}).load().first()
+        ranges = range_options(partition_column, low, high, num_partitions)
+        rows = spark.read.format("jdbc").options(**{**source, **ranges, "dbtable": table}).load()
+        df = rows.withColumn("property_type", F.lit(property_type))
         parts.append(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTING_SCHEMA.fields]))
     out = parts[0]
     for part in parts[1:]:
