@@ -1,11 +1,12 @@
 """Remove passages that repeat across documents, by winnowing over line hashes.
 
-Lines are hashed, long ones sentence by sentence, so that a passage pasted into a
-paragraph is found too.  A window is the shortest run of lines with ``min_words`` words, counted by spaces.
-Each window selects its smallest line hash (winnowing): two texts that share a
-window select the same line there, so a repeated passage always shares a selected
-line.  Selected lines that occur once end the search for their windows; the others are
-joined by position and compared with the lines before and after them, window by
+Texts are cut into lines and lines into sentences, the pieces, so that a passage pasted into
+a paragraph is found too.
+A window is the shortest run of pieces from one on with ``min_words`` words.
+Each window selects its smallest piece hash (winnowing): two texts that share a
+window select the same piece there, so a repeated passage always shares a selected
+piece.  Selected pieces that occur once end the search for their windows; the others are
+joined by position and compared with the pieces before and after them, window by
 window, and overlapping matches grow into one run.  The first run in order of document
 and position stays, later ones are deleted.
 """
@@ -27,76 +28,117 @@ from domusight.session import materialize
 from domusight.sources.tables import read_table
 
 MIN_WORDS = 25
+GROUP_CHARS = 1_000_000  # texts handled together, unless a single one is longer
+KNOWN_WORDS = 200_000  # word hashes a task remembers
 
-#: A line, or a sentence of it, with the line breaks and spaces after it.
-_LINES = re.compile(r"[^\n.!?]*[\n.!?]+[ \n]*|[^\n.!?]+")
+_WORD = re.compile(r"\S+")
+_SENTENCE_END = re.compile(r"[.!?][\"'”’»)\]]*$")
 
-#: An odd factor: sums of line hashes times its powers name runs of lines.
+#: An odd factor and its inverse: sums of word hashes times its powers name runs of words.
 _FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 2**64)
 
 _RUNS = pa.schema([
     ("doc_id", pa.int64()), ("key", pa.int64()), ("selected", pa.int64()), ("first", pa.int32()), ("windows", pa.list_(pa.int64())),
 ])
 
 
-def split_lines(text: str) -> list[str]:
-    """The lines of a text, cut after sentence ends; joined they are the text again."""
-    return _LINES.findall(text)
+class _WordHashes(dict):
+    """Hashes of words, odd for words that end a sentence."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word) & ~1 | bool(_SENTENCE_END.search(word))
+        return found
+
+
+def _powers(factor: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, factor, np.uint64)]))
 
 
-class _Lines:
-    """The lines of one text that hold words, with their windows of ``min_words`` words."""
+class _Pieces:
+    """The pieces of some texts, numbered through, with their windows of ``min_words`` words."""
 
-    def __init__(self, text: str | None, min_words: int) -> None:
-        self.texts = split_lines(text or "")
-        self.bare = [line.strip() for line in self.texts]
-        words = np.array([line.count(" ") + 1 if line else 0 for line in self.bare], np.int64)
-        self.at = np.flatnonzero(words)
-        total = np.concatenate([[0], np.cumsum(words[self.at])])
-        ends = np.searchsorted(total, total[:-1] + min_words)
-        #: Window ``k`` holds the lines from ``k`` to ``ends[k]``; the last lines start none.
-        self.ends = ends[ends < total.size]
+    def __init__(self, texts: list[str], known: _WordHashes) -> None:
+        lines = [[line.split() for line in text.split("\n")] for text in texts]
+        sizes = [sum(map(len, words)) for words in lines]
+        #: Text ``k`` holds the words from ``texts[k]`` to ``texts[k + 1]``.
+        self.texts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        n = int(self.texts[-1])
+        self.hashes = np.fromiter((known[word] for text in lines for words in text for word in words), np.uint64, n)
+        starts = np.cumsum([len(words) for text in lines for words in text], dtype=np.int64)
+        ends = np.concatenate([[True], self.hashes & np.uint64(1) == 1])
+        ends[starts] = True
+        #: Piece ``k`` holds the words from ``cuts[k]`` to ``cuts[k + 1]``.
+        self.cuts = np.append(np.flatnonzero(ends[:-1]), n)
+
+    def find_windows(self, min_words: int) -> None:
+        """Set ``starts`` and ``ends``, the pieces of each window in text order, and ``text``, its text."""
+        text = np.searchsorted(self.texts, self.cuts[:-1], "right") - 1
+        ends = np.searchsorted(self.cuts, self.cuts[:-1] + min_words)
+        full = self.cuts[:-1] + min_words <= self.texts[text + 1]
+        count = full.astype(np.int64)
+        self.starts = np.repeat(np.arange(count.size), count)
+        self.ends = np.repeat(ends - np.cumsum(count) + count, count) + np.arange(self.starts.size)
+        self.text = text[self.starts]
 
     def selected(self, hashes: np.ndarray) -> np.ndarray:
-        """The line with the smallest hash in each window, the last of equals."""
-        starts = np.arange(self.ends.size)
-        best = starts.copy()
-        for step in range(1, int((self.ends - starts).max(initial=0))):
-            at = np.minimum(starts + step, self.ends - 1)
+        """The piece with the smallest hash in each window, the last of equals."""
+        best = self.starts.copy()
+        for step in range(1, int((self.ends - self.starts).max(initial=0))):
+            at = np.minimum(self.starts + step, self.ends - 1)
             best = np.where(hashes[at] <= hashes[best], at, best)
         return best
 
-    def window_hashes(self, hashes: np.ndarray) -> np.ndarray:
-        """A hash of each window's lines, equal for equal lines wherever they stand."""
-        starts = np.arange(self.ends.size)
-        powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(hashes.size, _FACTOR, np.uint64)]))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1])])
-        common = np.uint64(pow(int(powers[-1]), -1, 2**64))
-        return (sums[self.ends] - sums[starts]) * powers[hashes.size - starts] * common
+
+def split_lines(text: str) -> list[str]:
+    """The pieces of a text, cut after lines and sentences; joined they are the text again."""
+    words = [m.start() for m in _WORD.finditer(text)]
+    if not words:
+        return [text] if text else []
+    cuts = [0, *(words[at] for at in _Pieces([text], _WordHashes()).cuts[1:-1]), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _groups(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
+    """Row numbers and texts of rows that hold text, some at a time."""
+    rows, held, size = [], [], 0
+    for row, value in enumerate(texts):
+        text = value.as_py()
+        if text:
+            if held and size + len(text) > GROUP_CHARS:
+                yield rows, held
+                rows, held, size = [], [], 0
+            rows.append(row)
+            held.append(text)
+            size += len(text)
+    if held:
+        yield rows, held
 
 
 def _winnow(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
         for batch in batches:
-            rows, chosen, first, sizes, windows = [], [], [], [], []
-            for row, text in enumerate(batch.column(2)):
-                lines = _Lines(text.as_py(), min_words)
-                if lines.ends.size:
-                    hashes = np.fromiter((xxhash.xxh64_intdigest(lines.bare[i]) for i in lines.at), np.uint64, lines.at.size)
-                    selected = lines.selected(hashes)
-                    borders = np.flatnonzero(np.diff(selected, prepend=-1))
-                    rows.append(np.full(borders.size, row))
-                    chosen.append(hashes[selected[borders]])
-                    first.append(borders)
-                    sizes.append(np.diff(borders, append=selected.size))
-                    windows.append(lines.window_hashes(hashes))
-            if rows:
-                offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
-                take = pa.array(np.concatenate(rows))
+            for rows, texts in _groups(batch.column(2)):
+                pieces = _Pieces(texts, known)
+                pieces.find_windows(min_words)
+                if not pieces.starts.size:
+                    continue
+                n = pieces.hashes.size
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(pieces.hashes * _powers(_FACTOR, n)[:-1])])[pieces.cuts]
+                back = _powers(_INVERSE, n)[pieces.cuts]
+                hashes = (sums[1:] - sums[:-1]) * back[:-1]
+                windows = (sums[pieces.ends] - sums[pieces.starts]) * back[pieces.starts]
+                selected = pieces.selected(hashes)
+                borders = np.flatnonzero(np.diff(selected, prepend=-1))
+                text = pieces.text[borders]
+                take = pa.array(np.array(rows)[text])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(take), batch.column(1).take(take),
-                    pa.array(np.concatenate(chosen).view(np.int64)), pa.array(np.concatenate(first).astype(np.int32)),
-                    pa.ListArray.from_arrays(offsets, np.concatenate(windows).view(np.int64)),
+                    batch.column(0).take(take), batch.column(1).take(take), pa.array(hashes[selected[borders]].view(np.int64)),
+                    pa.array((borders - np.searchsorted(pieces.text, text)).astype(np.int32)),
+                    pa.ListArray.from_arrays(np.append(borders, selected.size).astype(np.int32), windows.view(np.int64)),
                 ], schema=_RUNS)
 
     return run
@@ -123,18 +165,20 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _without(text: str, repeated: np.ndarray, min_words: int) -> str:
-    lines = _Lines(text, min_words)
-    gone = np.zeros(len(lines.texts), bool)
+    texts = split_lines(text)
+    pieces = _Pieces([text], _WordHashes())
+    pieces.find_windows(min_words)
+    gone = np.zeros(len(texts), bool)
     for window in repeated:
-        gone[lines.at[window]:lines.at[lines.ends[window] - 1] + 1] = True
-    return "".join(line for line, out in zip(lines.texts, gone) if not out)
+        gone[pieces.starts[window]:pieces.ends[window]] = True
+    return "".join(piece for piece, out in zip(texts, gone) if not out)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, name: str = "n_removed") -> DataFrame:
     """The documents with later copies of repeated passages cut out of ``text``.
 
-    A passage is a run of whole lines or sentences of at least ``min_words`` words; white
-    space around a line doesn't matter.  The added column ``name`` counts the
+    A passage is a run of whole pieces (see ``split_lines``) of at least ``min_words`` words;
+    the kind and amount of white space don't matter.  The added column ``name`` counts the
     characters removed.  Null, empty and short texts stay as they are; rows repeated whole are
     treated alike.
     """

@@ -18,7 +18,7 @@ def slow_repeats(texts, min_words):
             for b in range(a, len(real)):
                 n += len(lines[real[b]].split())
                 if n >= min_words:
-                    window = tuple(lines[i].strip() for i in real[a:b + 1])
+                    window = tuple(word for i in real[a:b + 1] for word in lines[i].split())
                     if window in seen:
                         gone.update(range(real[a], real[b] + 1))
                     seen.add(window)
@@ -29,15 +29,18 @@ def slow_repeats(texts, min_words):
 
 def test_matches_slow_model(spark):
     shared, other = prose(90, 6), prose(91, 5, 3)
+    tabbed, padded = prose(92, 1, 60).replace(" ", "\t", 30).replace(" ", "\xa0"), "Read" + " " * 30 + "more.\n"
     texts = {
         1: prose(1) + "\n" + shared, 2: shared + "\n" + prose(2), 3: prose(3)[:-1] + " " + shared + " " + prose(4),
         4: prose(5) + "\n" + other + "\n" + prose(6), 5: other, 6: prose(1), 7: "Same line again.\n" * 40, 8: "Same line again.\n" * 9 + prose(7),
+        9: prose(8) + "\n" + tabbed, 10: tabbed + "\n" + prose(9), 11: prose(10) + "\n" + padded, 12: padded + prose(11),
     }
     found = cleaned(spark, texts)
     assert found == slow_repeats(texts, line_dedup.MIN_WORDS)
     assert found[1] == texts[1] and found[4] == texts[4]
     assert found[6] == "" and shared.split(".")[1] not in found[3]
     assert prose(4) in found[3]
+    assert found[10] == prose(9) and found[12] == texts[12]
 
 
 def test_short_common_lines_stay(spark):
