@@ -2,7 +2,8 @@
 
 Texts are cut into lines and lines into sentences, the pieces, so that a passage pasted into
 a paragraph is found too.
-A window is the shortest run of pieces from one on with ``min_words`` words.
+A window is a run of pieces with ``min_words`` words that would have fewer without its first
+or without its last piece; together the windows cover every longer run to both ends.
 Each window selects its smallest piece hash (winnowing): two texts that share a
 window select the same piece there, so a repeated passage always shares a selected
 piece.  Selected pieces that occur once end the search for their windows; the others are
@@ -76,9 +77,12 @@ class _Pieces:
     def find_windows(self, min_words: int) -> None:
         """Set ``starts`` and ``ends``, the pieces of each window in text order, and ``text``, its text."""
         text = np.searchsorted(self.texts, self.cuts[:-1], "right") - 1
+        last = np.searchsorted(self.cuts, self.texts[text + 1])
         ends = np.searchsorted(self.cuts, self.cuts[:-1] + min_words)
         full = self.cuts[:-1] + min_words <= self.texts[text + 1]
-        count = full.astype(np.int64)
+        # A start keeps taking pieces until the next start has enough words, or to the end.
+        following = np.append(np.where(full[1:] & (text[1:] == text[:-1]), ends[1:], last[:-1] + 1), last[-1:] + 1)
+        count = np.where(full, np.maximum(following - ends, 1), 0)
         self.starts = np.repeat(np.arange(count.size), count)
         self.ends = np.repeat(ends - np.cumsum(count) + count, count) + np.arange(self.starts.size)
         self.text = text[self.starts]

@@ -7,7 +7,7 @@ def cleaned(spark, texts, **options):
 
 
 def slow_repeats(texts, min_words):
-    """Delete every window that an earlier document, or an earlier place, holds."""
+    """Delete every run of pieces that an earlier document, or an earlier place, holds."""
     seen, out = set(), {}
     for doc_id in sorted(texts):
         lines = line_dedup.split_lines(texts[doc_id])
@@ -22,7 +22,6 @@ def slow_repeats(texts, min_words):
                     if window in seen:
                         gone.update(range(real[a], real[b] + 1))
                     seen.add(window)
-                    break
         out[doc_id] = "".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
@@ -43,6 +42,13 @@ def test_matches_slow_model(spark):
     assert found[10] == prose(9) and found[12] == texts[12]
 
 
+def test_copies_go_to_their_last_word(spark):
+    text = " ".join(prose(k, 1, words) for k, words in enumerate((10, 10, 10, 4)))
+    start = " ".join(prose(k, 1, words) for k, words in enumerate((4, 10, 10, 10), 10))
+    found = cleaned(spark, {1: text, 2: text, 3: prose(20) + "\n" + text + "\n" + prose(21), 4: start, 5: prose(22) + "\n" + start})
+    assert found == {1: text, 2: "", 3: prose(20) + "\n" + prose(21), 4: start, 5: prose(22) + "\n"}
+
+
 def test_short_common_lines_stay(spark):
     texts = {k: prose(k) + "\nRead more here.\n" + prose(k + 50) for k in range(1, 20)}
     assert cleaned(spark, texts) == texts
