@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, by winnowing over line hashes.
 
-Texts are cut into lines and lines into sentences, the pieces, so that a passage pasted into
-a paragraph is found too.
+Texts are cut into lines, lines into sentences, and sentences further at places that only
+the words around them choose, so that a passage has the same pieces wherever it is pasted.
 A window is a run of pieces with ``min_words`` words that would have fewer without its first
 or without its last piece; together the windows cover every longer run to both ends.
 Each window selects its smallest piece hash (winnowing): two texts that share a
@@ -29,6 +29,7 @@ from domusight.session import materialize
 from domusight.sources.tables import read_table
 
 MIN_WORDS = 25
+CUT_WORDS = 6  # equal stretches of a sentence with more words than this share a cut
 GROUP_CHARS = 1_000_000  # texts handled together, unless a single one is longer
 KNOWN_WORDS = 200_000  # word hashes a task remembers
 
@@ -54,6 +55,16 @@ class _WordHashes(dict):
         return found
 
 
+def _slide(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest of each ``size`` neighbours."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values = choose(values[:-step], values[step:])
+        done += step
+    return values
+
+
 def _powers(factor: int, size: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, factor, np.uint64)]))
 
@@ -71,8 +82,14 @@ class _Pieces:
         starts = np.cumsum([len(words) for text in lines for words in text], dtype=np.int64)
         ends = np.concatenate([[True], self.hashes & np.uint64(1) == 1])
         ends[starts] = True
+        # A place is cut if its hash is the smallest of CUT_WORDS neighbours in the sentence.
+        places = np.zeros(n + 2 * CUT_WORDS - 2, np.uint64)
+        inside = places[CUT_WORDS - 1:CUT_WORDS - 1 + n]
+        inside[1:] = (self.hashes[:-1] * np.uint64(_INVERSE) + self.hashes[1:]) * np.uint64(_FACTOR) >> np.uint64(8) | np.uint64(1)
+        inside[ends[:-1]] = 0
+        cut = _slide(np.maximum, _slide(np.minimum, places, CUT_WORDS), CUT_WORDS) == inside
         #: Piece ``k`` holds the words from ``cuts[k]`` to ``cuts[k + 1]``.
-        self.cuts = np.append(np.flatnonzero(ends[:-1]), n)
+        self.cuts = np.append(np.flatnonzero(cut), n)
 
     def find_windows(self, min_words: int) -> None:
         """Set ``starts`` and ``ends``, the pieces of each window in text order, and ``text``, its text."""
@@ -97,7 +114,7 @@ class _Pieces:
 
 
 def split_lines(text: str) -> list[str]:
-    """The pieces of a text, cut after lines and sentences; joined they are the text again."""
+    """The pieces of a text, cut after lines and sentences and within long ones; joined they are the text again."""
     words = [m.start() for m in _WORD.finditer(text)]
     if not words:
         return [text] if text else []

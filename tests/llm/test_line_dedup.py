@@ -49,6 +49,19 @@ def test_copies_go_to_their_last_word(spark):
     assert found == {1: text, 2: "", 3: prose(20) + "\n" + prose(21), 4: start, 5: prose(22) + "\n"}
 
 
+def test_passages_inside_sentences(spark):
+    def words(seed, n):
+        return prose(seed, 1, n)[:-1]
+
+    shared = words(30, 70)
+    texts = {1: f"{words(31, 20)} {shared} {words(32, 20)}", 2: f"{words(33, 33)} {shared} {words(34, 9)}", 3: shared}
+    found = cleaned(spark, texts)
+    assert found[1] == texts[1]
+    assert found[2].startswith(words(33, 33)) and found[2].endswith(words(34, 9))
+    assert len(found[2].split()) <= 33 + 9 + 2 * line_dedup.CUT_WORDS
+    assert len(found[3].split()) <= 2 * line_dedup.CUT_WORDS
+
+
 def test_short_common_lines_stay(spark):
     texts = {k: prose(k) + "\nRead more here.\n" + prose(k + 50) for k in range(1, 20)}
     assert cleaned(spark, texts) == texts
