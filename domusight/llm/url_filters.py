@@ -35,6 +35,10 @@ RULES = [
     Rule("block", "net", "/fr/"),
 ]
 
+#: Tags that state links, with quoted values kept whole, and the attributes of a tag.
+_TAG = r"""(?i)<(?:link|meta|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+'){0,200}+>"""
+_ATTRIBUTE = r"""[^\s"'>/=]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)"""
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -69,12 +73,57 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""))
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's first attribute ``name``, trimmed; null without one."""
+    given = F.filter(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), F.lit(0)), lambda a: a.rlike(rf"(?i)^{name}\s*="))
+    value = F.regexp_replace(F.get(given, F.lit(0)), r"(?s)^[^=]*=\s*", "")
+    return F.replace(F.trim(F.regexp_replace(value, r"""(?s)^"(.*)"$|^'(.*)'$""", "$1$2")), F.lit("&amp;"), F.lit("&"))
+
+
+def resolve_url(target: Column, base: Column) -> Column:
+    """``target`` as a full address, seen from the page ``base``; null if it is empty or only a fragment."""
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    site = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0)
+    path = F.regexp_extract(target, r"(?s)^[^?#]*", 0)
+    folder = F.when(path.startswith("/"), "").otherwise(F.concat(F.lit("/"), F.regexp_replace(url_path(base), r"(?s)^/|[^/]*$", "")))
+    # A last step to a folder ends in a slash.
+    parts = F.split(F.regexp_replace(F.concat(folder, path), r"(?s)/(\.\.?)$", "/$1/"), "/")
+    full = F.array_join(F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step), "/")
+    rest = F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    return (
+        F.when((target == "") | target.startswith("#"), None)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+        .when(target.startswith("?"), F.concat(site, url_path(base), target))
+        .otherwise(F.concat(site, full, rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Redirect and canonical links ``source, target`` that the pages state or that their addresses imply."""
-    target = r"""(?is)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([^"'\s>]+)"""
-    moved = r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh["']?[^>]*\burl=([^"'\s>]+)"""
-    targets = F.array(canonical_url(F.col("url")), *(F.regexp_extract("html", p, 1) for p in (target, moved)))
-    links = pages.where(F.col("url").contains("://")).select(F.col("url").alias("source"), F.explode(targets).alias("target"))
+    """Redirect and canonical links ``source, target`` that the pages state or that their addresses imply.
+
+    Attributes may stand in any order and quotes; relative targets are resolved against the
+    page's base address.
+    """
+    def stated(tag: Column) -> Column:
+        after = F.regexp_replace(_attribute(tag, "content"), r"(?i)^[\s\d.]*[;,]?\s*(url\s*=\s*)?", "")
+        moved = F.trim(F.regexp_replace(after, r"""(?s)^"([^"]*).*|^'([^']*).*""", "$1$2"))
+        canonical = tag.rlike("(?i)^<link") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
+        refresh = tag.rlike("(?i)^<meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
+        return F.when(canonical, _attribute(tag, "href")).when(refresh, moved)
+
+    tags = F.regexp_extract_all("html", F.lit(_TAG), F.lit(0))
+    bases = F.filter(F.transform(F.filter("tags", lambda t: t.rlike("(?i)^<base")), lambda t: _attribute(t, "href")), lambda h: h.isNotNull())
+    found = (
+        pages.where(F.col("url").contains("://")).select("url", tags.alias("tags"))
+        .select("url", F.coalesce(resolve_url(F.get(bases, F.lit(0)), F.col("url")), "url").alias("base"),
+                F.filter(F.transform("tags", stated), lambda t: t.isNotNull()).alias("stated"))
+    )
+    targets = F.concat(F.array(canonical_url(F.col("url"))), F.coalesce(F.transform("stated", lambda t: resolve_url(t, F.col("base"))), F.array()))
+    links = found.select(F.col("url").alias("source"), F.explode(targets).alias("target"))
     return links.where(F.col("target").contains("://") & (F.col("source") != F.col("target")))
 
 

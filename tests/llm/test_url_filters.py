@@ -40,3 +40,22 @@ def test_links_of_pages(spark):
     assert sorted((r.source, r.target) for r in found.collect()) == [
         ("http://m.a.org/1.html?x=1", "https://a.org/1"), ("http://m.a.org/1.html?x=1", "https://a.org/one"), ("https://b.org/2", "https://c.org/")]
     assert judged(spark, []) == {}
+
+
+def test_stated_links_in_any_form(spark):
+    page = "https://a.org/x/y.html?q=1"
+    cases = {
+        "<link href='https://b.org/?a=1&amp;b=2' data-x='>' rel=canonical>": "https://b.org/?a=1&b=2",
+        '<LINK REL="nofollow Canonical"\nHREF = "/top">': "https://a.org/top", "<link rel=canonical href=z/../w.html#t />": "https://a.org/x/w.html#t",
+        "<link rel=canonical href='../..'>": "https://a.org/", "<link rel=canonical href='//c.org/1'>": "https://c.org/1",
+        "<link rel=canonical href='?p=2'>": "https://a.org/x/y.html?p=2", "<link rel=canonical href='#top'>": None,
+        """<meta content="0; url='https://d.org/a b'" http-equiv=refresh>""": "https://d.org/a b",
+        "<meta http-equiv='Refresh' content='5;next'>": "https://a.org/x/next", "<meta http-equiv=refresh content=30>": None,
+        "<base href='/deep/er/'><link rel=canonical href=one>": "https://a.org/deep/er/one",
+        "<link rel=stylesheet href=/s.css><meta name=description content='rel=canonical href=/no'>": None,
+    }
+    for k, (html, target) in enumerate(cases.items()):
+        cases[html] = (f"{page}&k={k}", target)
+    rows = [(url, f"<head>{html}</head>") for html, (url, _) in cases.items()]
+    found = url_filters.page_links(spark.createDataFrame(rows, "url string, html string")).where("target != 'https://a.org/x/y'")
+    assert {r.source: r.target for r in found.collect()} == {url: target for url, target in cases.values() if target}
