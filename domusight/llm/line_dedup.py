@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusight.llm.common import free_name, row_key, spread_join
-from domusight.session import materialize
+from domusight.session import job_dir, materialize
 from domusight.sources.tables import read_table
 
 MIN_WORDS = 25
@@ -165,17 +165,24 @@ def _winnow(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back; columns compress far better than the rows of a checkpoint."""
+    path = f"{job_dir(df.sparkSession, 'line_dedup')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Windows seen before in an earlier document or further up in the same one.
 
     Returns ``key`` (see ``row_key``) and ``repeated``, the sorted window numbers, for
     each row with any.  Rows repeated whole count as one row.
     """
-    runs = materialize(docs.select("doc_id", row_key().alias("key"), "text").mapInArrow(
-        _winnow(min_words), "doc_id long, key long, selected long, first int, windows array<long>"))
+    runs = _stored(docs.select("doc_id", row_key().alias("key"), "text").mapInArrow(
+        _winnow(min_words), "doc_id long, key long, selected long, first int, windows array<long>"), "runs")
     shared = materialize(runs.groupBy("selected").agg(F.count("*").alias("n")).where("n > 1"))
     # Few runs are left; stored, they are not joined anew for each use below.
-    common = materialize(spread_join(runs, shared, "selected", ["key", "first"], "left_semi").select("doc_id", "key", "first", "windows"))
+    common = _stored(spread_join(runs, shared, "selected", ["key", "first"], "left_semi").select("doc_id", "key", "first", "windows"), "common")
     seen = common.select("doc_id", "key", "first", F.posexplode("windows").alias("step", "hash"))
     seen = seen.select("hash", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", (F.col("first") + F.col("step")).alias("window")).alias("at"))
     earliest = materialize(seen.groupBy("hash").agg(F.min("at").alias("earliest"), F.count("*").alias("n")).where("n > 1"))
