@@ -49,15 +49,15 @@ class Patterns:
         self.block = min(2, size)
         self.longest = size - self.block + 1
         self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.buckets: dict[tuple, dict[tuple, set[str | None]]] = defaultdict(lambda: defaultdict(set))
 
-    def add(self, words: tuple[bytes, ...], item: str) -> None:
+    def add(self, words: tuple[bytes, ...], item: str | None) -> None:
         for end in range(self.block, self.size + 1):
             block = words[end - self.block:end]
             self.shift[block] = min(self.shift.get(block, self.longest), self.size - end)
         self.buckets[words[-self.block:] + words[:self.block]][words].add(item)
 
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str | None]]]:
         """Start and items of each occurrence, in text order."""
         size, block, longest, jump = self.size, self.block, self.longest, self.shift.get
         end = size
@@ -73,7 +73,7 @@ class Patterns:
             end += step
 
 
-def build_patterns(items: Iterable[tuple[str, list[bytes]]], window: int = WINDOW_WORDS) -> list[Patterns]:
+def build_patterns(items: Iterable[tuple[str | None, list[bytes]]], window: int = WINDOW_WORDS) -> list[Patterns]:
     """Search tables of all windows of the items, one for each pattern length."""
     tables: dict[int, Patterns] = {}
     for item, words in items:
@@ -100,7 +100,7 @@ def _searcher(shared) -> Callable[[], Callable[[bytes | None], dict]]:
                     spans.append([start, end])
             return {
                 "n_words": len(words), "n_hit": sum(e - s for s, e in spans), "spans": spans,
-                "items": sorted(set().union(*(items for *_, items in found))),
+                "items": sorted(set().union(*(items for *_, items in found)) - {None}),
             }
 
         return search
@@ -108,9 +108,9 @@ def _searcher(shared) -> Callable[[], Callable[[bytes | None], dict]]:
     return make
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
     held, size = [], 0
-    rows = benchmark.where(F.col("item_id").isNotNull()).select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     for item, text in rows.toLocalIterator():
         words = split_words(bytes(text) if text is not None else None)
         if held and size + len(words) > block_words:
@@ -141,8 +141,8 @@ def search_benchmark(
 
     ``n_words`` counts the text's words, ``n_hit`` those inside an occurrence, ``spans``
     lists the merged occurrences as word positions (end exclusive), ``items`` the
-    item ids as sorted text.  Null and empty texts hold nothing; items without an
-    id or without words are not searched for.  A benchmark of over ``block_words`` is searched
+    item ids as sorted text.  Null and empty texts hold nothing.  Items without an id
+    count as hits but add none to ``items``; those without words are not searched for.  A benchmark of over ``block_words`` is searched
     for in several passes, whose findings are merged.
     """
     spark = docs.sparkSession

@@ -21,14 +21,14 @@ def slow_hits(text, items):
             for b in range(len(words) - size + 1):
                 if words[b:b + size] == wanted[a:a + size]:
                     hit.update(range(b, b + size))
-                    found.add(str(item))
+                    found.update([] if item is None else [str(item)])
     return len(words), len(hit), sorted(found)
 
 
-ITEMS = [(1, prose(50, 3)), (2, "Copper valley"), (3, "é"), (4, None), (5, " ,; "), (10, prose(50, 3)), (11, prose(51, 1, 14))]
+ITEMS = [(1, prose(50, 3)), (2, "Copper valley"), (3, "é"), (4, None), (5, " ,; "), (10, prose(50, 3)), (11, prose(51, 1, 14)), (None, prose(52, 2)), (None, prose(50, 1))]
 TEXTS = {
     1: prose(1) + " so " + prose(50, 3) + " and on " + prose(2), 2: prose(50, 3)[7:110], 3: "the COPPER-valley, é", 4: prose(51, 1, 14) * 3,
-    5: prose(3), 6: None, 7: "", 8: "É é copper copper valley valley", 9: prose(50, 2).upper() + " é" + prose(51, 1, 13),
+    10: prose(4) + " " + prose(52, 2), 5: prose(3), 6: None, 7: "", 8: "É é copper copper valley valley", 9: prose(50, 2).upper() + " é" + prose(51, 1, 13),
 }
 
 
@@ -44,7 +44,7 @@ def test_contaminated_documents_go(spark):
     benchmark = spark.createDataFrame([(1, prose(50, 3)), (None, prose(1))], "item_id long, text string")
     texts = {1: prose(1, 60), 2: prose(2, 30) + prose(50, 3), 3: prose(3, 900) + prose(50, 3), 4: None}
     kept = decontamination.decontaminate(documents(spark, texts), benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4]
 
 
 def test_share_border(spark):
