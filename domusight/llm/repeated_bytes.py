@@ -35,6 +35,7 @@ MIN_BYTES = 50
 GRAM_BYTES = 16
 BUCKET_BYTES = 64_000_000  # text whose anchors meet in one task
 GROUP_BYTES = 500_000  # texts hashed together, unless a single one is longer
+PART_BYTES = 16_000_000  # texts whose copies are found before sending
 SCAN_STRINGS = 400_000  # suffixes sorted together, unless a single anchor has more
 COMMON_DOCS = 10_000  # anchors in more documents are dealt string by string
 
@@ -81,7 +82,7 @@ def _stretches(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
     stop = np.minimum(np.append(begin[1:], lowest.size), ends[text] - min_bytes + 1)
     count = np.maximum(stop - begin, 0)
     parts = -(-count // reach)
-    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    within = _places_within(parts)
     begin, text, count = (np.repeat(a, parts) for a in (begin, text, count))
     return text, lowest[begin], begin + within * reach - starts[text], np.minimum(count - within * reach, reach)
 
@@ -102,53 +103,67 @@ def _groups(column: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         yield np.array(rows), held
 
 
+def _places_within(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each of several ranges."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def _cuts(sorted_values: np.ndarray) -> np.ndarray:
     """Where runs of equal values start."""
     return np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1])) if sorted_values.size else np.zeros(0, int)
 
 
-_ANCHORS = "bucket int, docs binary, sizes binary, anchors binary, copies binary"
+#: Rows for a bucket hold arrays: documents, how many entries each has, and the entries.  Rows whose
+#: entries need no answer from the bucket leave the last array empty.
+_ANCHORS = "bucket int, docs binary, sizes binary, tags binary, copies binary"
 
 
-def _by_doc(docs: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts by document, the documents, how many anchors each has, and where they start."""
+def _by_doc(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts by document, the documents, how many entries each has, and where they start."""
     order = np.argsort(docs, kind="stable")
     at = _cuts(docs[order])
-    return order, docs[order][at], np.diff(np.append(at, docs.size)), at
+    return order, docs[order][at], np.diff(np.append(at, docs.size)).astype(np.int32), at
+
+
+def _tags(anchors: np.ndarray) -> np.ndarray:
+    """Half of an anchor's bits tell it apart inside its bucket; a rare mix-up costs work, not results."""
+    return (anchors >> np.uint64(32)).astype(np.uint32)
+
+
+def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = list(zip(*rows))
+    arrays = [pa.array(columns[0], pa.int32()), *(pa.array([v if isinstance(v, bytes) else v.tobytes() for v in c], pa.binary()) for c in columns[1:])]
+    return pa.RecordBatch.from_arrays(arrays, names)
 
 
 def _send_anchors(buckets: int, min_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each anchor of a batch once, to its bucket; and those in several documents of the batch as found."""
-    schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("docs", "sizes", "anchors", "copies"))])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             found = [(keys[rows[text]], anchor) for rows, texts in _groups(batch.column(1))
                      for text, anchor, _, _ in [_stretches(texts, min_bytes)]]
-            if not found:
+            docs, anchors = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, np.uint64))
+            if not docs.size:
                 continue
-            docs, anchors = (np.concatenate(part) for part in zip(*found))
             order = np.lexsort((docs, anchors))
             docs, anchors = docs[order], anchors[order]
-            new = np.append(True, (docs[1:] != docs[:-1]) | (anchors[1:] != anchors[:-1]))[:docs.size]
+            new = np.append(True, (docs[1:] != docs[:-1]) | (anchors[1:] != anchors[:-1]))
             docs, anchors = docs[new], anchors[new]
             first = _cuts(anchors)
             copies = np.diff(np.append(first, anchors.size))
             shared = np.repeat(copies > 1, copies)
             rows = []
             if shared.any():
-                order, ids, sizes, _ = _by_doc(docs[shared], anchors[shared])
-                # Nothing is left to find out here; any bucket passes these on.
-                rows.append((int(ids[0] % buckets), ids, sizes, anchors[shared][order], np.zeros(0, np.uint16)))
-            docs, anchors, copies = docs[first], anchors[first], np.minimum(copies, 65_535)
+                order, ids, sizes, _ = _by_doc(docs[shared])
+                rows.append((int(ids[0] % buckets), ids, sizes, _tags(anchors[shared][order]), b""))
+            docs, anchors, copies = docs[first], anchors[first], np.minimum(copies, 65_535).astype(np.uint16)
             home = (anchors % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((docs, home))
+            order = np.argsort(home, kind="stable")
             for part in np.split(order, _cuts(home[order])[1:]):
-                inner, ids, sizes, _ = _by_doc(docs[part], anchors[part])
-                rows.append((int(home[part[0]]), ids, sizes, anchors[part][inner], copies[part][inner].astype(np.uint16)))
-            packed = zip(*((b, i.tobytes(), s.astype(np.int32).tobytes(), a.tobytes(), c.tobytes()) for b, i, s, a, c in rows))
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(packed, schema.types)], schema=schema)
+                inner, ids, sizes, _ = _by_doc(docs[part])
+                rows.append((int(home[part[0]]), ids, sizes, _tags(anchors[part][inner]), copies[part][inner]))
+            yield _packed(rows, ["bucket", "docs", "sizes", "tags", "copies"])
 
     return run
 
@@ -159,33 +174,26 @@ def _shared_anchors(common_docs: int) -> Callable[[pa.Table], pa.Table]:
     A row without a document lists anchors that stand in over ``common_docs`` documents.
     """
     def find(bucket: pa.Table) -> pa.Table:
-        docs, anchors, copies, out = [], [], [], []
-        for row in bucket.select(["docs", "sizes", "anchors", "copies"]).to_batches():
-            for ids, sizes, held, counts in zip(*(column.to_pylist() for column in row.columns)):
-                of = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32))
-                held, counts = np.frombuffer(held, np.uint64), np.frombuffer(counts, np.uint16)
-                if counts.size:
-                    docs.append(of)
-                    anchors.append(held)
-                    copies.append(counts)
-                else:
-                    out.append((of, held))
-        common = np.zeros(0, np.uint64)
-        if docs:
-            docs, anchors, copies = map(np.concatenate, (docs, anchors, copies))
-            order = np.argsort(anchors)
-            docs, anchors, copies = docs[order], anchors[order], copies[order]
-            first = _cuts(anchors)
-            common = anchors[first][np.add.reduceat(copies.astype(np.int64), first) > common_docs]
-            times = np.diff(np.append(first, anchors.size))
+        known, asked = [], []
+        for ids, sizes, tags, copies in zip(*(bucket[name].to_pylist() for name in ("docs", "sizes", "tags", "copies"))):
+            docs = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32))
+            (asked if copies else known).append((docs, np.frombuffer(tags, np.uint32), np.frombuffer(copies, np.uint16)))
+        common = np.zeros(0, np.uint32)
+        if asked:
+            docs, tags, copies = (np.concatenate(part) for part in zip(*asked))
+            order = np.argsort(tags)
+            docs, tags, copies = docs[order], tags[order], copies[order]
+            first = _cuts(tags)
+            common = tags[first][np.add.reduceat(copies.astype(np.int64), first) > common_docs]
+            times = np.diff(np.append(first, tags.size))
             new = np.repeat(times > 1, times) & (copies == 1)
-            out.append((docs[new], anchors[new]))
+            known.append((docs[new], tags[new], None))
         ids, lists = [], []
-        for of, held in out:
-            order, documents, sizes, at = _by_doc(of, held)
-            held = held[order]
+        for of, tags, _ in known:
+            order, documents, sizes, at = _by_doc(of)
+            tags = tags[order]
             ids += documents.tolist()
-            lists += [held[a:a + n].tobytes() for a, n in zip(at, sizes)]
+            lists += [tags[a:a + n].tobytes() for a, n in zip(at.tolist(), sizes.tolist())]
         if common.size:
             ids.append(None)
             lists.append(common.tobytes())
@@ -194,57 +202,67 @@ def _shared_anchors(common_docs: int) -> Callable[[pa.Table], pa.Table]:
     return find
 
 
-_STRETCHES = "bucket int, doc long, id long, anchor long, start long, text binary, size int"
+_STRETCHES = "bucket int, docs binary, sizes binary, starts binary, lengths binary, ids binary, tags binary, text binary"
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most ``PART_BYTES`` of text, unless a single one is longer."""
+    sizes = np.cumsum(pc.binary_length(batch.column(2)).fill_null(0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // PART_BYTES, prepend=-1))
+    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), batch.num_rows]):
+        yield batch.slice(a, b - a)
 
 
 def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The text around shared anchors, each different stretch of a batch once and from its earliest document.
+    """The text around shared anchors, each different stretch once and from its earliest document.
 
-    Later copies in the batch are repeats for sure; they come without text.
+    Later copies that were met together with it are repeats for sure; their spans need no text.
     """
-    fields = [("bucket", pa.int32()), ("doc", pa.int64()), ("id", pa.int64()), ("anchor", pa.int64()),
-              ("start", pa.int64()), ("text", pa.binary()), ("size", pa.int32())]
-    schema = pa.schema(fields)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            shared = np.unique(np.frombuffer(b"".join(b"".join(held) for held in batch.column(3).to_pylist()), np.uint64))
-            found = []
-            for rows, texts in _groups(batch.column(2)):
+        for part in (part for batch in batches for part in _parts(batch)):
+            keys, ids = part.column(0).to_numpy(), part.column(1).to_numpy()
+            shared = np.unique(np.frombuffer(b"".join(tags for held in part.column(3).to_pylist() for tags in held), np.uint32))
+            found, pieces = [], []
+            for rows, texts in _groups(part.column(2)):
                 text, anchor, start, count = _stretches(texts, min_bytes)
-                if not shared.size:
-                    continue
-                known = shared[np.minimum(np.searchsorted(shared, anchor), shared.size - 1)] == anchor
-                text, anchor, start, count = text[known], anchor[known], start[known], count[known]
-                apart = np.isin(anchor, common)
+                kept = np.isin(_tags(anchor), shared)
+                text, anchor, start, count = text[kept], anchor[kept], start[kept], count[kept]
+                apart = np.isin(_tags(anchor), common)
                 if apart.any():
                     # One string each for anchors with many surroundings.
                     times = np.where(apart, count, 1)
-                    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    step = _places_within(times)
                     text, anchor, start, count, apart = (np.repeat(a, times) for a in (text, anchor, start, count, apart))
                     start, count = start + step, np.where(apart, 1, count)
-                for t, key, a, n, alone in zip(text.tolist(), anchor.tolist(), start.tolist(), count.tolist(), apart.tolist()):
-                    piece = texts[t][a:a + n + min_bytes - 1]
-                    found.append((int(rows[t]), a, piece, xxhash.xxh64_intdigest(piece) if alone else key))
-            earliest: dict[bytes, int] = {}
-            for row, _, piece, _ in found:
-                seen = earliest.get(piece)
-                if seen is None or ids[row] < seen:
-                    earliest[piece] = ids[row]
-            sent, columns = 0, [[] for _ in fields]
-            for row, start, piece, key in found:
-                own = earliest[piece] == ids[row]
-                values = (key % buckets if own else int(keys[row]) % buckets, keys[row], ids[row], key - 2**64 if key >= 2**63 else key,
-                          start, piece if own else None, len(piece))
-                for column, value in zip(columns, values):
-                    column.append(value)
-                sent += 1
-                if sent % 50_000 == 0:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
-                    columns = [[] for _ in fields]
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+                size = count + min_bytes - 1
+                here = [texts[t][a:a + n] for t, a, n in zip(text.tolist(), start.tolist(), size.tolist())]
+                for k in np.flatnonzero(apart).tolist():
+                    anchor[k] = xxhash.xxh64_intdigest(here[k])
+                pieces += here
+                found.append((rows[text], anchor, start, size))
+            if not pieces:
+                continue
+            row, anchor, start, size = (np.concatenate(column) for column in zip(*found))
+            code = pa.array(pieces, pa.binary()).dictionary_encode().indices.to_numpy()
+            earliest = np.full(int(code.max()) + 1, NO_ID)
+            np.minimum.at(earliest, code, ids[row])
+            own = ids[row] == earliest[code]
+            rows = []
+            if not own.all():
+                docs, spans = _spans_by_doc(keys[row[~own]], start[~own], start[~own] + size[~own])
+                counts = np.array([len(s) for s in spans], np.int32)
+                spans = np.concatenate(spans)
+                rows.append((int(docs[0] % buckets), docs, counts, spans[:, 0].copy(), spans[:, 1] - spans[:, 0], b"", b"", b""))
+            own = np.flatnonzero(own)
+            home = (anchor[own] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(home, kind="stable")
+            for places in np.split(own[order], _cuts(home[order])[1:]):
+                inner, docs, counts, at = _by_doc(keys[row[places]])
+                places = places[inner]
+                text = pa.compress(b"".join(map(pieces.__getitem__, places.tolist())), "zstd", asbytes=True)
+                rows.append((int(anchor[places[0]] % np.uint64(buckets)), docs, counts, start[places], size[places], ids[row[places[at]]],
+                             _tags(anchor[places]), text))
+            yield _packed(rows, ["bucket", "docs", "sizes", "starts", "lengths", "ids", "tags", "text"])
 
     return run
 
@@ -302,73 +320,91 @@ def maximal_repeats(texts: list[bytes], min_bytes: int = MIN_BYTES) -> Iterator[
         yield length, text[first:last + 1], start[first:last + 1]
 
 
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """Spans (first, end) joined where they touch or overlap, in order."""
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    new = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
+    return np.stack([spans[new, 0], reach[np.append(new[1:], reach.size) - 1]], 1)
+
+
+def _spans_by_doc(docs: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    order, found, sizes, at = _by_doc(docs)
+    spans = np.stack([firsts[order], ends[order]], 1).astype(np.int64)
+    return found, [_joined(spans[a:a + n]) for a, n in zip(at.tolist(), sizes.tolist())]
+
+
+def _texts(packed: bytes, lengths: np.ndarray) -> pa.Array:
+    ends = np.cumsum(lengths)
+    data = pa.decompress(packed, int(ends[-1]), "zstd")
+    return pa.Array.from_buffers(pa.binary(), ends.size, [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), data])
+
+
 def _repeated_spans(min_bytes: int) -> Callable[[pa.Table], pa.Table]:
     """For a bucket: the spans of each document that earlier documents hold too."""
     def find(bucket: pa.Table) -> pa.Table:
-        sure = bucket.filter(pc.is_null(bucket["text"]))
-        docs, begins, lengths = ([sure[name].to_numpy()] for name in ("doc", "start", "size"))
-        open_ = bucket.filter(pc.is_valid(bucket["text"]))
-        open_ = open_.take(pc.sort_indices(open_, [("anchor", "ascending")]))
-        doc, ids, anchor, start = (open_[name].to_numpy() for name in ("doc", "id", "anchor", "start"))
-        coded = open_["text"].combine_chunks().dictionary_encode() if len(open_) else pa.array([], pa.binary()).dictionary_encode()
-        code, texts = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        earliest = np.full(len(texts), NO_ID)
-        np.minimum.at(earliest, code, ids)
-        sizes = np.array([len(t) for t in texts], np.int64)
-
-        def add(places: np.ndarray, offset: np.ndarray | int, length: np.ndarray) -> None:
-            docs.append(doc[places])
-            begins.append(start[places] + offset)
-            lengths.append(length)
-
-        later = np.flatnonzero(ids > earliest[code])
-        add(later, 0, sizes[code[later]])
-        own = np.flatnonzero(ids == earliest[code])
-        # Stretches are numbered in order of their anchors, so those of an anchor are neighbours.
-        home = np.zeros(len(texts), np.int64)
-        home[code] = anchor
-        cuts = np.append(_cuts(home), len(texts))
-        own = own[np.argsort(code[own], kind="stable")]
-        places = np.searchsorted(code[own], np.arange(len(texts) + 1))
-        strings = np.concatenate([[0], np.cumsum(sizes - min_bytes + 1)])
-        block: list[int] = []
-
-        def scan() -> None:
-            numbers = np.array(block)
-            for length, text, offset in maximal_repeats([texts[k] for k in block], min_bytes):
-                members = numbers[text]
-                repeated = earliest[members] > earliest[members].min()
-                for k, at in zip(members[repeated].tolist(), offset[repeated].tolist()):
-                    held = own[places[k]:places[k + 1]]
-                    add(held, at, np.full(held.size, length))
-
-        waiting = 0
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            if b - a > 1:
-                block += range(a, b)
-                waiting += int(strings[b] - strings[a])
-                if waiting >= SCAN_STRINGS:
-                    scan()
-                    block, waiting = [], 0
-        if block:
-            scan()
-        docs, begins, lengths = (np.concatenate(part).astype(np.int64) for part in (docs, begins, lengths))
-        order = np.lexsort((begins, docs))
-        docs, begins, ends = docs[order], begins[order], (begins + lengths)[order]
-        at = _cuts(docs)
-        lists = [np.stack([begins[a:b], ends[a:b]], 1).tobytes() for a, b in zip(at, np.append(at[1:], docs.size))]
-        return pa.table({"doc": pa.array(docs[at], pa.int64()), "found": pa.array(lists, pa.binary())})
+        spans, asked, texts = [], [], []
+        for docs, sizes, starts, lengths, ids, tags, text in zip(*(bucket[name].to_pylist() for name in bucket.column_names[-7:])):
+            sizes, starts, lengths = np.frombuffer(sizes, np.int32), np.frombuffer(starts, np.int64), np.frombuffer(lengths, np.int64)
+            docs = np.repeat(np.frombuffer(docs, np.int64), sizes)
+            if text:
+                asked.append((docs, starts, np.repeat(np.frombuffer(ids, np.int64), sizes), np.frombuffer(tags, np.uint32)))
+                texts.append(_texts(text, lengths))
+            else:
+                spans.append((docs, starts, starts + lengths))
+        if asked:
+            spans += _compare([np.concatenate(part) for part in zip(*asked)], pa.concat_arrays(texts), min_bytes)
+        docs, found = _spans_by_doc(*(np.concatenate(part) for part in zip(*spans))) if spans else (np.zeros(0, int), [])
+        return pa.table({"doc": pa.array(docs, pa.int64()), "found": pa.array([f.tobytes() for f in found], pa.binary())})
 
     return find
 
 
-def _merged(found: list[bytes]) -> np.ndarray:
-    """Spans joined where they touch or overlap, in order."""
-    spans = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(spans[:, 1])
-    new = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
-    return np.stack([spans[new, 0], reach[np.append(new[1:], reach.size) - 1]], 1)
+def _compare(stretches: list[np.ndarray], texts: pa.Array, min_bytes: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Spans of stretches (documents, starts, ids and tags of anchors) that a document with a smaller id holds."""
+    # Different stretches are numbered in order of their anchors, so those of an anchor are neighbours.
+    order = np.argsort(stretches[3], kind="stable")
+    docs, starts, ids, tags = (column[order] for column in stretches)
+    coded = texts.take(pa.array(order)).dictionary_encode()
+    code, different = coded.indices.to_numpy(), coded.dictionary
+    earliest = np.full(len(different), NO_ID)
+    np.minimum.at(earliest, code, ids)
+    sizes = pc.binary_length(different).to_numpy().astype(np.int64)
+    later = ids > earliest[code]
+    spans = [(docs[later], starts[later], starts[later] + sizes[code[later]])]
+    own = np.flatnonzero(~later)
+    own = own[np.argsort(code[own], kind="stable")]
+    held = np.searchsorted(code[own], np.arange(len(different) + 1))
+    home = np.zeros(len(different), np.uint32)
+    home[code] = tags
+    cuts = np.append(_cuts(home), len(different))
+    strings = np.concatenate([[0], np.cumsum(sizes - min_bytes + 1)])
+    block: list[int] = []
+
+    def scan() -> None:
+        numbers, repeats = np.array(block), []
+        for length, text, offset in maximal_repeats(different.take(pa.array(numbers)).to_pylist(), min_bytes):
+            members = numbers[text]
+            later = earliest[members] > earliest[members].min()
+            repeats.append((members[later], offset[later], np.full(later.sum(), length)))
+        if repeats:
+            members, offset, length = (np.concatenate(column) for column in zip(*repeats))
+            times = held[members + 1] - held[members]
+            places = own[np.repeat(held[members], times) + _places_within(times)]
+            first = starts[places] + np.repeat(offset, times)
+            spans.append((docs[places], first, first + np.repeat(length, times)))
+
+    waiting = 0
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        if b - a > 1:
+            block += range(a, b)
+            waiting += int(strings[b] - strings[a])
+            if waiting >= SCAN_STRINGS:
+                scan()
+                block, waiting = [], 0
+    if block:
+        scan()
+    return spans
 
 
 _SPANS = "spans array<struct<first: long, end: long>>, kept binary"
@@ -379,7 +415,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, kept = [], []
         for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            cut = _merged(found).tolist() if found else []
+            cut = _joined(np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)).tolist() if found else []
             text = text or b""
             edges = [0, *(edge for pair in cut for edge in pair), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -407,7 +443,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int =
      .groupBy("bucket").applyInArrow(_shared_anchors(common_docs), "doc long, anchors binary").write.parquet(path))
     shared = spark.read.parquet(path)
     # Few anchors stand in so many documents: their number is bounded by the text's size over common_docs.
-    common = np.frombuffer(b"".join(r.anchors for r in shared.where("doc is null").select("anchors").collect()), np.uint64)
+    common = np.frombuffer(b"".join(r.anchors for r in shared.where("doc is null").select("anchors").collect()), np.uint32)
     held = shared.where("doc is not null").groupBy("doc").agg(F.collect_list("anchors").alias("anchors"))
     found = (
         keyed.join(held, "doc").select("doc", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", "anchors")
