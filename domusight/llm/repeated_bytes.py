@@ -33,7 +33,7 @@ from domusight.sources.tables import read_table
 
 MIN_BYTES = 50
 GRAM_BYTES = 16
-BUCKET_BYTES = 64_000_000  # text whose anchors meet in one task
+BUCKET_BYTES = 16_000_000  # text whose anchors meet in one task
 GROUP_BYTES = 500_000  # texts hashed together, unless a single one is longer
 PART_BYTES = 16_000_000  # texts whose copies are found before sending
 SCAN_STRINGS = 400_000  # suffixes sorted together, unless a single anchor has more
@@ -213,6 +213,13 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
+def _held(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which ``values`` are among the sorted ones."""
+    if not sorted_values.size:
+        return np.zeros(values.size, bool)
+    return sorted_values[np.minimum(np.searchsorted(sorted_values, values), sorted_values.size - 1)] == values
+
+
 def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text around shared anchors, each different stretch once and from its earliest document.
 
@@ -225,9 +232,9 @@ def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callabl
             found, pieces = [], []
             for rows, texts in _groups(part.column(2)):
                 text, anchor, start, count = _stretches(texts, min_bytes)
-                kept = np.isin(_tags(anchor), shared)
+                kept = _held(shared, _tags(anchor))
                 text, anchor, start, count = text[kept], anchor[kept], start[kept], count[kept]
-                apart = np.isin(_tags(anchor), common)
+                apart = _held(common, _tags(anchor))
                 if apart.any():
                     # One string each for anchors with many surroundings.
                     times = np.where(apart, count, 1)
@@ -443,7 +450,7 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int =
      .groupBy("bucket").applyInArrow(_shared_anchors(common_docs), "doc long, anchors binary").write.parquet(path))
     shared = spark.read.parquet(path)
     # Few anchors stand in so many documents: their number is bounded by the text's size over common_docs.
-    common = np.frombuffer(b"".join(r.anchors for r in shared.where("doc is null").select("anchors").collect()), np.uint32)
+    common = np.unique(np.frombuffer(b"".join(r.anchors for r in shared.where("doc is null").select("anchors").collect()), np.uint32))
     held = shared.where("doc is not null").groupBy("doc").agg(F.collect_list("anchors").alias("anchors"))
     found = (
         keyed.join(held, "doc").select("doc", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", "anchors")
