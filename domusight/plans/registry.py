@@ -194,6 +194,11 @@ def registry_next_suffix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry_next_suffix(registry_entries(tables.registry_lines(spark, tables_dir)))
 
 
+def _address(suffix: str) -> Column:
+    """The client address of an integer suffix; however the registry wrote it, '05' or '+5' is 5."""
+    return F.concat(F.lit(ADDRESS_PREFIX), F.col(suffix).cast("string"))
+
+
 def _machine_plan(entries: DataFrame, checked: DataFrame) -> DataFrame:
     """Per machine reached by a valid request: state, address and final values.
 
@@ -203,7 +208,7 @@ def _machine_plan(entries: DataFrame, checked: DataFrame) -> DataFrame:
     current = entries.where(~F.col("is_legacy"))
     known = current.groupBy("machine_id").agg(
         F.max(F.col("ip_suffix").isNull()).alias("_bad"),
-        F.max_by("ip", "line_no").alias("_last_ip"),
+        F.max_by(_address("ip_suffix"), "line_no").alias("_last_ip"),
         F.count(F.lit(1)).cast("bigint").alias("_entries"),
     )
     valid = checked.where(F.col("error").isNull())
@@ -225,7 +230,7 @@ def _machine_plan(entries: DataFrame, checked: DataFrame) -> DataFrame:
     return machines.join(fresh, "machine_id", "left").withColumn(
         "_ip",
         F.when(F.col("_state") == "existing", F.col("_last_ip"))
-        .when(F.col("_state") == "new", F.concat(F.lit(ADDRESS_PREFIX), F.col("_suffix").cast("string"))),
+        .when(F.col("_state") == "new", _address("_suffix")),
     )
 
 
@@ -252,7 +257,7 @@ def _updated_registry(entries: DataFrame, plan: DataFrame) -> DataFrame:
         entries["line_no"], entries["machine_id"],
         F.coalesce(F.col("_name"), entries["name"]).alias("name"),
         F.coalesce(F.col("_key"), entries["public_key"]).alias("public_key"),
-        entries["ip"], entries["ip_suffix"], entries["is_legacy"],
+        F.when(F.col("_key").isNotNull(), _address("ip_suffix")).otherwise(entries["ip"]).alias("ip"), entries["ip_suffix"], entries["is_legacy"],
     )
     added = plan.where(F.col("_state") == "new").select(
         F.col("_line_no").alias("line_no"), "machine_id", F.col("_final.client_name").alias("name"),

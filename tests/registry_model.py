@@ -60,7 +60,7 @@ def apply(registry, requests):
                 out["error"] = "invalid_suffix"
             elif matches:
                 for e in matches:
-                    e["name"], e["public_key"] = r["client_name"], r["public_key"]
+                    e["name"], e["public_key"], e["ip"] = r["client_name"], r["public_key"], f"10.0.0.{e['ip_suffix']}"
                 out["assigned_ip"], out["is_new"] = matches[-1]["ip"], False
             else:
                 top = max([e["ip_suffix"] for e in registry if e["ip_suffix"] is not None] + [1])

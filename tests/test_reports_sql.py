@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from domusight.plans import agencies, communes, dedup, market, pricing, quality, runs, snapshot
+from domusight.plans import agencies, cleaning, communes, dedup, deliveries, history, market, matching, pricing, quality, runs, snapshot
+from domusight.streaming import silence
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -28,6 +29,10 @@ REPORTS = [
     (pricing, "listing_price_drops"), (communes, "commune_monthly_price"),
     (runs, "run_error_summary"), (quality, "stale_active_listings"),
     (communes, "days_on_market_by_commune"),
+    (cleaning, "clean_listings_build"), (deliveries, "scrape_delivery_reconciliation"),
+    (history, "active_stock_history"), (history, "ad_history_build"), (history, "time_on_market_curve"),
+    (matching, "fingerprint_recovery"), (matching, "comparable_listings"), (matching, "likely_duplicate_listings"),
+    (silence, "silent_ad_alerts_stream"),
 ]
 
 
