@@ -347,8 +347,11 @@ def _texts(packed: bytes, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), ends.size, [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), data])
 
 
-def _repeated_spans(min_bytes: int) -> Callable[[pa.Table], pa.Table]:
-    """For a bucket: the spans of each document that earlier documents hold too."""
+_FOUND = "group int, docs binary, sizes binary, spans binary"
+
+
+def _repeated_spans(min_bytes: int, groups: int) -> Callable[[pa.Table], pa.Table]:
+    """For a bucket: the spans that earlier documents hold too, packed by ``groups`` of documents."""
     def find(bucket: pa.Table) -> pa.Table:
         spans, asked, texts = [], [], []
         for docs, sizes, starts, lengths, ids, tags, text in zip(*(bucket[name].to_pylist() for name in bucket.column_names[-7:])):
@@ -361,12 +364,30 @@ def _repeated_spans(min_bytes: int) -> Callable[[pa.Table], pa.Table]:
                 spans.append((docs, starts, starts + lengths))
         if asked:
             spans += _compare([np.concatenate(part) for part in zip(*asked)], pa.concat_arrays(texts), min_bytes)
-        docs, found = _spans_by_doc(*(np.concatenate(part) for part in zip(*spans))) if spans else (np.zeros(0, int), [])
-        return pa.table({"doc": pa.array(docs, pa.int64()), "found": pa.array([f.tobytes() for f in found], pa.binary())})
+        docs, found = _spans_by_doc(*(np.concatenate(part) for part in zip(*spans)))
+        group, rows = docs % groups, []
+        order = np.argsort(group, kind="stable")
+        for part in np.split(order, _cuts(group[order])[1:]):
+            if part.size:
+                held = [found[k] for k in part.tolist()]
+                rows.append((int(group[part[0]]), docs[part], np.array([len(f) for f in held], np.int32), np.concatenate(held)))
+        names = ["group", "docs", "sizes", "spans"]
+        return pa.Table.from_batches([_packed(rows, names)]) if rows else pa.table([pa.array([], pa.int32()), *[pa.array([], pa.binary())] * 3], names)
 
     return find
 
 
+def _gather(group: pa.Table) -> pa.Table:
+    """All spans of each document in a group of documents."""
+    docs, spans = [], []
+    for ids, sizes, found in zip(*(group[name].to_pylist() for name in ("docs", "sizes", "spans"))):
+        docs.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32)))
+        spans.append(np.frombuffer(found, np.int64).reshape(-1, 2))
+    places = np.concatenate(spans)
+    ids, joined = _spans_by_doc(np.concatenate(docs), places[:, 0], places[:, 1])
+    return pa.table({"doc": pa.array(ids, pa.int64()), "found": pa.array([f.tobytes() for f in joined], pa.binary())})
+
+
 def _compare(stretches: list[np.ndarray], texts: pa.Array, min_bytes: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Spans of stretches (documents, starts, ids and tags of anchors) that a document with a smaller id holds."""
     # Different stretches are numbered in order of their anchors, so those of an anchor are neighbours.
@@ -422,7 +443,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, kept = [], []
         for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            cut = _joined(np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)).tolist() if found else []
+            cut = np.frombuffer(found or b"", np.int64).reshape(-1, 2).tolist()
             text = text or b""
             edges = [0, *(edge for pair in cut for edge in pair), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -455,8 +476,8 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int =
     found = (
         keyed.join(held, "doc").select("doc", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", "anchors")
         .mapInArrow(_send_stretches(buckets, min_bytes, common), _STRETCHES)
-        .groupBy("bucket").applyInArrow(_repeated_spans(min_bytes), "doc long, found binary")
-        .groupBy("doc").agg(F.collect_list("found").alias("found"))
+        .groupBy("bucket").applyInArrow(_repeated_spans(min_bytes, buckets), _FOUND)
+        .groupBy("group").applyInArrow(_gather, "doc long, found binary")
     )
     return keyed.join(found, "doc", "left").select("doc_id", "text", "found").mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_SPANS}")
 
