@@ -31,7 +31,8 @@ from domusight.llm.packing import SPLIT_PATTERN
 from domusight.session import job_dir
 from domusight.sources.tables import read_table
 
-KNOWN_WORDS = 1_000_000  # aligned words a task remembers
+KNOWN_WORDS = 500_000  # aligned words a task remembers
+JOINED_WORDS = 1000  # words tokenized in one call
 _PIECE_SPACE = "▁"
 #: White space other than single spaces and line breaks between words.
 _ODD_SPACE = re.compile(r"[^\S \n]|\s\s|^\s|\s$")
@@ -80,23 +81,31 @@ def product(left: Csr, right: Csr) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found // max(right.width, 1), found % max(right.width, 1), value
 
 
+def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of tokens that share bytes, and how many, given where the tokens of two sequences end."""
+    width = int(ends_a[-1]) if ends_a.size else 0
+    return product(covers(ends_a, width), transpose(covers(ends_b, width)))
+
+
 class Alignment(NamedTuple):
-    """Links between tokens of two sequences, as pairs of token numbers, and the group of each token."""
+    """Tokens of two sequences that end together, as pairs of token numbers, and the group of each token."""
 
-    overlaps: tuple[np.ndarray, np.ndarray, np.ndarray]  # with the number of shared bytes
     same_end: tuple[np.ndarray, np.ndarray]
-    same_group: tuple[np.ndarray, np.ndarray]
     groups: tuple[np.ndarray, np.ndarray]
 
+    def same_group(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of tokens that belong to one group."""
+        a, b = self.groups
+        width = self.same_end[0].size
+        return product(cells(a, width), transpose(cells(b, width)))[:2]
+
 
 def align(ends_a: np.ndarray, ends_b: np.ndarray) -> Alignment:
     """Align two token sequences over the same bytes, given where their tokens end."""
     width = int(ends_a[-1]) if ends_a.size else 0
     same_end = product(cells(ends_a - 1, width), transpose(cells(ends_b - 1, width)))[:2]
     cuts = ends_a[same_end[0]]
-    groups = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-    by_group = product(cells(groups[0], cuts.size), transpose(cells(groups[1], cuts.size)))[:2]
-    return Alignment(product(covers(ends_a, width), transpose(covers(ends_b, width))), same_end, by_group, groups)
+    return Alignment(same_end, (np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)))
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -126,12 +135,14 @@ class TokenizerPair:
         self.sizes_a[list(self.bytes_a)] = [len(t) for t in self.bytes_a.values()]
         self.sizes_b = np.array([len(t) for t in self.bytes_b])
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Tokens of each part of a text (see ``spelled``)."""
-        a = self.a.encode_ordinary_batch(list(map(spelled, words)), num_threads=1)
-        b = self.b.encode([w.removeprefix(" ") for w in words], num_threads=1)
-        # The piece tokenizer always adds a space; before a line break it is a token of its own.
-        return a, [ids[1:] if w[:1] == "\n" else ids for ids, w in zip(b, words)]
+    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Tokens of a text that starts with a space or line break; None if a tokenizer can't spell it."""
+        a = self.a.encode_ordinary(text)
+        b = self.b.encode(text.removeprefix(" "))
+        if text[:1] == "\n":
+            b = b[1:]  # the piece tokenizer always adds a space, here as a token of its own
+        spelled_a, spelled_b = b"".join(map(self.bytes_a.__getitem__, a)), b"".join(map(self.bytes_b.__getitem__, b))
+        return (a, b) if spelled_a == spelled_b == text.encode() else None
 
 
 class _Words(dict):
@@ -150,29 +161,38 @@ class _Words(dict):
 
     def learn(self, words: list[str]) -> None:
         """Tokenize and align words, all at once as one sequence."""
-        a, b = self.pair.encode(words)
         pair = self.pair
-        good = [
-            b"".join(map(pair.bytes_a.__getitem__, x)) == b"".join(map(pair.bytes_b.__getitem__, y)) == spelled(w).encode()
-            for w, x, y in zip(words, a, b)
-        ]
-        held_a, held_b = ([ids if ok else [] for ids, ok in zip(part, good)] for part in (a, b))
-        ids_a, ids_b = (np.fromiter((t for ids in part for t in ids), np.int64) for part in (held_a, held_b))
-        found = align(np.cumsum(pair.sizes_a[ids_a]), np.cumsum(pair.sizes_b[ids_b]))
-        n_a, n_b = (np.array([len(ids) for ids in part], np.int64) for part in (held_a, held_b))
-        word_of = np.repeat(np.arange(len(words)), n_a)
-        n_links = np.bincount(word_of[found.same_end[0]], minlength=len(words))
+        # Words without white space inside keep their tokens when they follow one another.
+        plain = [word for word in words if spelled(word)[1:].split() == [spelled(word)[1:]]]
+        waiting = [[word] for word in set(words).difference(plain)] + [plain[k:k + JOINED_WORDS] for k in range(0, len(plain), JOINED_WORDS)]
+        words, good, ids_a, ids_b = [], [], [], []
+        while waiting:
+            part = waiting.pop()
+            found = pair.encode("".join(map(spelled, part)))
+            if found is None and len(part) > 1:
+                waiting += [part[:len(part) // 2], part[len(part) // 2:]]
+                continue
+            words += part
+            good += [found is not None] * len(part)
+            if found:
+                ids_a += found[0]
+                ids_b += found[1]
+        ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+        ends_a, ends_b = np.cumsum(pair.sizes_a[ids_a]), np.cumsum(pair.sizes_b[ids_b])
+        found = align(ends_a, ends_b)
+        cuts = ends_a[found.same_end[0]]
+        ends = np.cumsum([len(spelled(word).encode()) if ok else 0 for word, ok in zip(words, good)])
+        counts = np.stack([np.diff(np.searchsorted(places, ends, "right"), prepend=0) for places in (ends_a, ends_b, cuts)], 1)
         codes = ids_a[found.same_end[0]] << 15 | ids_b[found.same_end[1]]
         sides = []
         for ids, groups in zip((ids_a, ids_b), found.groups):
-            texts, cuts = ids.astype(str).tolist(), np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
-            sides.append([",".join(texts[p:q]) for p, q in zip(cuts, [*cuts[1:], len(texts)])])
-        both = [f"{x}|{y}" for x, y in zip(*sides)]
-        ends = np.cumsum(n_links).tolist()
-        texts = [";".join(both[p:q]) if ok else None for p, q, ok in zip([0, *ends], ends, good)]
+            texts, firsts = list(map(str, ids.tolist())), np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+            sides.append([texts[p] if q == p + 1 else ",".join(texts[p:q]) for p, q in zip(firsts, [*firsts[1:], len(texts)])])
+        both = list(map("|".join, zip(*sides)))
+        stops = np.cumsum(counts[:, 2]).tolist()
         self.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
-        self.groups += texts
-        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_links], 1)])
+        self.groups += [";".join(both[p:q]) if ok else None for p, q, ok in zip([0, *stops], stops, good)]
+        self.counts = np.concatenate([self.counts, counts])
         self.links = np.concatenate([self.links, codes.astype(np.uint32)])
 
 

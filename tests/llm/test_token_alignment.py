@@ -59,10 +59,11 @@ def test_matches_slow_model(spark, tmp_path):
 
 def test_links_of_a_small_case():
     # Tokens ab|cde|f against pieces a|bcd|e|f.
-    found = token_alignment.align(np.array([2, 5, 6]), np.array([1, 4, 5, 6]))
-    assert list(zip(*(x.tolist() for x in found.overlaps))) == [(0, 0, 1), (0, 1, 1), (1, 1, 2), (1, 2, 1), (2, 3, 1)]
+    ends = np.array([2, 5, 6]), np.array([1, 4, 5, 6])
+    found = token_alignment.align(*ends)
+    assert list(zip(*(x.tolist() for x in token_alignment.overlaps(*ends)))) == [(0, 0, 1), (0, 1, 1), (1, 1, 2), (1, 2, 1), (2, 3, 1)]
     assert list(zip(*(x.tolist() for x in found.same_end))) == [(1, 2), (2, 3)]
-    assert list(zip(*(x.tolist() for x in found.same_group))) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (2, 3)]
+    assert list(zip(*(x.tolist() for x in found.same_group()))) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (2, 3)]
 
 
 def test_odd_rows(spark):
