@@ -40,7 +40,7 @@ BROAD = {
     "ip": re.compile(r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b|\b(?:[0-9a-fA-F]{1,4}:){3,7}:?[0-9a-fA-F]{1,4}\b"),
     "card": re.compile(r"\b[0-9]{4}(?:[ .-]?[0-9]{3,6}){2,4}\b"),
     "phone": re.compile(r"(?:\+|\b|\()[0-9]{1,5}\)?(?:[ ./-]?\(?[0-9]{2,5}\)?){2,5}\b"),
-    "secret": re.compile(r"\b(?=[A-Za-z_-]{0,127}[0-9])[A-Za-z0-9_-]{20,128}\b"),
+    "secret": re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}\b"),
 }
 
 #: Words before a span that speak for one kind, or (last) for a plain number.
@@ -159,11 +159,13 @@ def _searcher(beside_strict: bool) -> Callable[[bytes | None], dict]:
 class PrivacyModel(NamedTuple):
     """Boosted trees and the score from which each kind is added."""
 
-    trees: GBTClassificationModel
+    trees: GBTClassificationModel | None
     thresholds: dict[str, float]
 
 
-def _scored(trees: GBTClassificationModel, candidates: DataFrame) -> DataFrame:
+def _scored(trees: GBTClassificationModel | None, candidates: DataFrame) -> DataFrame:
+    if trees is None:
+        return candidates.withColumn("score", F.lit(0.0))
     vectors = candidates.withColumn("vector", array_to_vector("features"))
     return trees.transform(vectors).withColumn("score", vector_to_array("probability")[1]).drop("vector", "rawPrediction", "probability", "prediction")
 
@@ -173,7 +175,8 @@ def train_privacy_model(labelled: DataFrame, max_spans: int = TRAINING_SPANS, mi
 
     A candidate counts as private if it covers most of a known span and little else.  Three
     quarters of the candidates, ``max_spans`` at most, grow the trees; on the rest each kind gets
-    the lowest threshold that reaches ``min_precision``, or none (an impossible score).
+    the lowest threshold that reaches ``min_precision``, or none (an impossible score).  Without any
+    candidate to learn from, the model adds no spans.
     """
     found = add_from_text(labelled.select("text", "private"), lambda: _searcher(beside_strict=False), StructField("found", _SPANS), keep_text=False)
     c = F.col("c")
@@ -182,9 +185,11 @@ def train_privacy_model(labelled: DataFrame, max_spans: int = TRAINING_SPANS, mi
     rows = found.select("private", F.explode("found.candidates").alias("c")).select(
         "c.kind", "c.features", same.cast("double").alias("label"), F.xxhash64("c").alias("place"))
     rows = materialize(rows.orderBy("place").limit(max_spans))
-    trees = GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=4, seed=7).fit(
-        rows.where("pmod(place, 4) > 0").withColumn("vector", array_to_vector("features")))
     thresholds = dict.fromkeys(KINDS, 2.0)
+    growing = rows.where("pmod(place, 4) > 0").withColumn("vector", array_to_vector("features"))
+    if growing.isEmpty():
+        return PrivacyModel(None, thresholds)
+    trees = GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=4, seed=7).fit(growing)
     held = _scored(trees, rows.where("pmod(place, 4) = 0")).select("kind", "score", "label").orderBy(F.desc("score")).collect()
     for kind in KINDS:
         right = 0.0

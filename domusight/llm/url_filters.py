@@ -36,7 +36,7 @@ RULES = [
 ]
 
 #: Tags that state links, with quoted values kept whole, and the attributes of a tag.
-_TAG = r"""(?i)<(?:link|meta|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+'){0,200}+>"""
+_TAG = r"""(?i)<(?:link|meta|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _ATTRIBUTE = r"""[^\s"'>/=]+\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)"""
 
 
@@ -68,9 +68,12 @@ def matching_rule(host: Column, path: Column, rules: list[Rule] = RULES) -> Colu
 
 
 def canonical_url(url: Column) -> Column:
-    """The address that copies of a page share: no scheme, mobile or www host, query, fragment or closing slash."""
+    """The address that copies of a page share: no scheme, mobile or www host, fragment or closing slash.
+
+    The query stays, since it often names the page.
+    """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""))
+    return F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
 
 
 def _attribute(tag: Column, name: str) -> Column:

@@ -89,3 +89,16 @@ def test_very_long_words():
     text = "a" * 400_000 + " " + "1" * 400_000 + " a-" * 50_000 + " me@example.com"
     assert [text[start:end] for start, end, _ in pii.strict_spans(text)] == ["me@example.com"]
     assert any(kind == "email" for _, _, kind, _ in pii.propose(text))
+
+
+def test_secrets_of_any_length():
+    for size in (20, 160, 100_000):
+        secret = "a1" * (size // 2)  # made up
+        assert [m.span() for m in pii.BROAD["secret"].finditer(f"key {secret}, " + "no-digits-" * 3000)] == [(4, 4 + size)]
+
+
+def test_nothing_to_learn_from(spark):
+    labelled = spark.createDataFrame([], "text string, private array<struct<kind:string,start:bigint,end:bigint>>")
+    empty = pii.train_privacy_model(labelled)
+    found = pii.find_personal_data(documents(spark, {1: "write to a@b.org, key a1a1a1a1a1a1a1a1a1a1a1a1"}), empty).first()
+    assert [s.kind for s in found.spans] == ["email"]

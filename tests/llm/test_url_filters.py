@@ -38,7 +38,7 @@ def test_links_of_pages(spark):
         (None, "<p>"), ("nothing", None), ("https://d.org/3", None)]
     found = url_filters.page_links(spark.createDataFrame(rows, "url string, html string"))
     assert sorted((r.source, r.target) for r in found.collect()) == [
-        ("http://m.a.org/1.html?x=1", "https://a.org/1"), ("http://m.a.org/1.html?x=1", "https://a.org/one"), ("https://b.org/2", "https://c.org/")]
+        ("http://m.a.org/1.html?x=1", "https://a.org/1?x=1"), ("http://m.a.org/1.html?x=1", "https://a.org/one"), ("https://b.org/2", "https://c.org/")]
     assert judged(spark, []) == {}
 
 
@@ -57,5 +57,14 @@ def test_stated_links_in_any_form(spark):
     for k, (html, target) in enumerate(cases.items()):
         cases[html] = (f"{page}&k={k}", target)
     rows = [(url, f"<head>{html}</head>") for html, (url, _) in cases.items()]
-    found = url_filters.page_links(spark.createDataFrame(rows, "url string, html string")).where("target != 'https://a.org/x/y'")
+    found = url_filters.page_links(spark.createDataFrame(rows, "url string, html string")).where("target NOT LIKE 'https://a.org/x/y?q=1&k=%'")
     assert {r.source: r.target for r in found.collect()} == {url: target for url, target in cases.values() if target}
+
+
+def test_tags_with_many_attributes_and_addresses_with_queries(spark):
+    many = " ".join(f'data-{n}="{n}>"' for n in range(5000))
+    pages = spark.createDataFrame([("https://forum.org/view?id=1", f'<link {many} rel="canonical" href="https://bad.org/1">'),
+                                   ("https://forum.org/view?id=2", ""), ("https://forum.org/view?id=3", None)], "url string, html string")
+    rules = [Rule("block", "bad.org", "/")]
+    found = url_filters.filter_urls(pages.select("url"), url_filters.page_links(pages), rules)
+    assert {r.url[-1]: r.verdict for r in found.collect()} == {"1": "block", "2": "allow", "3": "allow"}
