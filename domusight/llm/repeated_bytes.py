@@ -168,10 +168,38 @@ def _send_anchors(buckets: int, min_bytes: int) -> Callable[[Iterator[pa.RecordB
     return run
 
 
-def _shared_anchors(common_docs: int) -> Callable[[pa.Table], pa.Table]:
-    """For a bucket: the anchors of each document that other documents hold too.
+_SHARED = "group int, docs binary, sizes binary, tags binary"
 
-    A row without a document lists anchors that stand in over ``common_docs`` documents.
+
+def _by_group(docs: np.ndarray, values: np.ndarray, groups: int) -> list[tuple]:
+    """Rows for ``groups`` of documents, which hold the documents, how many values each has, and the values."""
+    order, group = np.argsort(docs % groups, kind="stable"), docs % groups
+    rows = []
+    for part in np.split(order, _cuts(group[order])[1:]):
+        if part.size:
+            inner, ids, sizes, _ = _by_doc(docs[part])
+            rows.append((int(group[part[0]]), ids, sizes, values[part][inner]))
+    return rows
+
+
+def _packed_groups(rows: list[tuple], names: list[str]) -> pa.Table:
+    return pa.Table.from_batches([_packed(rows, names)]) if rows else pa.table([pa.array([], pa.int32()), *[pa.array([], pa.binary())] * 3], names)
+
+
+def _gather_anchors(group: pa.Table) -> pa.Table:
+    """All shared anchors of each document in a group of documents."""
+    docs = np.concatenate([np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32))
+                           for ids, sizes in zip(group["docs"].to_pylist(), group["sizes"].to_pylist())])
+    order, ids, sizes, at = _by_doc(docs)
+    tags = np.frombuffer(b"".join(group["tags"].to_pylist()), np.uint32)[order]
+    return pa.table({"doc": pa.array(ids, pa.int64()),
+                     "anchors": pa.array([tags[a:a + n].tobytes() for a, n in zip(at.tolist(), sizes.tolist())], pa.binary())})
+
+
+def _shared_anchors(common_docs: int, groups: int) -> Callable[[pa.Table], pa.Table]:
+    """For a bucket: the anchors that several documents hold, packed by ``groups`` of documents.
+
+    Group -1 lists anchors that stand in over ``common_docs`` documents.
     """
     def find(bucket: pa.Table) -> pa.Table:
         known, asked = [], []
@@ -188,16 +216,10 @@ def _shared_anchors(common_docs: int) -> Callable[[pa.Table], pa.Table]:
             times = np.diff(np.append(first, tags.size))
             new = np.repeat(times > 1, times) & (copies == 1)
             known.append((docs[new], tags[new], None))
-        ids, lists = [], []
-        for of, tags, _ in known:
-            order, documents, sizes, at = _by_doc(of)
-            tags = tags[order]
-            ids += documents.tolist()
-            lists += [tags[a:a + n].tobytes() for a, n in zip(at.tolist(), sizes.tolist())]
+        rows = _by_group(*(np.concatenate(part) for part in list(zip(*known))[:2]), groups)
         if common.size:
-            ids.append(None)
-            lists.append(common.tobytes())
-        return pa.table({"doc": pa.array(ids, pa.int64()), "anchors": pa.array(lists, pa.binary())})
+            rows.append((-1, b"", b"", common))
+        return _packed_groups(rows, ["group", "docs", "sizes", "tags"])
 
     return find
 
@@ -228,7 +250,7 @@ def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in _parts(batch)):
             keys, ids = part.column(0).to_numpy(), part.column(1).to_numpy()
-            shared = np.unique(np.frombuffer(b"".join(tags for held in part.column(3).to_pylist() for tags in held), np.uint32))
+            shared = np.unique(np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint32))
             found, pieces = [], []
             for rows, texts in _groups(part.column(2)):
                 text, anchor, start, count = _stretches(texts, min_bytes)
@@ -365,14 +387,9 @@ def _repeated_spans(min_bytes: int, groups: int) -> Callable[[pa.Table], pa.Tabl
         if asked:
             spans += _compare([np.concatenate(part) for part in zip(*asked)], pa.concat_arrays(texts), min_bytes)
         docs, found = _spans_by_doc(*(np.concatenate(part) for part in zip(*spans)))
-        group, rows = docs % groups, []
-        order = np.argsort(group, kind="stable")
-        for part in np.split(order, _cuts(group[order])[1:]):
-            if part.size:
-                held = [found[k] for k in part.tolist()]
-                rows.append((int(group[part[0]]), docs[part], np.array([len(f) for f in held], np.int32), np.concatenate(held)))
-        names = ["group", "docs", "sizes", "spans"]
-        return pa.Table.from_batches([_packed(rows, names)]) if rows else pa.table([pa.array([], pa.int32()), *[pa.array([], pa.binary())] * 3], names)
+        spans = np.concatenate([np.zeros((0, 2), np.int64), *found])
+        rows = _by_group(np.repeat(docs, np.array([len(f) for f in found], np.int64)), spans, groups)
+        return _packed_groups(rows, ["group", "docs", "sizes", "spans"])
 
     return find
 
@@ -468,11 +485,11 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int =
     buckets = 1 + size // bucket_bytes
     path = f"{job_dir(spark, 'repeated_bytes')}/anchors"
     (keyed.select("doc", "text").mapInArrow(_send_anchors(buckets, min_bytes), _ANCHORS)
-     .groupBy("bucket").applyInArrow(_shared_anchors(common_docs), "doc long, anchors binary").write.parquet(path))
+     .groupBy("bucket").applyInArrow(_shared_anchors(common_docs, buckets), _SHARED).write.parquet(path))
     shared = spark.read.parquet(path)
     # Few anchors stand in so many documents: their number is bounded by the text's size over common_docs.
-    common = np.unique(np.frombuffer(b"".join(r.anchors for r in shared.where("doc is null").select("anchors").collect()), np.uint32))
-    held = shared.where("doc is not null").groupBy("doc").agg(F.collect_list("anchors").alias("anchors"))
+    common = np.unique(np.frombuffer(b"".join(r.tags for r in shared.where("group = -1").select("tags").collect()), np.uint32))
+    held = shared.where("group >= 0").groupBy("group").applyInArrow(_gather_anchors, "doc long, anchors binary")
     found = (
         keyed.join(held, "doc").select("doc", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", "anchors")
         .mapInArrow(_send_stretches(buckets, min_bytes, common), _STRETCHES)
