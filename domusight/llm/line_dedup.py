@@ -4,12 +4,14 @@ Texts are cut into lines, lines into sentences, and sentences further at places
 the words around them choose, so that a passage has the same pieces wherever it is pasted.
 A window is a run of pieces with ``min_words`` words that would have fewer without its first
 or without its last piece; together the windows cover every longer run to both ends.
-Each window selects its smallest piece hash (winnowing): two texts that share a
-window select the same piece there, so a repeated passage always shares a selected
-piece.  Selected pieces that occur once end the search for their windows; the others are
-joined by position and compared with the pieces before and after them, window by
-window, and overlapping matches grow into one run.  The first run in order of document
-and position stays, later ones are deleted.
+
+1. Each window selects its smallest piece hash (winnowing).  Two texts that share a window
+   select the same piece there, so buckets find the selected pieces that stand in several places.
+2. Only the places of these pieces are joined.  Each match is extended both ways, as far as a
+   window around the place equals one around an earlier place, and matches that overlap grow into one run.
+
+The first run in order of document and position stays, later ones are deleted.  Texts are
+hashed once; all later steps read the stored piece hashes.
 """
 
 from __future__ import annotations
@@ -24,14 +26,33 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domusight.llm.common import free_name, row_key, spread_join
-from domusight.session import job_dir, materialize
+from domusight.llm.buckets import (
+    ANCHORS,
+    FOUND,
+    NO_ID,
+    SHARED,
+    anchor_rows,
+    among,
+    by_doc,
+    by_group,
+    gather_anchors,
+    gather_spans,
+    packed_groups,
+    packed_rows,
+    run_starts,
+    shared_anchors,
+    spans_by_doc,
+    tags_of,
+)
+from domusight.llm.common import free_name, row_key
+from domusight.session import job_dir
 from domusight.sources.tables import read_table
 
 MIN_WORDS = 25
 CUT_WORDS = 6  # equal stretches of a sentence with more words than this share a cut
 GROUP_CHARS = 1_000_000  # texts handled together, unless a single one is longer
 KNOWN_WORDS = 200_000  # word hashes a task remembers
+BUCKET_PIECES = 1_000_000  # pieces whose repeats meet in one task
 
 _WORD = re.compile(r"\S+")
 _SENTENCE_END = re.compile(r"[.!?][\"'”’»)\]]*$")
@@ -40,10 +61,6 @@ _SENTENCE_END = re.compile(r"[.!?][\"'”’»)\]]*$")
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
 
-_RUNS = pa.schema([
-    ("doc_id", pa.int64()), ("key", pa.int64()), ("selected", pa.int64()), ("first", pa.int32()), ("windows", pa.list_(pa.int64())),
-])
-
 
 class _WordHashes(dict):
     """Hashes of words, odd for words that end a sentence."""
@@ -70,7 +87,7 @@ def _powers(factor: int, size: int) -> np.ndarray:
 
 
 class _Pieces:
-    """The pieces of some texts, numbered through, with their windows of ``min_words`` words."""
+    """The pieces of some texts, numbered through."""
 
     def __init__(self, texts: list[str], known: _WordHashes) -> None:
         lines = [[line.split() for line in text.split("\n")] for text in texts]
@@ -91,27 +108,6 @@ class _Pieces:
         #: Piece ``k`` holds the words from ``cuts[k]`` to ``cuts[k + 1]``.
         self.cuts = np.append(np.flatnonzero(cut), n)
 
-    def find_windows(self, min_words: int) -> None:
-        """Set ``starts`` and ``ends``, the pieces of each window in text order, and ``text``, its text."""
-        text = np.searchsorted(self.texts, self.cuts[:-1], "right") - 1
-        last = np.searchsorted(self.cuts, self.texts[text + 1])
-        ends = np.searchsorted(self.cuts, self.cuts[:-1] + min_words)
-        full = self.cuts[:-1] + min_words <= self.texts[text + 1]
-        # A start keeps taking pieces until the next start has enough words, or to the end.
-        following = np.append(np.where(full[1:] & (text[1:] == text[:-1]), ends[1:], last[:-1] + 1), last[-1:] + 1)
-        count = np.where(full, np.maximum(following - ends, 1), 0)
-        self.starts = np.repeat(np.arange(count.size), count)
-        self.ends = np.repeat(ends - np.cumsum(count) + count, count) + np.arange(self.starts.size)
-        self.text = text[self.starts]
-
-    def selected(self, hashes: np.ndarray) -> np.ndarray:
-        """The piece with the smallest hash in each window, the last of equals."""
-        best = self.starts.copy()
-        for step in range(1, int((self.ends - self.starts).max(initial=0))):
-            at = np.minimum(self.starts + step, self.ends - 1)
-            best = np.where(hashes[at] <= hashes[best], at, best)
-        return best
-
 
 def split_lines(text: str) -> list[str]:
     """The pieces of a text, cut after lines and sentences and within long ones; joined they are the text again."""
@@ -138,68 +134,175 @@ def _groups(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, held
 
 
-def _winnow(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+_PIECES = "id long, doc long, hashes binary, sizes binary"
+
+
+def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of each text's pieces and how many words they have."""
+    known = _WordHashes()
+    for batch in batches:
+        for rows, texts in _groups(batch.column(2)):
+            pieces = _Pieces(texts, known)
+            n = pieces.hashes.size
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(pieces.hashes * _powers(_FACTOR, n)[:-1])])[pieces.cuts]
+            hashes = (sums[1:] - sums[:-1]) * _powers(_INVERSE, n)[pieces.cuts[:-1]]
+            sizes = np.diff(pieces.cuts).astype(np.int32)
+            edges = np.searchsorted(pieces.cuts, pieces.texts).tolist()
+            take = pa.array(rows)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(take), batch.column(1).take(take),
+                *(pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for values in (hashes, sizes)),
+            ], ["id", "doc", "hashes", "sizes"])
+
+
+class _Windows:
+    """The windows of some texts, given by the hashes and sizes of their pieces, in text order."""
+
+    def __init__(self, hashes: list[bytes], sizes: list[bytes], min_words: int) -> None:
+        counts = np.array([len(h) // 8 for h in hashes], np.int64)
+        pieces, words = np.frombuffer(b"".join(hashes), np.uint64), np.frombuffer(b"".join(sizes), np.int32)
+        cuts = np.append(0, np.cumsum(words, dtype=np.int64))
+        text, last = np.repeat(np.arange(counts.size), counts), np.repeat(np.cumsum(counts), counts)
+        ends = np.searchsorted(cuts, cuts[:-1] + min_words)
+        full = cuts[:-1] + min_words <= cuts[last]
+        # A start keeps taking pieces until the next start has enough words, or to the end.
+        following = np.append(np.where(full[1:] & (text[1:] == text[:-1]), ends[1:], last[:-1] + 1), last[-1:] + 1)
+        count = np.where(full, np.maximum(following - ends, 1), 0)
+        starts = np.repeat(np.arange(count.size), count)
+        ends = np.repeat(ends - np.cumsum(count) + count, count) + np.arange(starts.size)
+        #: The piece each window selects: the one with the smallest hash, the last of equals.
+        self.selected = starts.copy()
+        #: Hashes of all words of a window.
+        self.hashes = pieces[starts]
+        longest = int((cuts[ends] - cuts[starts]).max(initial=0))
+        powers, step, more = _powers(_FACTOR, longest), 1, np.flatnonzero(ends - starts > 1)
+        while more.size:
+            at = starts[more] + step
+            self.hashes[more] += pieces[at] * powers[cuts[at] - cuts[starts[more]]]
+            self.selected[more] = np.where(pieces[at] <= pieces[self.selected[more]], at, self.selected[more])
+            step += 1
+            more = more[ends[more] - starts[more] > step]
+        #: Number of the text, first word in it, and the word after the last.
+        self.text = text[starts]
+        before = cuts[np.cumsum(counts) - counts][self.text] if starts.size else starts
+        self.first, self.end = cuts[starts] - before, cuts[ends] - before
+        self.anchors = _mixed(pieces[self.selected])
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose lowest bits are as good as the others."""
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(_FACTOR) ^ hashes >> np.uint64(29)
+
+
+def _select(buckets: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The selected pieces of each document, for the buckets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
-            for rows, texts in _groups(batch.column(2)):
-                pieces = _Pieces(texts, known)
-                pieces.find_windows(min_words)
-                if not pieces.starts.size:
-                    continue
-                n = pieces.hashes.size
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(pieces.hashes * _powers(_FACTOR, n)[:-1])])[pieces.cuts]
-                back = _powers(_INVERSE, n)[pieces.cuts]
-                hashes = (sums[1:] - sums[:-1]) * back[:-1]
-                windows = (sums[pieces.ends] - sums[pieces.starts]) * back[pieces.starts]
-                selected = pieces.selected(hashes)
-                borders = np.flatnonzero(np.diff(selected, prepend=-1))
-                text = pieces.text[borders]
-                take = pa.array(np.array(rows)[text])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(take), batch.column(1).take(take), pa.array(hashes[selected[borders]].view(np.int64)),
-                    pa.array((borders - np.searchsorted(pieces.text, text)).astype(np.int32)),
-                    pa.ListArray.from_arrays(np.append(borders, selected.size).astype(np.int32), windows.view(np.int64)),
-                ], schema=_RUNS)
+            windows = _Windows(batch.column(1).to_pylist(), batch.column(2).to_pylist(), min_words)
+            new = np.flatnonzero(np.diff(windows.selected, prepend=-1))
+            if new.size:
+                yield anchor_rows(batch.column(0).to_numpy()[windows.text[new]], windows.anchors[new], buckets)
 
     return run
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once and read back; columns compress far better than the rows of a checkpoint."""
-    path = f"{job_dir(df.sparkSession, 'line_dedup')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+_PLACES = "bucket int, docs binary, sizes binary, firsts binary, lengths binary, ids binary, hashes binary"
 
 
-def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Windows seen before in an earlier document or further up in the same one.
+def _earliest(hashes: np.ndarray, ids: np.ndarray, docs: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest place of each window, and all places after it; rows repeated whole are one place."""
+    order = np.lexsort((firsts, docs, ids, hashes))
+    at = run_starts(hashes[order])
+    own = np.repeat(order[at], np.diff(np.append(at, order.size)))
+    return order[at], order[(docs[order] != docs[own]) | (firsts[order] != firsts[own])]
 
-    Returns ``key`` (see ``row_key``) and ``repeated``, the sorted window numbers, for
-    each row with any.  Rows repeated whole count as one row.
+
+def _send_places(buckets: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows around shared pieces, each once per batch and from its earliest place.
+
+    Later places met together with it are repeats for sure and need no answer.
     """
-    runs = _stored(docs.select("doc_id", row_key().alias("key"), "text").mapInArrow(
-        _winnow(min_words), "doc_id long, key long, selected long, first int, windows array<long>"), "runs")
-    shared = materialize(runs.groupBy("selected").agg(F.count("*").alias("n")).where("n > 1"))
-    # Few runs are left; stored, they are not joined anew for each use below.
-    common = _stored(spread_join(runs, shared, "selected", ["key", "first"], "left_semi").select("doc_id", "key", "first", "windows"), "common")
-    seen = common.select("doc_id", "key", "first", F.posexplode("windows").alias("step", "hash"))
-    seen = seen.select("hash", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key", (F.col("first") + F.col("step")).alias("window")).alias("at"))
-    earliest = materialize(seen.groupBy("hash").agg(F.min("at").alias("earliest"), F.count("*").alias("n")).where("n > 1"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = _Windows(batch.column(2).to_pylist(), batch.column(3).to_pylist(), min_words)
+            places = np.sort(windows.anchors[np.flatnonzero(np.diff(windows.selected, prepend=-1))])
+            again = places[1:][places[1:] == places[:-1]]
+            shared = np.unique(np.frombuffer(b"".join(a or b"" for a in batch.column(4).to_pylist()), np.uint32))
+            kept = np.flatnonzero(among(shared, tags_of(windows.anchors)) | among(again, windows.anchors))
+            if not kept.size:
+                continue
+            hashes, text = windows.hashes[kept], windows.text[kept]
+            ids, docs = batch.column(0).to_numpy()[text], batch.column(1).to_numpy()[text]
+            firsts, lengths = windows.first[kept], (windows.end - windows.first)[kept].astype(np.int32)
+            own, later = _earliest(hashes, ids, docs, firsts)
+            rows = []
+            if later.size:
+                found, spans = spans_by_doc(docs[later], firsts[later], firsts[later] + lengths[later])
+                sizes, spans = np.array([len(s) for s in spans], np.int32), np.concatenate(spans)
+                rows.append((int(found[0] % buckets), found, sizes, spans[:, 0].copy(), (spans[:, 1] - spans[:, 0]).astype(np.int32), b"", b""))
+            home = (_mixed(hashes[own]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(home, kind="stable")
+            for part in np.split(order, run_starts(home[order])[1:]):
+                inner, found, sizes, at = by_doc(docs[own[part]])
+                place = own[part][inner]
+                rows.append((int(home[part[0]]), found, sizes, firsts[place], lengths[place], ids[place[at]], hashes[place]))
+            yield packed_rows(rows, ["bucket", "docs", "sizes", "firsts", "lengths", "ids", "hashes"])
+
+    return run
+
+
+def _later_places(groups: int) -> Callable[[pa.Table], pa.Table]:
+    """For a bucket: the runs of words that earlier places hold too, packed by ``groups`` of documents."""
+    def find(bucket: pa.Table) -> pa.Table:
+        spans, asked = [], []
+        for docs, sizes, firsts, lengths, ids, hashes in zip(*(bucket[name].to_pylist() for name in bucket.column_names[-6:])):
+            sizes, firsts = np.frombuffer(sizes, np.int32), np.frombuffer(firsts, np.int64)
+            docs, ends = np.repeat(np.frombuffer(docs, np.int64), sizes), firsts + np.frombuffer(lengths, np.int32)
+            if hashes:
+                asked.append((np.frombuffer(hashes, np.uint64), np.repeat(np.frombuffer(ids, np.int64), sizes), docs, firsts, ends))
+            else:
+                spans.append((docs, firsts, ends))
+        if asked:
+            hashes, ids, docs, firsts, ends = (np.concatenate(part) for part in zip(*asked))
+            later = _earliest(hashes, ids, docs, firsts)[1]
+            spans.append((docs[later], firsts[later], ends[later]))
+        docs, found = spans_by_doc(*(np.concatenate(part) for part in zip(*spans)))
+        runs = np.concatenate([np.zeros((0, 2), np.int64), *found])
+        return packed_groups(by_group(np.repeat(docs, np.array([len(f) for f in found], np.int64)), runs, groups), ["group", "docs", "sizes", "spans"])
+
+    return find
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
+    """Runs of words seen before in an earlier document or further up in the same one.
+
+    Returns ``doc`` (see ``row_key``) and ``found``, pairs of 64-bit integers with the first word of
+    each run and the word after its last, for each row with any.  Rows repeated whole count as one row.
+    """
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "line_dedup")
+    docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), row_key().alias("doc"), "text").mapInArrow(
+        _hash_pieces, _PIECES).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    buckets = 1 + (pieces.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // 8 // bucket_pieces
+    shared = (
+        pieces.select("doc", "hashes", "sizes").mapInArrow(_select(buckets, min_words), ANCHORS)
+        .groupBy("bucket").applyInArrow(shared_anchors(NO_ID, buckets), SHARED)
+        .groupBy("group").applyInArrow(gather_anchors, "doc long, anchors binary")
+    )
     return (
-        spread_join(seen, earliest, "hash", ["at"]).where(F.col("at") > F.col("earliest"))
-        .groupBy("at.key").agg(F.array_sort(F.collect_set("at.window")).alias("repeated"))
+        pieces.join(shared, "doc", "left").select("id", "doc", "hashes", "sizes", "anchors")
+        .mapInArrow(_send_places(buckets, min_words), _PLACES)
+        .groupBy("bucket").applyInArrow(_later_places(buckets), FOUND)
+        .groupBy("group").applyInArrow(gather_spans, "doc long, found binary")
     )
 
 
-def _without(text: str, repeated: np.ndarray, min_words: int) -> str:
-    texts = split_lines(text)
-    pieces = _Pieces([text], _WordHashes())
-    pieces.find_windows(min_words)
-    gone = np.zeros(len(texts), bool)
-    for window in repeated:
-        gone[pieces.starts[window]:pieces.ends[window]] = True
-    return "".join(piece for piece, out in zip(texts, gone) if not out)
+def _without(text: str, runs: bytes) -> str:
+    words = [m.start() for m in _WORD.finditer(text)]
+    words[0] = 0
+    words.append(len(text))
+    edges = [0, *(words[at] for at in np.frombuffer(runs, np.int64).tolist()), len(text)]
+    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, name: str = "n_removed") -> DataFrame:
@@ -212,10 +315,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, name: str = "n_r
     """
     @F.pandas_udf("string")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else _without(t, r, min_words) for t, r in zip(texts, repeated)], dtype=object)
+        return pd.Series([None if t is None else _without(t, r) for t, r in zip(texts, repeated)], dtype=object)
 
     key, repeated, left = (free_name(docs, n) for n in ("key", "repeated", "left_text"))
-    found = repeated_windows(docs, min_words).withColumnsRenamed({"key": key, "repeated": repeated})
+    found = repeated_runs(docs, min_words).withColumnsRenamed({"doc": key, "found": repeated})
     hit = F.col(repeated).isNotNull()
     marked = docs.withColumn(key, row_key()).join(found, key, "left").withColumn(left, cut(F.when(hit, F.col("text")), repeated))
     text = F.when(hit, F.col(left)).otherwise(F.col("text"))

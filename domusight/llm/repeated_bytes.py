@@ -27,6 +27,25 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domusight.llm.buckets import (
+    ANCHORS,
+    FOUND,
+    NO_ID,
+    SHARED,
+    among,
+    anchor_rows,
+    by_doc,
+    by_group,
+    gather_anchors,
+    gather_spans,
+    packed_groups,
+    packed_rows,
+    places_within,
+    run_starts,
+    shared_anchors,
+    spans_by_doc,
+    tags_of,
+)
 from domusight.llm.common import row_key
 from domusight.session import job_dir
 from domusight.sources.tables import read_table
@@ -39,7 +58,6 @@ PART_BYTES = 16_000_000  # texts whose copies are found before sending
 SCAN_STRINGS = 400_000  # suffixes sorted together, unless a single anchor has more
 COMMON_DOCS = 10_000  # anchors in more documents are dealt string by string
 
-NO_ID = 2**63 - 1  # rows without an id come after all others
 _DIVERSE = -1
 
 
@@ -82,7 +100,7 @@ def _stretches(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
     stop = np.minimum(np.append(begin[1:], lowest.size), ends[text] - min_bytes + 1)
     count = np.maximum(stop - begin, 0)
     parts = -(-count // reach)
-    within = _places_within(parts)
+    within = places_within(parts)
     begin, text, count = (np.repeat(a, parts) for a in (begin, text, count))
     return text, lowest[begin], begin + within * reach - starts[text], np.minimum(count - within * reach, reach)
 
@@ -103,39 +121,6 @@ def _groups(column: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
         yield np.array(rows), held
 
 
-def _places_within(sizes: np.ndarray) -> np.ndarray:
-    """0, 1, ... for each of several ranges."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
-def _cuts(sorted_values: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start."""
-    return np.flatnonzero(np.append(True, sorted_values[1:] != sorted_values[:-1])) if sorted_values.size else np.zeros(0, int)
-
-
-#: Rows for a bucket hold arrays: documents, how many entries each has, and the entries.  Rows whose
-#: entries need no answer from the bucket leave the last array empty.
-_ANCHORS = "bucket int, docs binary, sizes binary, tags binary, copies binary"
-
-
-def _by_doc(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts by document, the documents, how many entries each has, and where they start."""
-    order = np.argsort(docs, kind="stable")
-    at = _cuts(docs[order])
-    return order, docs[order][at], np.diff(np.append(at, docs.size)).astype(np.int32), at
-
-
-def _tags(anchors: np.ndarray) -> np.ndarray:
-    """Half of an anchor's bits tell it apart inside its bucket; a rare mix-up costs work, not results."""
-    return (anchors >> np.uint64(32)).astype(np.uint32)
-
-
-def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    columns = list(zip(*rows))
-    arrays = [pa.array(columns[0], pa.int32()), *(pa.array([v if isinstance(v, bytes) else v.tobytes() for v in c], pa.binary()) for c in columns[1:])]
-    return pa.RecordBatch.from_arrays(arrays, names)
-
-
 def _send_anchors(buckets: int, min_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each anchor of a batch once, to its bucket; and those in several documents of the batch as found."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,84 +131,11 @@ def _send_anchors(buckets: int, min_bytes: int) -> Callable[[Iterator[pa.RecordB
             docs, anchors = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, np.uint64))
             if not docs.size:
                 continue
-            order = np.lexsort((docs, anchors))
-            docs, anchors = docs[order], anchors[order]
-            new = np.append(True, (docs[1:] != docs[:-1]) | (anchors[1:] != anchors[:-1]))
-            docs, anchors = docs[new], anchors[new]
-            first = _cuts(anchors)
-            copies = np.diff(np.append(first, anchors.size))
-            shared = np.repeat(copies > 1, copies)
-            rows = []
-            if shared.any():
-                order, ids, sizes, _ = _by_doc(docs[shared])
-                rows.append((int(ids[0] % buckets), ids, sizes, _tags(anchors[shared][order]), b""))
-            docs, anchors, copies = docs[first], anchors[first], np.minimum(copies, 65_535).astype(np.uint16)
-            home = (anchors % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(home, kind="stable")
-            for part in np.split(order, _cuts(home[order])[1:]):
-                inner, ids, sizes, _ = _by_doc(docs[part])
-                rows.append((int(home[part[0]]), ids, sizes, _tags(anchors[part][inner]), copies[part][inner]))
-            yield _packed(rows, ["bucket", "docs", "sizes", "tags", "copies"])
+            yield anchor_rows(docs, anchors, buckets)
 
     return run
 
 
-_SHARED = "group int, docs binary, sizes binary, tags binary"
-
-
-def _by_group(docs: np.ndarray, values: np.ndarray, groups: int) -> list[tuple]:
-    """Rows for ``groups`` of documents, which hold the documents, how many values each has, and the values."""
-    order, group = np.argsort(docs % groups, kind="stable"), docs % groups
-    rows = []
-    for part in np.split(order, _cuts(group[order])[1:]):
-        if part.size:
-            inner, ids, sizes, _ = _by_doc(docs[part])
-            rows.append((int(group[part[0]]), ids, sizes, values[part][inner]))
-    return rows
-
-
-def _packed_groups(rows: list[tuple], names: list[str]) -> pa.Table:
-    return pa.Table.from_batches([_packed(rows, names)]) if rows else pa.table([pa.array([], pa.int32()), *[pa.array([], pa.binary())] * 3], names)
-
-
-def _gather_anchors(group: pa.Table) -> pa.Table:
-    """All shared anchors of each document in a group of documents."""
-    docs = np.concatenate([np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32))
-                           for ids, sizes in zip(group["docs"].to_pylist(), group["sizes"].to_pylist())])
-    order, ids, sizes, at = _by_doc(docs)
-    tags = np.frombuffer(b"".join(group["tags"].to_pylist()), np.uint32)[order]
-    return pa.table({"doc": pa.array(ids, pa.int64()),
-                     "anchors": pa.array([tags[a:a + n].tobytes() for a, n in zip(at.tolist(), sizes.tolist())], pa.binary())})
-
-
-def _shared_anchors(common_docs: int, groups: int) -> Callable[[pa.Table], pa.Table]:
-    """For a bucket: the anchors that several documents hold, packed by ``groups`` of documents.
-
-    Group -1 lists anchors that stand in over ``common_docs`` documents.
-    """
-    def find(bucket: pa.Table) -> pa.Table:
-        known, asked = [], []
-        for ids, sizes, tags, copies in zip(*(bucket[name].to_pylist() for name in ("docs", "sizes", "tags", "copies"))):
-            docs = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32))
-            (asked if copies else known).append((docs, np.frombuffer(tags, np.uint32), np.frombuffer(copies, np.uint16)))
-        common = np.zeros(0, np.uint32)
-        if asked:
-            docs, tags, copies = (np.concatenate(part) for part in zip(*asked))
-            order = np.argsort(tags)
-            docs, tags, copies = docs[order], tags[order], copies[order]
-            first = _cuts(tags)
-            common = tags[first][np.add.reduceat(copies.astype(np.int64), first) > common_docs]
-            times = np.diff(np.append(first, tags.size))
-            new = np.repeat(times > 1, times) & (copies == 1)
-            known.append((docs[new], tags[new], None))
-        rows = _by_group(*(np.concatenate(part) for part in list(zip(*known))[:2]), groups)
-        if common.size:
-            rows.append((-1, b"", b"", common))
-        return _packed_groups(rows, ["group", "docs", "sizes", "tags"])
-
-    return find
-
-
 _STRETCHES = "bucket int, docs binary, sizes binary, starts binary, lengths binary, ids binary, tags binary, text binary"
 
 
@@ -235,13 +147,6 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
-def _held(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which ``values`` are among the sorted ones."""
-    if not sorted_values.size:
-        return np.zeros(values.size, bool)
-    return sorted_values[np.minimum(np.searchsorted(sorted_values, values), sorted_values.size - 1)] == values
-
-
 def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The text around shared anchors, each different stretch once and from its earliest document.
 
@@ -254,13 +159,13 @@ def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callabl
             found, pieces = [], []
             for rows, texts in _groups(part.column(2)):
                 text, anchor, start, count = _stretches(texts, min_bytes)
-                kept = _held(shared, _tags(anchor))
+                kept = among(shared, tags_of(anchor))
                 text, anchor, start, count = text[kept], anchor[kept], start[kept], count[kept]
-                apart = _held(common, _tags(anchor))
+                apart = among(common, tags_of(anchor))
                 if apart.any():
                     # One string each for anchors with many surroundings.
                     times = np.where(apart, count, 1)
-                    step = _places_within(times)
+                    step = places_within(times)
                     text, anchor, start, count, apart = (np.repeat(a, times) for a in (text, anchor, start, count, apart))
                     start, count = start + step, np.where(apart, 1, count)
                 size = count + min_bytes - 1
@@ -278,20 +183,20 @@ def _send_stretches(buckets: int, min_bytes: int, common: np.ndarray) -> Callabl
             own = ids[row] == earliest[code]
             rows = []
             if not own.all():
-                docs, spans = _spans_by_doc(keys[row[~own]], start[~own], start[~own] + size[~own])
+                docs, spans = spans_by_doc(keys[row[~own]], start[~own], start[~own] + size[~own])
                 counts = np.array([len(s) for s in spans], np.int32)
                 spans = np.concatenate(spans)
                 rows.append((int(docs[0] % buckets), docs, counts, spans[:, 0].copy(), spans[:, 1] - spans[:, 0], b"", b"", b""))
             own = np.flatnonzero(own)
             home = (anchor[own] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(home, kind="stable")
-            for places in np.split(own[order], _cuts(home[order])[1:]):
-                inner, docs, counts, at = _by_doc(keys[row[places]])
+            for places in np.split(own[order], run_starts(home[order])[1:]):
+                inner, docs, counts, at = by_doc(keys[row[places]])
                 places = places[inner]
                 text = pa.compress(b"".join(map(pieces.__getitem__, places.tolist())), "zstd", asbytes=True)
                 rows.append((int(anchor[places[0]] % np.uint64(buckets)), docs, counts, start[places], size[places], ids[row[places[at]]],
-                             _tags(anchor[places]), text))
-            yield _packed(rows, ["bucket", "docs", "sizes", "starts", "lengths", "ids", "tags", "text"])
+                             tags_of(anchor[places]), text))
+            yield packed_rows(rows, ["bucket", "docs", "sizes", "starts", "lengths", "ids", "tags", "text"])
 
     return run
 
@@ -349,29 +254,12 @@ def maximal_repeats(texts: list[bytes], min_bytes: int = MIN_BYTES) -> Iterator[
         yield length, text[first:last + 1], start[first:last + 1]
 
 
-def _joined(spans: np.ndarray) -> np.ndarray:
-    """Spans (first, end) joined where they touch or overlap, in order."""
-    spans = spans[np.argsort(spans[:, 0], kind="stable")]
-    reach = np.maximum.accumulate(spans[:, 1])
-    new = np.flatnonzero(np.append(True, spans[1:, 0] > reach[:-1]))
-    return np.stack([spans[new, 0], reach[np.append(new[1:], reach.size) - 1]], 1)
-
-
-def _spans_by_doc(docs: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    order, found, sizes, at = _by_doc(docs)
-    spans = np.stack([firsts[order], ends[order]], 1).astype(np.int64)
-    return found, [_joined(spans[a:a + n]) for a, n in zip(at.tolist(), sizes.tolist())]
-
-
 def _texts(packed: bytes, lengths: np.ndarray) -> pa.Array:
     ends = np.cumsum(lengths)
     data = pa.decompress(packed, int(ends[-1]), "zstd")
     return pa.Array.from_buffers(pa.binary(), ends.size, [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), data])
 
 
-_FOUND = "group int, docs binary, sizes binary, spans binary"
-
-
 def _repeated_spans(min_bytes: int, groups: int) -> Callable[[pa.Table], pa.Table]:
     """For a bucket: the spans that earlier documents hold too, packed by ``groups`` of documents."""
     def find(bucket: pa.Table) -> pa.Table:
@@ -386,25 +274,14 @@ def _repeated_spans(min_bytes: int, groups: int) -> Callable[[pa.Table], pa.Tabl
                 spans.append((docs, starts, starts + lengths))
         if asked:
             spans += _compare([np.concatenate(part) for part in zip(*asked)], pa.concat_arrays(texts), min_bytes)
-        docs, found = _spans_by_doc(*(np.concatenate(part) for part in zip(*spans)))
+        docs, found = spans_by_doc(*(np.concatenate(part) for part in zip(*spans)))
         spans = np.concatenate([np.zeros((0, 2), np.int64), *found])
-        rows = _by_group(np.repeat(docs, np.array([len(f) for f in found], np.int64)), spans, groups)
-        return _packed_groups(rows, ["group", "docs", "sizes", "spans"])
+        rows = by_group(np.repeat(docs, np.array([len(f) for f in found], np.int64)), spans, groups)
+        return packed_groups(rows, ["group", "docs", "sizes", "spans"])
 
     return find
 
 
-def _gather(group: pa.Table) -> pa.Table:
-    """All spans of each document in a group of documents."""
-    docs, spans = [], []
-    for ids, sizes, found in zip(*(group[name].to_pylist() for name in ("docs", "sizes", "spans"))):
-        docs.append(np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int32)))
-        spans.append(np.frombuffer(found, np.int64).reshape(-1, 2))
-    places = np.concatenate(spans)
-    ids, joined = _spans_by_doc(np.concatenate(docs), places[:, 0], places[:, 1])
-    return pa.table({"doc": pa.array(ids, pa.int64()), "found": pa.array([f.tobytes() for f in joined], pa.binary())})
-
-
 def _compare(stretches: list[np.ndarray], texts: pa.Array, min_bytes: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Spans of stretches (documents, starts, ids and tags of anchors) that a document with a smaller id holds."""
     # Different stretches are numbered in order of their anchors, so those of an anchor are neighbours.
@@ -422,7 +299,7 @@ def _compare(stretches: list[np.ndarray], texts: pa.Array, min_bytes: int) -> li
     held = np.searchsorted(code[own], np.arange(len(different) + 1))
     home = np.zeros(len(different), np.uint32)
     home[code] = tags
-    cuts = np.append(_cuts(home), len(different))
+    cuts = np.append(run_starts(home), len(different))
     strings = np.concatenate([[0], np.cumsum(sizes - min_bytes + 1)])
     block: list[int] = []
 
@@ -435,7 +312,7 @@ def _compare(stretches: list[np.ndarray], texts: pa.Array, min_bytes: int) -> li
         if repeats:
             members, offset, length = (np.concatenate(column) for column in zip(*repeats))
             times = held[members + 1] - held[members]
-            places = own[np.repeat(held[members], times) + _places_within(times)]
+            places = own[np.repeat(held[members], times) + places_within(times)]
             first = starts[places] + np.repeat(offset, times)
             spans.append((docs[places], first, first + np.repeat(length, times)))
 
@@ -484,17 +361,17 @@ def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // bucket_bytes
     path = f"{job_dir(spark, 'repeated_bytes')}/anchors"
-    (keyed.select("doc", "text").mapInArrow(_send_anchors(buckets, min_bytes), _ANCHORS)
-     .groupBy("bucket").applyInArrow(_shared_anchors(common_docs, buckets), _SHARED).write.parquet(path))
+    (keyed.select("doc", "text").mapInArrow(_send_anchors(buckets, min_bytes), ANCHORS)
+     .groupBy("bucket").applyInArrow(shared_anchors(common_docs, buckets), SHARED).write.parquet(path))
     shared = spark.read.parquet(path)
     # Few anchors stand in so many documents: their number is bounded by the text's size over common_docs.
     common = np.unique(np.frombuffer(b"".join(r.tags for r in shared.where("group = -1").select("tags").collect()), np.uint32))
-    held = shared.where("group >= 0").groupBy("group").applyInArrow(_gather_anchors, "doc long, anchors binary")
+    held = shared.where("group >= 0").groupBy("group").applyInArrow(gather_anchors, "doc long, anchors binary")
     found = (
         keyed.join(held, "doc").select("doc", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text", "anchors")
         .mapInArrow(_send_stretches(buckets, min_bytes, common), _STRETCHES)
-        .groupBy("bucket").applyInArrow(_repeated_spans(min_bytes, buckets), _FOUND)
-        .groupBy("group").applyInArrow(_gather, "doc long, found binary")
+        .groupBy("bucket").applyInArrow(_repeated_spans(min_bytes, buckets), FOUND)
+        .groupBy("group").applyInArrow(gather_spans, "doc long, found binary")
     )
     return keyed.join(found, "doc", "left").select("doc_id", "text", "found").mapInArrow(_cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_SPANS}")
 
