@@ -5,13 +5,12 @@ the words around them choose, so that a passage has the same pieces wherever it
 A window is a run of pieces with ``min_words`` words that would have fewer without its first
 or without its last piece; together the windows cover every longer run to both ends.
 
-1. Each window selects its smallest piece hash (winnowing).  Two texts that share a window
-   select the same piece there, so buckets find the selected pieces that stand in several places.
-2. Only the places of these pieces are joined.  Each match is extended both ways, as far as a
-   window around the place equals one around an earlier place, and matches that overlap grow into one run.
-
-The first run in order of document and position stays, later ones are deleted.  Texts are
-hashed once; all later steps read the stored piece hashes.
+Each window selects its smallest piece hash (winnowing).  Two texts that share a window select
+the same piece there, so the places of that piece meet in one bucket.  There they are joined and
+extended both ways, as far as a window around the place equals one around an earlier place;
+matches that overlap grow into one run.  Pieces with very many different surroundings, such as
+common lines, are dealt over all buckets window by window.  The first run in order of document and
+position stays, later ones are deleted.
 """
 
 from __future__ import annotations
@@ -27,32 +26,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domusight.llm.buckets import (
-    ANCHORS,
     FOUND,
     NO_ID,
-    SHARED,
-    anchor_rows,
     among,
     by_doc,
     by_group,
-    gather_anchors,
     gather_spans,
     packed_groups,
     packed_rows,
     run_starts,
-    shared_anchors,
     spans_by_doc,
-    tags_of,
 )
 from domusight.llm.common import free_name, row_key
-from domusight.session import job_dir
 from domusight.sources.tables import read_table
 
 MIN_WORDS = 25
 CUT_WORDS = 6  # equal stretches of a sentence with more words than this share a cut
 GROUP_CHARS = 1_000_000  # texts handled together, unless a single one is longer
 KNOWN_WORDS = 200_000  # word hashes a task remembers
-BUCKET_PIECES = 1_000_000  # pieces whose repeats meet in one task
+BUCKET_BYTES = 32_000_000  # text whose repeats meet in one task
+SAMPLE_DOCS = 10_000  # documents in which common pieces are looked for; they only balance the buckets
+COMMON_WINDOWS = 20  # different windows around a common piece in the sample, at least
 
 _WORD = re.compile(r"\S+")
 _SENTENCE_END = re.compile(r"[.!?][\"'”’»)\]]*$")
@@ -134,34 +128,16 @@ def _groups(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, held
 
 
-_PIECES = "id long, doc long, hashes binary, sizes binary"
-
-
-def _hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each text's pieces and how many words they have."""
-    known = _WordHashes()
-    for batch in batches:
-        for rows, texts in _groups(batch.column(2)):
-            pieces = _Pieces(texts, known)
-            n = pieces.hashes.size
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(pieces.hashes * _powers(_FACTOR, n)[:-1])])[pieces.cuts]
-            hashes = (sums[1:] - sums[:-1]) * _powers(_INVERSE, n)[pieces.cuts[:-1]]
-            sizes = np.diff(pieces.cuts).astype(np.int32)
-            edges = np.searchsorted(pieces.cuts, pieces.texts).tolist()
-            take = pa.array(rows)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(take), batch.column(1).take(take),
-                *(pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for values in (hashes, sizes)),
-            ], ["id", "doc", "hashes", "sizes"])
-
-
 class _Windows:
-    """The windows of some texts, given by the hashes and sizes of their pieces, in text order."""
-
-    def __init__(self, hashes: list[bytes], sizes: list[bytes], min_words: int) -> None:
-        counts = np.array([len(h) // 8 for h in hashes], np.int64)
-        pieces, words = np.frombuffer(b"".join(hashes), np.uint64), np.frombuffer(b"".join(sizes), np.int32)
-        cuts = np.append(0, np.cumsum(words, dtype=np.int64))
+    """The windows of some texts, in text order."""
+
+    def __init__(self, texts: list[str], known: _WordHashes, min_words: int) -> None:
+        found = _Pieces(texts, known)
+        cuts, n = found.cuts, found.hashes.size
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * _powers(_FACTOR, n)[:-1])])[cuts]
+        back = _powers(_INVERSE, n)[cuts]
+        pieces = (sums[1:] - sums[:-1]) * back[:-1]
+        counts = np.diff(np.searchsorted(cuts, found.texts))
         text, last = np.repeat(np.arange(counts.size), counts), np.repeat(np.cumsum(counts), counts)
         ends = np.searchsorted(cuts, cuts[:-1] + min_words)
         full = cuts[:-1] + min_words <= cuts[last]
@@ -170,42 +146,50 @@ class _Windows:
         count = np.where(full, np.maximum(following - ends, 1), 0)
         starts = np.repeat(np.arange(count.size), count)
         ends = np.repeat(ends - np.cumsum(count) + count, count) + np.arange(starts.size)
-        #: The piece each window selects: the one with the smallest hash, the last of equals.
-        self.selected = starts.copy()
-        #: Hashes of all words of a window.
-        self.hashes = pieces[starts]
-        longest = int((cuts[ends] - cuts[starts]).max(initial=0))
-        powers, step, more = _powers(_FACTOR, longest), 1, np.flatnonzero(ends - starts > 1)
+        # Each window selects the piece with the smallest hash, the last of equals.
+        selected, step, more = starts.copy(), 1, np.flatnonzero(ends - starts > 1)
         while more.size:
             at = starts[more] + step
-            self.hashes[more] += pieces[at] * powers[cuts[at] - cuts[starts[more]]]
-            self.selected[more] = np.where(pieces[at] <= pieces[self.selected[more]], at, self.selected[more])
+            selected[more] = np.where(pieces[at] <= pieces[selected[more]], at, selected[more])
             step += 1
             more = more[ends[more] - starts[more] > step]
-        #: Number of the text, first word in it, and the word after the last.
+        self.selected = _mixed(pieces[selected])
+        #: Hashes of all words of a window and the piece it selects.
+        self.hashes = _mixed((sums[ends] - sums[starts]) * back[starts] ^ self.selected)
+        #: Number of the text, first word in it, and number of words.
         self.text = text[starts]
-        before = cuts[np.cumsum(counts) - counts][self.text] if starts.size else starts
-        self.first, self.end = cuts[starts] - before, cuts[ends] - before
-        self.anchors = _mixed(pieces[self.selected])
+        before = found.texts[self.text]
+        self.first, self.size = (cuts[starts] - before).astype(np.int32), (cuts[ends] - cuts[starts]).astype(np.int32)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     """Hashes whose lowest bits are as good as the others."""
-    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(_FACTOR) ^ hashes >> np.uint64(29)
+    mixed = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_FACTOR)
+    return mixed ^ mixed >> np.uint64(29)
 
 
-def _select(buckets: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The selected pieces of each document, for the buckets."""
+def _surroundings(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Selected pieces with the windows that selected them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
         for batch in batches:
-            windows = _Windows(batch.column(1).to_pylist(), batch.column(2).to_pylist(), min_words)
-            new = np.flatnonzero(np.diff(windows.selected, prepend=-1))
-            if new.size:
-                yield anchor_rows(batch.column(0).to_numpy()[windows.text[new]], windows.anchors[new], buckets)
+            for _, texts in _groups(batch.column(0)):
+                windows = _Windows(texts, known, min_words)
+                yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in (windows.selected, windows.hashes)], ["piece", "window"])
 
     return run
 
 
+def _common_pieces(docs: DataFrame, rows: int, buckets: int, min_words: int) -> np.ndarray:
+    """Selected pieces that would fill much of a bucket, as their surroundings differ; at most as many as the sample has windows."""
+    if buckets == 1:
+        return np.zeros(0, np.uint64)
+    sample = docs.select("text").sample(min(1.0, SAMPLE_DOCS / rows), seed=1)
+    around = sample.mapInArrow(_surroundings(min_words), "piece long, window long").distinct().groupBy("piece").agg(F.count("*").alias("n"))
+    found = around.where(F.col("n") >= COMMON_WINDOWS).collect()
+    return np.sort(np.array([r.piece for r in found], np.int64).view(np.uint64))
+
+
 _PLACES = "bucket int, docs binary, sizes binary, firsts binary, lengths binary, ids binary, hashes binary"
 
 
@@ -217,30 +201,29 @@ def _earliest(hashes: np.ndarray, ids: np.ndarray, docs: np.ndarray, firsts: np.
     return order[at], order[(docs[order] != docs[own]) | (firsts[order] != firsts[own])]
 
 
-def _send_places(buckets: int, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The windows around shared pieces, each once per batch and from its earliest place.
+def _send_places(buckets: int, common: np.ndarray, min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows of a batch, each once and from its earliest place, to the buckets of the pieces they select.
 
     Later places met together with it are repeats for sure and need no answer.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
         for batch in batches:
-            windows = _Windows(batch.column(2).to_pylist(), batch.column(3).to_pylist(), min_words)
-            places = np.sort(windows.anchors[np.flatnonzero(np.diff(windows.selected, prepend=-1))])
-            again = places[1:][places[1:] == places[:-1]]
-            shared = np.unique(np.frombuffer(b"".join(a or b"" for a in batch.column(4).to_pylist()), np.uint32))
-            kept = np.flatnonzero(among(shared, tags_of(windows.anchors)) | among(again, windows.anchors))
-            if not kept.size:
+            found = []
+            for numbers, texts in _groups(batch.column(2)):
+                windows = _Windows(texts, known, min_words)
+                found.append((np.array(numbers)[windows.text], windows.selected, windows.hashes, windows.first, windows.size))
+            if not sum(part[0].size for part in found):
                 continue
-            hashes, text = windows.hashes[kept], windows.text[kept]
+            text, selected, hashes, firsts, lengths = (np.concatenate(part) for part in zip(*found))
             ids, docs = batch.column(0).to_numpy()[text], batch.column(1).to_numpy()[text]
-            firsts, lengths = windows.first[kept], (windows.end - windows.first)[kept].astype(np.int32)
             own, later = _earliest(hashes, ids, docs, firsts)
             rows = []
             if later.size:
                 found, spans = spans_by_doc(docs[later], firsts[later], firsts[later] + lengths[later])
                 sizes, spans = np.array([len(s) for s in spans], np.int32), np.concatenate(spans)
-                rows.append((int(found[0] % buckets), found, sizes, spans[:, 0].copy(), (spans[:, 1] - spans[:, 0]).astype(np.int32), b"", b""))
-            home = (_mixed(hashes[own]) % np.uint64(buckets)).astype(np.int64)
+                rows.append((int(found[0] % buckets), found, sizes, spans[:, 0].astype(np.int32), (spans[:, 1] - spans[:, 0]).astype(np.int32), b"", b""))
+            home = (np.where(among(common, selected[own]), hashes[own], selected[own]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(home, kind="stable")
             for part in np.split(order, run_starts(home[order])[1:]):
                 inner, found, sizes, at = by_doc(docs[own[part]])
@@ -256,7 +239,7 @@ def _later_places(groups: int) -> Callable[[pa.Table], pa.Table]:
     def find(bucket: pa.Table) -> pa.Table:
         spans, asked = [], []
         for docs, sizes, firsts, lengths, ids, hashes in zip(*(bucket[name].to_pylist() for name in bucket.column_names[-6:])):
-            sizes, firsts = np.frombuffer(sizes, np.int32), np.frombuffer(firsts, np.int64)
+            sizes, firsts = np.frombuffer(sizes, np.int32), np.frombuffer(firsts, np.int32)
             docs, ends = np.repeat(np.frombuffer(docs, np.int64), sizes), firsts + np.frombuffer(lengths, np.int32)
             if hashes:
                 asked.append((np.frombuffer(hashes, np.uint64), np.repeat(np.frombuffer(ids, np.int64), sizes), docs, firsts, ends))
@@ -273,25 +256,18 @@ def _later_places(groups: int) -> Callable[[pa.Table], pa.Table]:
     return find
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Runs of words seen before in an earlier document or further up in the same one.
 
     Returns ``doc`` (see ``row_key``) and ``found``, pairs of 64-bit integers with the first word of
     each run and the word after its last, for each row with any.  Rows repeated whole count as one row.
     """
-    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "line_dedup")
-    docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), row_key().alias("doc"), "text").mapInArrow(
-        _hash_pieces, _PIECES).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
-    buckets = 1 + (pieces.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // 8 // bucket_pieces
-    shared = (
-        pieces.select("doc", "hashes", "sizes").mapInArrow(_select(buckets, min_words), ANCHORS)
-        .groupBy("bucket").applyInArrow(shared_anchors(NO_ID, buckets), SHARED)
-        .groupBy("group").applyInArrow(gather_anchors, "doc long, anchors binary")
-    )
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = 1 + size // bucket_bytes
+    common = _common_pieces(docs, rows, buckets, min_words)
     return (
-        pieces.join(shared, "doc", "left").select("id", "doc", "hashes", "sizes", "anchors")
-        .mapInArrow(_send_places(buckets, min_words), _PLACES)
+        docs.select(F.coalesce("doc_id", F.lit(NO_ID)).cast("long").alias("id"), row_key().alias("doc"), "text")
+        .mapInArrow(_send_places(buckets, common, min_words), _PLACES)
         .groupBy("bucket").applyInArrow(_later_places(buckets), FOUND)
         .groupBy("group").applyInArrow(gather_spans, "doc long, found binary")
     )

@@ -80,3 +80,16 @@ def test_odd_rows(spark):
     copies = documents(spark, {1: prose(1), 2: prose(1), 3: None, 4: ""})
     assert sorted(r.doc_id for r in line_dedup.drop_repeats(copies).collect()) == [1, 3, 4]
     assert line_dedup.drop_repeats(docs.limit(0)).count() == 0
+
+
+def test_small_buckets_find_the_same(spark):
+    """A line in the middle of most texts is a common piece; its surroundings are dealt over many buckets."""
+    line = "\nWe use cookies to give you the best experience on this site, as told below.\n"
+    texts = {k: prose(k) + line + prose(k + 100) for k in range(1, 60)} | {60: prose(7) + line + prose(107), 61: None, 62: " \n"}
+    docs = documents(spark, texts)
+
+    def runs(**options):
+        return {r.doc: bytes(r.found) for r in line_dedup.repeated_runs(docs, **options).collect()}
+
+    assert len(runs()) == 1
+    assert runs(bucket_bytes=500) == runs()
