@@ -2,7 +2,7 @@
 
 Each line faces four rules: headings and menu entries lack closing punctuation,
 navigation is mostly separators and symbols, shouting has no lower-case letter, and
-boilerplate holds a stock phrase.  Failing lines are removed.  A document is rejected if
+boilerplate is a short line with a stock phrase.  Failing lines are removed.  A document is rejected if
 that takes away more than half of its text, if it is too short, or if most of it repeats
 itself.  Everything is built from DataFrame functions and runs in one pass without a shuffle.
 """
@@ -19,6 +19,7 @@ MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MAX_LOST_SHARE = 0.5
 MIN_UNPUNCTUATED_WORDS = 10
+MAX_BOILERPLATE_WORDS = 40  # longer lines may mention a stock phrase
 
 _SPACE = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -41,7 +42,7 @@ def good_line(line: Column) -> Column:
     punctuated = (words >= MIN_UNPUNCTUATED_WORDS) | line.rlike(_CLOSED)
     navigation = F.regexp_count(line, F.lit(_SYMBOL)) * 3 > words
     shouting = (words >= 3) & (line == F.upper(line)) & (line != F.lower(line))
-    boilerplate = line.rlike("(?i)" + "|".join(BOILERPLATE))
+    boilerplate = (words <= MAX_BOILERPLATE_WORDS) & line.rlike("(?i)" + "|".join(BOILERPLATE))
     return (words == 0) | (punctuated & ~navigation & ~shouting & ~boilerplate)
 
 

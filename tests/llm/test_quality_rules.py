@@ -35,6 +35,12 @@ def test_lines_and_verdicts(spark):
     assert found[1].text == prose(1) and found[1].n_chars == len(prose(1))
 
 
+def test_long_lines_may_mention_stock_phrases(spark):
+    article = prose(5, 30).replace("\n", " ") + " They read the privacy policy first. " + prose(6, 30).replace("\n", " ")
+    (left,) = quality_rules.clean_documents(documents(spark, {1: article})).collect()
+    assert left.text == article
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert quality_rules.measure(docs).count() == docs.count()
