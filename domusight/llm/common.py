@@ -26,21 +26,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def spread_join(rows: DataFrame, counted: DataFrame, key: str, by: list[str], how: str = "inner", parts: int = 100) -> DataFrame:
-    """Join ``rows`` with ``counted`` on ``key`` without one task meeting all rows of a frequent key.
-
-    ``counted`` has a row per key with the number ``n`` of its rows; as it is read twice, it
-    should be stored.  Keys that hold over a thousandth of the rows, fewer than a thousand, are
-    dealt into ``parts`` by a hash of the columns ``by``, and ``counted`` repeats them for each part.
-    """
-    frequent = F.col("n") > counted.select(F.sum("n") / 1000).scalar()
-    hot = counted.where(frequent).select(key, F.lit(parts).alias("parts"))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64(*by), "parts"), F.lit(0)))
-    last = F.when(frequent, F.lit(parts - 1).cast("long")).otherwise(0)
-    repeated = counted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    return dealt.drop("parts").join(repeated, [key, "part"], how).drop("part")
-
-
 def add_from_text(
     df: DataFrame,
     make: Callable[[], Callable[[bytes | None], object]],
