@@ -67,14 +67,19 @@ def ad_periods(versions: DataFrame) -> DataFrame:
     """The periods in which each ad stayed the same: ``valid_from``, ``valid_to`` (NULL for the last) and its state.
 
     Successive versions that differ only in their time of delivery form one period.  Repeated rows count once.
+    Versions are compared by 128-bit hashes of their states, so whole rows are only moved to join the periods found.
     """
-    state = F.struct(*STATE_COLUMNS)
-    rows = versions.select(*LISTING_COLUMNS).dropDuplicates(["ad_id", "ingested_at"]).select("ad_id", "ingested_at", state.alias("state"))
-    paired = with_previous(rows, ["ad_id"], "ingested_at", ["state"])
-    same = F.col("previous_ingested_at").isNotNull() & F.col("state").eqNullSafe(F.col("previous_state"))
-    starts = paired.where(~same).select("ad_id", F.col("ingested_at").alias("valid_from"), (-F.unix_micros("ingested_at")).alias("back"), "state")
+    version = ["ad_id", "ingested_at"]
+    # Hashes skip NULLs, so where these are is hashed too.
+    state = [*map(F.isnull, STATE_COLUMNS), *STATE_COLUMNS]
+    hashes = versions.select(*version, F.xxhash64(*state).alias("hash"), F.xxhash64(F.lit(1), *state).alias("hash2"))
+    paired = with_previous(hashes.groupBy(*version).agg(F.min("hash").alias("hash"), F.min("hash2").alias("hash2")), ["ad_id"], "ingested_at", ["hash", "hash2"])
+    same = F.col("previous_ingested_at").isNotNull() & (F.col("hash") == F.col("previous_hash")) & (F.col("hash2") == F.col("previous_hash2"))
+    starts = paired.where(~same).select(*version, (-F.unix_micros("ingested_at")).alias("back"))
     ended = with_previous(starts, ["ad_id"], "back", [], prefix="next_")
-    return ended.select("ad_id", "valid_from", F.timestamp_micros(-F.col("next_back")).alias("valid_to"), "state.*")
+    periods = ended.select(*version, F.timestamp_micros(-F.col("next_back")).alias("valid_to"))
+    states = versions.select(*LISTING_COLUMNS).dropDuplicates(version)
+    return states.join(periods, version).select("ad_id", F.col("ingested_at").alias("valid_from"), "valid_to", *STATE_COLUMNS)
 
 
 def apply_ad_delivery(spark: SparkSession, table: str, delivery: DataFrame, compact_every: int = COMPACT_EVERY) -> None:

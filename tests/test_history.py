@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import date
 
 import pytest
@@ -45,6 +46,27 @@ def test_late_version_splits_a_period(spark, scratch):
     assert [(int(p.price), p.valid_to is None) for p in periods] == [(5, False), (4, False), (5, True)]
 
 
+def test_whole_ads_move_once(spark, odd_dir, scratch):
+    def moved(df):
+        # Columns of every exchange, and of rows that an earlier step stored in between.
+        plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        columns = re.findall(r"\) (?:Exchange|Scan ExistingRDD)[^\n]*\n(?:Input|Output) +\[\d+\]: \[(.*)\]", plan)
+        return len(columns), sum(bool(re.search("(title|first|state)#", c)) for c in columns)
+
+    spark.conf.set("spark.sql.maxToStringFields", "1000")
+    listings = tables.listing_ads(spark, odd_dir)
+    steps, whole = moved(history.ad_periods(listings))
+    assert steps > 1 and whole == 1
+    history.apply_ad_delivery(spark, scratch, listings)
+    assert moved(history.read_ad_history(spark, scratch)) == (0, 0)
+
+
+def test_emptied_columns_start_a_period(spark):
+    rows = [{"ad_id": 1, "at": n, "created_at": day(0), **state} for n, state in enumerate(
+        [{"site": "a"}, {"agency_name": "a"}, {"agency_name": ""}, {}, {"area": 0.0}, {"area": -0.0}, {"area": float("nan")}, {"area": float("nan")}])]
+    assert sorted(r.valid_from.day for r in history.ad_periods(ads(spark, rows)).collect()) == [1, 2, 3, 4, 5, 7]
+
+
 def test_clean_listings_stay_as_they_are(spark, odd_dir):
     clean = cleaning.clean_listings(tables.listing_ads(spark, odd_dir))
     assert same(clean, cleaning.clean_listings(clean))
