@@ -43,27 +43,18 @@ from domusight.sources.tables import read_table
 MIN_WORDS = 25
 CUT_WORDS = 6  # equal stretches of a sentence with more words than this share a cut
 GROUP_CHARS = 1_000_000  # texts handled together, unless a single one is longer
-KNOWN_WORDS = 200_000  # word hashes a task remembers
 BUCKET_BYTES = 32_000_000  # text whose repeats meet in one task
 SAMPLE_DOCS = 10_000  # documents in which common pieces are looked for; they only balance the buckets
 COMMON_WINDOWS = 20  # different windows around a common piece in the sample, at least
 
 _WORD = re.compile(r"\S+")
-_SENTENCE_END = re.compile(r"[.!?][\"'”’»)\]]*$")
+_STOPS, _CLOSING = (np.array([ord(c) for c in found], np.uint32) for found in (".!?", "\"'”’»)]"))
 
 #: An odd factor and its inverse: sums of word hashes times its powers name runs of words.
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
-
-
-class _WordHashes(dict):
-    """Hashes of words, odd for words that end a sentence."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word) & ~1 | bool(_SENTENCE_END.search(word))
-        return found
+_XXH_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])  # no later character is white space
 
 
 def _slide(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -80,19 +71,66 @@ def _powers(factor: int, size: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, factor, np.uint64)]))
 
 
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+
+def _xxh64(data: bytes, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """XXH64 of many short stretches of ``data`` at once; long ones are hashed one by one."""
+    p1, p2, p3, p4, p5 = (np.uint64(p) for p in _XXH_PRIMES)
+    padded = data + bytes(8)
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    size = end - first
+    found, at = size.astype(np.uint64) + p5, first.copy()
+    for step in range(8, 32, 8):
+        more = np.flatnonzero(size >= step)
+        lane = _rotated(eights[at[more]] * p2, 31) * p1
+        found[more] = _rotated(found[more] ^ lane, 27) * p1 + p4
+        at[more] += 8
+    more = np.flatnonzero(end - at >= 4)
+    found[more] = _rotated(found[more] ^ (eights[at[more]] & np.uint64(0xFFFFFFFF)) * p1, 23) * p2 + p3
+    at[more] += 4
+    for _ in range(3):
+        more = np.flatnonzero(end > at)
+        found[more] = _rotated(found[more] ^ (eights[at[more]] & np.uint64(0xFF)) * p5, 11) * p1
+        at[more] += 1
+    found = (found ^ found >> np.uint64(33)) * p2
+    found = (found ^ found >> np.uint64(29)) * p3
+    found ^= found >> np.uint64(32)
+    for k in np.flatnonzero(size >= 32).tolist():
+        found[k] = xxhash.xxh64_intdigest(data[first[k]:end[k]])
+    return found
+
+
+def _ends_sentence(chars: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether words end in a full stop, exclamation or question mark, with or without closing quotes and brackets."""
+    last = end - 1
+    more = np.flatnonzero(np.isin(chars[last], _CLOSING))
+    while more.size:
+        last[more] -= 1
+        more = more[last[more] >= first[more]]
+        more = more[np.isin(chars[last[more]], _CLOSING)]
+    return (last >= first) & np.isin(chars[last], _STOPS)
+
+
 class _Pieces:
     """The pieces of some texts, numbered through."""
 
-    def __init__(self, texts: list[str], known: _WordHashes) -> None:
-        lines = [[line.split() for line in text.split("\n")] for text in texts]
-        sizes = [sum(map(len, words)) for words in lines]
+    def __init__(self, texts: list[str]) -> None:
+        text = "\n".join(texts)
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        edges = np.flatnonzero(np.diff(_SPACE[np.minimum(chars, _SPACE.size - 1)], prepend=True, append=True))
+        first, end = edges[::2], edges[1::2]
+        before = np.cumsum([0, *(len(t) + 1 for t in texts)])
         #: Text ``k`` holds the words from ``texts[k]`` to ``texts[k + 1]``.
-        self.texts = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        n = int(self.texts[-1])
-        self.hashes = np.fromiter((known[word] for text in lines for words in text for word in words), np.uint64, n)
-        starts = np.cumsum([len(words) for text in lines for words in text], dtype=np.int64)
+        self.texts = np.searchsorted(first, before)
+        n = first.size
+        places = np.concatenate([[0], np.cumsum(1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF))])
+        #: Hashes of words, odd for words that end a sentence.
+        self.hashes = _xxh64(text.encode("utf-8", "surrogatepass"), places[first], places[end]) & ~np.uint64(1) | _ends_sentence(chars, first, end)
         ends = np.concatenate([[True], self.hashes & np.uint64(1) == 1])
-        ends[starts] = True
+        ends[np.searchsorted(first, np.flatnonzero(chars == ord("\n")))] = True
+        ends[n] = True
         # A place is cut if its hash is the smallest of CUT_WORDS neighbours in the sentence.
         places = np.zeros(n + 2 * CUT_WORDS - 2, np.uint64)
         inside = places[CUT_WORDS - 1:CUT_WORDS - 1 + n]
@@ -108,7 +146,7 @@ def split_lines(text: str) -> list[str]:
     words = [m.start() for m in _WORD.finditer(text)]
     if not words:
         return [text] if text else []
-    cuts = [0, *(words[at] for at in _Pieces([text], _WordHashes()).cuts[1:-1]), len(text)]
+    cuts = [0, *(words[at] for at in _Pieces([text]).cuts[1:-1]), len(text)]
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
@@ -131,8 +169,8 @@ def _groups(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
 class _Windows:
     """The windows of some texts, in text order."""
 
-    def __init__(self, texts: list[str], known: _WordHashes, min_words: int) -> None:
-        found = _Pieces(texts, known)
+    def __init__(self, texts: list[str], min_words: int) -> None:
+        found = _Pieces(texts)
         cuts, n = found.cuts, found.hashes.size
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes * _powers(_FACTOR, n)[:-1])])[cuts]
         back = _powers(_INVERSE, n)[cuts]
@@ -171,10 +209,9 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 def _surroundings(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Selected pieces with the windows that selected them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
             for _, texts in _groups(batch.column(0)):
-                windows = _Windows(texts, known, min_words)
+                windows = _Windows(texts, min_words)
                 yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in (windows.selected, windows.hashes)], ["piece", "window"])
 
     return run
@@ -207,11 +244,10 @@ def _send_places(buckets: int, common: np.ndarray, min_words: int) -> Callable[[
     Later places met together with it are repeats for sure and need no answer.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
         for batch in batches:
             found = []
             for numbers, texts in _groups(batch.column(2)):
-                windows = _Windows(texts, known, min_words)
+                windows = _Windows(texts, min_words)
                 found.append((np.array(numbers)[windows.text], windows.selected, windows.hashes, windows.first, windows.size))
             if not sum(part[0].size for part in found):
                 continue

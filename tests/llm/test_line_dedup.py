@@ -1,3 +1,5 @@
+import xxhash
+
 from domusight.llm import line_dedup
 from tests.llm.rows import documents, odd_documents, prose
 
@@ -72,6 +74,14 @@ def test_lines_join_to_the_text():
         assert "".join(line_dedup.split_lines(text)) == text
 
 
+def test_words_are_hashed_at_once():
+    # Made-up words of all lengths, between several kinds of white space.
+    words = ["é漢𝒳abcdefgh"[k % 5:] * (k // 5) + end for k in range(25) for end in ("a", "b.", 'c?"', "»)", "!", "x.y")]
+    text = "".join(word + " \xa0\t\u3000\n"[k % 5] for k, word in enumerate(words))
+    closed = [word.rstrip("\"'”’»)]").endswith((".", "!", "?")) for word in words]
+    assert line_dedup._Pieces([text, "", text]).hashes.tolist() == 2 * [xxhash.xxh64_intdigest(w) & ~1 | end for w, end in zip(words, closed)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     left = line_dedup.drop_repeats(docs)
