@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domusight.functions.predicates import is_active
@@ -133,14 +133,26 @@ FROM p WHERE position <= 5
 
 
 MIN_SIMILARITY = 0.75
+FEW_MEMBERS = 32  # sets with at most so many listings are compared with all of them
 _SET = ["property_type", "commune_clean", "words"]
 
 
-def _closest_member(queries: DataFrame, members: DataFrame) -> DataFrame:
+def _closest_member(queries: DataFrame, members: DataFrame, few: int = FEW_MEMBERS) -> DataFrame:
     """For each query the other member of its word set that is closest in price, then first by fingerprint.
 
-    Adds ``gap``, NULL if a price is unknown, and ``twin``.
+    Adds ``gap``, NULL if a price is unknown, and ``twin``.  Small sets are looked through whole.
     """
+    sizes = members.groupBy(*_SET).agg(F.count(F.lit(1)).alias("_size"))
+    small, large = (sizes.where(condition).select(*_SET) for condition in (F.col("_size") <= few, F.col("_size") > few))
+    listed = members.join(small, _SET, "left_semi").groupBy(*_SET).agg(F.collect_list(F.struct(FP, "price")).alias("_members"))
+    gap = F.transform(F.filter("_members", lambda m: m[FP] != F.col(FP)), lambda m: F.struct(
+        F.isnull(m["price"] - F.col("price")).alias("none"), F.abs(m["price"] - F.col("price")).alias("gap"), m[FP].alias("twin")))
+    near = queries.join(listed, _SET).select(*queries.columns, F.array_min(gap).alias("_best")).select(*queries.columns, "_best.gap", "_best.twin")
+    return near.unionByName(_closest_in_order(queries.join(large, _SET, "left_semi"), members.join(large, _SET, "left_semi")))
+
+
+def _closest_in_order(queries: DataFrame, members: DataFrame) -> DataFrame:
+    """The same for sets of any size, from the neighbours in order of price."""
     def first_two(rows: DataFrame, by: list[str], name: str) -> DataFrame:
         # One of them is not the listing that asks.
         return top_k_per_group(rows, by, [F.col(FP)], 2).groupBy(*by).agg(F.array_sort(F.collect_list(FP)).alias(name))
@@ -164,8 +176,8 @@ def similar_sets(sets: DataFrame, others: DataFrame, min_similarity: float = MIN
     """For each of ``sets`` the most similar different ones among ``others`` of its type and commune.
 
     Similarity is the number of shared words over the number of all words.  Sets that reach ``min_similarity``
-    share one of their few rarest words (prefix filtering), so only such pairs are compared.  ``words`` holds
-    a set's words joined by spaces; returns it with ``partner`` and ``similarity``.
+    share one of their few rarest words (prefix filtering), so only such pairs are compared, at the rarest word
+    that they share.  ``words`` holds a set's words joined by spaces; returns it with ``partner`` and ``similarity``.
     """
     place = ["property_type", "commune_clean"]
     listed = others.select(*_SET, F.explode(F.split("words", " ")).alias("word"))
@@ -173,16 +185,19 @@ def similar_sets(sets: DataFrame, others: DataFrame, min_similarity: float = MIN
     ordered = listed.join(frequency, [*place, "word"]).groupBy(*_SET).agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("_by_rarity"))
     size = F.size("_by_rarity")
     rarest = F.slice("_by_rarity", F.lit(1), (size - F.ceil(size * min_similarity) + 1).cast("int"))
-    keyed = materialize(ordered.select(*_SET, size.alias("size"), F.explode(F.transform(rarest, lambda w: w["word"])).alias("word")))
+    # Numbers are compared much faster than words.
+    hashes = F.transform("_by_rarity", lambda w: F.xxhash64(w["word"]))
+    sets_by_word = ordered.select(*_SET, hashes.alias("hashes"), F.transform(rarest, lambda w: w["word"]).alias("rarest"))
+    keyed = materialize(sets_by_word.select(*_SET, "hashes", "rarest", F.posexplode("rarest").alias("at", "word")).select(
+        *_SET, "hashes", F.slice("rarest", F.lit(1), F.col("at")).alias("rarer"), "word"))
     left = keyed.join(sets, _SET, "left_semi")
-    right = keyed.withColumnsRenamed({"words": "partner", "size": "partner_size"})
-    alike = (F.col("partner") != F.col("words")) & (F.least("size", "partner_size") >= F.greatest("size", "partner_size") * min_similarity)
-    pairs = left.join(right, [*place, "word"]).where(alike).select(*_SET, "partner", "size", "partner_size").distinct()
-    shared = F.size(F.array_intersect(F.split("words", " "), F.split("partner", " ")))
-    scored = pairs.select(*_SET, "partner", (shared / (F.col("size") + F.col("partner_size") - shared)).alias("similarity"))
-    scored = scored.where(F.col("similarity") >= min_similarity)
-    most = scored.groupBy(*_SET).agg(F.max("similarity").alias("similarity"))
-    return scored.join(most, [*_SET, "similarity"], "left_semi")
+    right = keyed.withColumnsRenamed({"words": "partner", "hashes": "partner_hashes", "rarer": "partner_rarer"})
+    sizes = F.size("hashes"), F.size("partner_hashes")
+    alike = (F.col("partner") != F.col("words")) & (F.least(*sizes) >= F.greatest(*sizes) * min_similarity) & ~F.arrays_overlap("rarer", "partner_rarer")
+    shared = F.size(F.array_intersect("hashes", "partner_hashes"))
+    scored = left.join(right, [*place, "word"]).where(alike).select(*_SET, "partner", (shared / (sizes[0] + sizes[1] - shared)).alias("similarity"))
+    best = Window.partitionBy(*_SET).orderBy(F.col("similarity").desc())
+    return scored.where(F.col("similarity") >= min_similarity).withColumn("_rank", F.rank().over(best)).where("_rank = 1").drop("_rank")
 
 
 def likely_duplicate_listings(listings: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

@@ -70,3 +70,17 @@ def test_similar_sets_equal_all_pairs(spark):
     best = {a: max(s for (x, _), s in alike.items() if x == a) for a in sets}
     assert found == {(a, b): s for (a, b), s in alike.items() if s >= 0.75 and s == best[a]}
     assert matching.similar_sets(df.where(F.lit(False)), df).count() == 0
+
+
+def test_pairs_of_sets_are_joined_once(spark):
+    df = spark.createDataFrame([("house", "X", "a b c d"), ("house", "X", "a b c d e")], "property_type string, commune_clean string, words string")
+    plan = matching.similar_sets(df, df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
+
+
+def test_small_and_large_sets_find_the_same(spark):
+    pick = random.Random(5)
+    rows = [("house", "X", pick.choice("abc"), f"f{n:02}", pick.choice([None, *range(12)])) for n in range(60)]
+    df = spark.createDataFrame(rows, "property_type string, commune_clean string, words string, listing_fingerprint string, price int")
+    few, many = ({tuple(r) for r in matching._closest_member(df, df, few).collect()} for few in (60, 0))
+    assert few == many and len(few) == 60
