@@ -46,7 +46,7 @@ def test_late_version_splits_a_period(spark, scratch):
     assert [(int(p.price), p.valid_to is None) for p in periods] == [(5, False), (4, False), (5, True)]
 
 
-def test_whole_ads_move_once(spark, odd_dir, scratch):
+def test_whole_ads_move_once(spark, scratch):
     def moved(df):
         # Columns of every exchange, and of rows that an earlier step stored in between.
         plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
@@ -54,11 +54,12 @@ def test_whole_ads_move_once(spark, odd_dir, scratch):
         return len(columns), sum(bool(re.search("(title|first|state)#", c)) for c in columns)
 
     spark.conf.set("spark.sql.maxToStringFields", "1000")
-    listings = tables.listing_ads(spark, odd_dir)
+    ads(spark, [{"ad_id": 1, "price": 5}, {"ad_id": 1, "at": 1, "price": 4}, {"ad_id": 2}]).write.parquet(f"{scratch}/listing_ads.parquet")
+    listings = tables.listing_ads(spark, scratch)
     steps, whole = moved(history.ad_periods(listings))
     assert steps > 1 and whole == 1
-    history.apply_ad_delivery(spark, scratch, listings)
-    assert moved(history.read_ad_history(spark, scratch)) == (0, 0)
+    history.apply_ad_delivery(spark, f"{scratch}/history", listings)
+    assert moved(history.read_ad_history(spark, f"{scratch}/history")) == (0, 0)
 
 
 def test_emptied_columns_start_a_period(spark):
